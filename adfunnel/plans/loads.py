@@ -223,3 +223,30 @@ def run_load_requests(
         return report
     finally:
         accepted.unpersist()
+
+
+def compact_days(
+    spark: SparkSession,
+    path: str,
+    schema,
+    staging_root: str,
+    files_per_day: int = DEFAULT_FILES_PER_DAY,
+) -> DataFrame:
+    """Rewrite a day-partitioned table so each day holds at most ``files_per_day`` files.
+
+    The rows are first copied, spread over the bounded file layout, into a
+    new folder under ``staging_root`` made by this call; only then are the
+    table's days replaced from that copy with one dynamic-overwrite job. The
+    table's rows are never read and rewritten in the same job, so a stop
+    before the swap leaves the table as it was, and a rerun after a stop
+    starts again from the table. The multiset of rows is unchanged.
+    """
+    import uuid
+
+    staging = f"{staging_root.rstrip('/')}/compaction-{uuid.uuid4().hex}"
+    current = read_days(spark, path, schema)
+    columns = [f.name for f in schema.fields]
+    write_days(current, staging, "overwrite", files_per_day, target_columns=columns)
+    copy = read_days(spark, staging, schema)
+    write_days(copy, path, "overwrite", files_per_day, target_columns=columns)
+    return read_days(spark, path, schema)

@@ -132,12 +132,8 @@ def request_verdicts(requests: DataFrame) -> DataFrame:
 def accepted_request_days(requests: DataFrame) -> DataFrame:
     """(request_id, subject, stage, bdp_day) for every accepted request and range day."""
     v = request_verdicts(requests).where(F.col("reason").isNull())
-    return v.select(
-        "request_id",
-        "subject",
-        "stage",
-        F.explode(range_days("begin_day", "end_day")).cast("string").alias("bdp_day"),
-    )
+    exploded = v.select("request_id", "subject", "stage", F.explode(range_days("begin_day", "end_day")).alias("d"))
+    return exploded.select("request_id", "subject", "stage", F.col("d").cast("string").alias("bdp_day"))
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
