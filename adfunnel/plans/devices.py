@@ -106,3 +106,56 @@ def top_devices_daily(spark: SparkSession, tables: str, k: int = 10) -> DataFram
         counts, ["bdp_day"], [F.col("rows").desc(), F.col("device_num").asc()], k, ["device_num"]
     )
     return top.select("bdp_day", "rank", "device_num", "rows", (F.col("rows") / F.col("day_rows")).alias("share"))
+
+
+# Reference SQL (DuckDB dialect) stating what each device report returns.
+DAILY_NEW_DEVICES_SQL = """
+WITH a AS (SELECT DISTINCT device_num, bdp_day FROM release_log WHERE device_num IS NOT NULL),
+f AS (SELECT device_num, min(bdp_day) AS bdp_day FROM a GROUP BY device_num),
+days AS (SELECT DISTINCT bdp_day FROM release_log)
+SELECT d.bdp_day,
+  (SELECT count(*) FROM f WHERE f.bdp_day = d.bdp_day) AS new_devices,
+  (SELECT count(*) FROM a WHERE a.bdp_day = d.bdp_day) AS active_devices
+FROM days d
+"""
+
+DEVICE_DAILY_ACTIVITY_SQL = """
+SELECT device_num, bdp_day, count(DISTINCT release_session) AS sessions, count(*) AS rows,
+  max(release_status) FILTER (WHERE release_status IN ('00','01','02','03','04','05','06')) AS max_stage
+FROM release_log WHERE device_num IS NOT NULL GROUP BY device_num, bdp_day
+"""
+
+DEVICE_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT device_num, bdp_day, CAST(bdp_day AS DATE) AS d FROM release_log
+           WHERE device_num IS NOT NULL),
+days AS (SELECT DISTINCT bdp_day FROM release_log),
+c AS (SELECT a.bdp_day, count(*) AS active,
+        count(*) FILTER (WHERE EXISTS (SELECT 1 FROM a b WHERE b.device_num = a.device_num
+                                       AND b.d = a.d + INTERVAL 1 DAY)) AS back_1d,
+        count(*) FILTER (WHERE EXISTS (SELECT 1 FROM a b WHERE b.device_num = a.device_num
+                                       AND b.d = a.d + INTERVAL 7 DAY)) AS back_7d
+      FROM a GROUP BY a.bdp_day),
+o AS (SELECT days.bdp_day, coalesce(active, 0) AS active, coalesce(back_1d, 0) AS back_1d,
+        coalesce(back_7d, 0) AS back_7d FROM days LEFT JOIN c ON c.bdp_day = days.bdp_day)
+SELECT *, CASE WHEN active <> 0 THEN CAST(back_1d AS DOUBLE) / active END AS rate_1d,
+          CASE WHEN active <> 0 THEN CAST(back_7d AS DOUBLE) / active END AS rate_7d
+FROM o
+"""
+
+DEVICE_SKEW_REPORT_SQL = """
+WITH t AS (SELECT count(*) AS total FROM release_log),
+c AS (SELECT device_num, count(*) AS rows, count(DISTINCT release_session) AS sessions,
+        count(DISTINCT bdp_day) AS days FROM release_log GROUP BY device_num)
+SELECT device_num, rows, CAST(rows AS DOUBLE) / total AS share, sessions, days
+FROM c, t WHERE rows >= total * 0.01
+"""
+
+TOP_DEVICES_DAILY_SQL = """
+WITH c AS (SELECT bdp_day, device_num, count(*) AS rows FROM release_log WHERE device_num IS NOT NULL
+           GROUP BY 1, 2),
+t AS (SELECT bdp_day, count(*) AS day_rows FROM release_log GROUP BY 1),
+r AS (SELECT c.*, t.day_rows,
+        CAST(row_number() OVER (PARTITION BY c.bdp_day ORDER BY rows DESC, device_num ASC) AS INTEGER) AS rank
+      FROM c JOIN t ON c.bdp_day = t.bdp_day)
+SELECT bdp_day, rank, device_num, rows, CAST(rows AS DOUBLE) / day_rows AS share FROM r WHERE rank <= 10
+"""

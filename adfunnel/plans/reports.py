@@ -159,3 +159,120 @@ def top_channels_by_registrations(spark: SparkSession, tables: str, k: int = 5)
     return top.select("bdp_day", "rank", "channel", "registrations")
 
 
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables) stating
+# what each report returns; the tests compare the jobs above with it.
+_CLEAN_CHANNEL_SQL = r"lower(regexp_replace(channels, '^\s+|\s+$', '', 'g'))"
+_VALID_CODES_SQL = "('00','01','02','03','04','05','06')"
+
+DAILY_STAGE_COUNTS_SQL = """
+SELECT bdp_day, release_status, count(*) AS rows,
+       count(DISTINCT release_session) AS sessions, count(DISTINCT device_num) AS devices
+FROM release_log GROUP BY bdp_day, release_status
+"""
+
+FUNNEL_BY_CHANNEL_SQL = f"""
+WITH k AS (
+  SELECT DISTINCT bdp_day, {_CLEAN_CHANNEL_SQL} AS channel, release_status, release_session
+  FROM release_log WHERE release_status IN ('01','02','03','04','05','06'))
+SELECT bdp_day, channel,
+  count(*) FILTER (WHERE release_status = '01') AS targets,
+  count(*) FILTER (WHERE release_status = '02') AS bids,
+  count(*) FILTER (WHERE release_status = '03') AS exposures,
+  count(*) FILTER (WHERE release_status = '04') AS clicks,
+  count(*) FILTER (WHERE release_status = '05') AS arrivals,
+  count(*) FILTER (WHERE release_status = '06') AS registrations,
+  CASE WHEN count(*) FILTER (WHERE release_status = '03') <> 0
+       THEN CAST(count(*) FILTER (WHERE release_status = '04') AS DOUBLE)
+            / count(*) FILTER (WHERE release_status = '03') END AS click_rate
+FROM k GROUP BY bdp_day, channel
+"""
+
+FUNNEL_BY_SOURCE_SQL = """
+WITH k AS (
+  SELECT DISTINCT bdp_day, sources, release_status, release_session
+  FROM release_log WHERE release_status IN ('01','02','03','04','05','06'))
+SELECT bdp_day, sources,
+  count(*) FILTER (WHERE release_status = '01') AS targets,
+  count(*) FILTER (WHERE release_status = '02') AS bids,
+  count(*) FILTER (WHERE release_status = '03') AS exposures,
+  count(*) FILTER (WHERE release_status = '04') AS clicks,
+  count(*) FILTER (WHERE release_status = '05') AS arrivals,
+  count(*) FILTER (WHERE release_status = '06') AS registrations,
+  CASE WHEN count(*) FILTER (WHERE release_status = '03') <> 0
+       THEN CAST(count(*) FILTER (WHERE release_status = '04') AS DOUBLE)
+            / count(*) FILTER (WHERE release_status = '03') END AS click_rate
+FROM k GROUP BY bdp_day, sources
+"""
+
+DAILY_FUNNEL_SUMMARY_SQL = f"""
+WITH days AS (SELECT DISTINCT bdp_day FROM release_log),
+k AS (SELECT DISTINCT bdp_day, release_status, release_session FROM release_log
+      WHERE release_status IN {_VALID_CODES_SQL}),
+c AS (
+  SELECT d.bdp_day,
+    count(k.release_session) FILTER (WHERE k.release_status = '00') AS non_targets,
+    count(k.release_session) FILTER (WHERE k.release_status = '01') AS targets,
+    count(k.release_session) FILTER (WHERE k.release_status = '02') AS bids,
+    count(k.release_session) FILTER (WHERE k.release_status = '03') AS exposures,
+    count(k.release_session) FILTER (WHERE k.release_status = '04') AS clicks,
+    count(k.release_session) FILTER (WHERE k.release_status = '05') AS arrivals,
+    count(k.release_session) FILTER (WHERE k.release_status = '06') AS registrations
+  FROM days d LEFT JOIN k ON k.bdp_day = d.bdp_day GROUP BY d.bdp_day)
+SELECT *, CASE WHEN exposures <> 0 THEN CAST(clicks AS DOUBLE) / exposures END AS click_rate,
+          CASE WHEN clicks <> 0 THEN CAST(registrations AS DOUBLE) / clicks END AS register_rate
+FROM c
+"""
+
+NON_TARGET_SHARE_SQL = """
+WITH k AS (SELECT DISTINCT bdp_day, sources, release_status, release_session FROM release_log
+           WHERE release_status IN ('00', '01')),
+c AS (SELECT bdp_day, sources,
+        count(*) FILTER (WHERE release_status = '00') AS non_target,
+        count(*) FILTER (WHERE release_status = '01') AS target
+      FROM k GROUP BY bdp_day, sources)
+SELECT *, CASE WHEN non_target + target <> 0 THEN CAST(non_target AS DOUBLE) / (non_target + target) END AS share
+FROM c
+"""
+
+BID_TO_EXPOSURE_RATE_SQL = f"""
+WITH b AS (SELECT DISTINCT bdp_day, {_CLEAN_CHANNEL_SQL} AS channel, release_session
+           FROM release_log WHERE release_status = '02'),
+e AS (SELECT DISTINCT release_session FROM release_log WHERE release_status = '03'),
+c AS (SELECT b.bdp_day, b.channel, count(*) AS bids, count(e.release_session) AS won
+      FROM b LEFT JOIN e ON b.release_session = e.release_session GROUP BY b.bdp_day, b.channel)
+SELECT *, CASE WHEN bids <> 0 THEN CAST(won AS DOUBLE) / bids END AS win_rate FROM c
+"""
+
+_CT_DAY_SQL = "CAST(DATE '1970-01-01' + CAST(floor(ct / 86400000.0) AS INTEGER) AS VARCHAR)"
+_EVENT_HOUR_SQL = (
+    f"{_CT_DAY_SQL} || ' ' || "
+    "lpad(CAST(CAST(floor((((ct % 86400000) + 86400000) % 86400000) / 3600000.0) AS INTEGER) AS VARCHAR), 2, '0')"
+)
+
+HOURLY_STAGE_COUNTS_SQL = f"""
+SELECT {_EVENT_HOUR_SQL} AS event_hour, release_status, count(*) AS rows,
+       count(DISTINCT release_session) AS sessions
+FROM release_log WHERE release_status IN {_VALID_CODES_SQL} AND ct IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DEVICE_TYPE_MIX_SQL = """
+SELECT bdp_day, device_type, count(DISTINCT device_num) AS devices,
+       count(DISTINCT release_session) AS sessions, count(*) AS rows
+FROM release_log GROUP BY bdp_day, device_type
+"""
+
+CHANNEL_NAME_CLEANUP_SQL = f"""
+SELECT channels AS raw_channel, {_CLEAN_CHANNEL_SQL} AS channel, count(*) AS rows
+FROM release_log WHERE channels IS NOT NULL GROUP BY channels
+"""
+
+TOP_CHANNELS_BY_REGISTRATIONS_SQL = f"""
+WITH r AS (SELECT bdp_day, {_CLEAN_CHANNEL_SQL} AS channel, count(DISTINCT release_session) AS registrations
+           FROM release_log WHERE release_status = '06' AND channels IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT *, CAST(row_number() OVER (PARTITION BY bdp_day ORDER BY registrations DESC, channel ASC) AS INTEGER)
+              AS rank FROM r)
+SELECT bdp_day, rank, channel, registrations FROM n WHERE rank <= 5
+"""

@@ -140,3 +140,61 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
     return request_verdicts(requests).where(F.col("reason").isNotNull())
 
 
+
+
+# Reference SQL (DuckDB dialect) stating what each request job returns.
+def _day_fields_sql(c: str) -> tuple[str, str, str, str]:
+    y, m, d = (f"TRY_CAST(substr({c}, {s}, {n}) AS INTEGER)" for s, n in ((1, 4), (6, 2), (9, 2)))
+    ok = f"(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {y} >= 1 AND {m} BETWEEN 1 AND 12 " \
+         f"AND {d} BETWEEN 1 AND 31)"
+    return ok, y, m, d
+
+
+def _lenient_day_sql(c: str) -> str:
+    ok, y, m, d = _day_fields_sql(c)
+    first = f"make_date({y}, {m}, 1)"
+    return f"(CASE WHEN {ok} THEN least({first} + ({d} - 1), CAST(last_day({first}) AS DATE)) END)"
+
+
+def _strict_day_sql(c: str) -> str:
+    _, _, _, d = _day_fields_sql(c)
+    lenient = _lenient_day_sql(c)
+    return f"(CASE WHEN day({lenient}) = {d} THEN {lenient} END)"
+
+
+_B, _E = _lenient_day_sql("begin_day"), _lenient_day_sql("end_day")
+
+NORMALIZE_REQUEST_DAYS_SQL = f"""
+SELECT request_id, CAST({_B} AS VARCHAR) AS begin_norm, CAST({_E} AS VARCHAR) AS end_norm FROM load_request
+"""
+
+SHIFT_REQUEST_DAYS_SQL = f"""
+SELECT request_id, strftime({_strict_day_sql("begin_day")} + 1, '%Y%m%d') AS shifted FROM load_request
+"""
+
+COMPARE_REQUEST_DAYS_SQL = f"""
+SELECT request_id, {_strict_day_sql("begin_day")} > {_strict_day_sql("end_day")} AS begin_after_end
+FROM load_request
+"""
+
+VALIDATE_LOAD_REQUESTS_SQL = f"""
+SELECT request_id,
+  CASE WHEN {_B} IS NULL OR {_E} IS NULL THEN 'unparseable'
+       WHEN {_B} > {_E} THEN 'reversed' ELSE 'ok' END AS range_status
+FROM load_request
+"""
+
+EXPAND_LOAD_REQUESTS_SQL = f"""
+WITH r AS (SELECT request_id, {_B} AS b, {_E} AS e FROM load_request),
+u AS (SELECT request_id, b, CASE WHEN b = e THEN b ELSE CAST(e - 1 AS DATE) END AS last FROM r WHERE b <= e)
+SELECT request_id, CAST(CAST(unnest(generate_series(b, last, INTERVAL 1 DAY)) AS DATE) AS VARCHAR) AS bdp_day
+FROM u
+"""
+
+DEDUPE_LOAD_REQUESTS_SQL = f"""
+WITH k AS (SELECT request_id, lower(trim(subject)) AS subject, CAST({_B} AS VARCHAR) AS begin_norm,
+                  CAST({_E} AS VARCHAR) AS end_norm, requested_at FROM load_request)
+SELECT first(request_id ORDER BY requested_at, request_id) AS request_id, subject, begin_norm, end_norm,
+       first(requested_at ORDER BY requested_at, request_id) AS requested_at, count(*) AS copies
+FROM k GROUP BY subject, begin_norm, end_norm
+"""

@@ -152,3 +152,73 @@ def sample_sessions(log: DataFrame, fraction: float = 0.01, seed: int = 42) -> D
 def session_sample(spark: SparkSession, tables: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A repeatable random sample of whole delivery sessions, every row of each kept."""
     return sample_sessions(read_release_log(spark, tables), fraction, seed).select(*LOG_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) stating what each session job returns.
+_VALID_CODES_SQL = "('00','01','02','03','04','05','06')"
+_EVENTS_SQL = f"""SELECT DISTINCT release_session, release_status, ct FROM release_log
+  WHERE release_status IN {_VALID_CODES_SQL} AND ct IS NOT NULL"""
+
+SESSION_FUNNEL_DEPTH_SQL = f"""
+SELECT release_session,
+  max(release_status) FILTER (WHERE release_status IN {_VALID_CODES_SQL}) AS max_stage,
+  CAST(count(DISTINCT release_status) FILTER (WHERE release_status IN {_VALID_CODES_SQL}) AS INTEGER)
+    AS stage_count,
+  count(*) AS rows
+FROM release_log GROUP BY release_session
+"""
+
+SESSION_STAGE_PATH_SQL = f"""
+WITH e AS ({_EVENTS_SQL})
+SELECT release_session, list(release_status ORDER BY ct, release_status) AS path,
+       CAST(count(*) AS INTEGER) AS events, min(ct) AS first_ct, max(ct) AS last_ct
+FROM e GROUP BY release_session
+"""
+
+STAGE_TRANSITION_COUNTS_SQL = f"""
+WITH e AS ({_EVENTS_SQL}),
+p AS (SELECT release_session, release_status AS from_stage,
+        lead(release_status) OVER (PARTITION BY release_session ORDER BY ct, release_status) AS to_stage FROM e)
+SELECT from_stage, to_stage, count(*) AS transitions, count(DISTINCT release_session) AS sessions
+FROM p WHERE to_stage IS NOT NULL GROUP BY 1, 2
+"""
+
+TIME_TO_CLICK_SQL = """
+WITH t AS (SELECT release_session,
+    min(ct) FILTER (WHERE release_status = '03') AS first_exposure_ct,
+    min(ct) FILTER (WHERE release_status = '04') AS first_click_ct
+  FROM release_log WHERE ct IS NOT NULL GROUP BY release_session)
+SELECT release_session, first_exposure_ct, first_click_ct, first_click_ct - first_exposure_ct AS ms_to_click
+FROM t WHERE first_exposure_ct IS NOT NULL AND first_click_ct IS NOT NULL
+"""
+
+TIME_TO_REGISTER_SQL = """
+WITH t AS (SELECT release_session,
+    min(ct) FILTER (WHERE release_status = '04') AS first_click_ct,
+    min(ct) FILTER (WHERE release_status = '06') AS first_register_ct
+  FROM release_log WHERE ct IS NOT NULL GROUP BY release_session)
+SELECT release_session, first_click_ct, first_register_ct, first_register_ct - first_click_ct AS ms_to_register
+FROM t WHERE first_click_ct IS NOT NULL AND first_register_ct IS NOT NULL
+"""
+
+SESSION_TIME_SPAN_SQL = """
+SELECT release_session, min(ct) AS first_ct, max(ct) AS last_ct, max(ct) - min(ct) AS span_ms,
+       CAST(count(DISTINCT bdp_day) AS INTEGER) AS days
+FROM release_log GROUP BY release_session
+"""
+
+MISSING_STAGE_SESSIONS_SQL = """
+WITH s AS (SELECT release_session, list(DISTINCT release_status) AS codes, max(release_status) AS max_stage
+           FROM release_log WHERE release_status IN ('01','02','03','04','05','06') GROUP BY release_session),
+m AS (SELECT release_session, max_stage,
+        list_filter(['01','02','03','04','05'], lambda c: c < max_stage AND NOT list_contains(codes, c)) AS missing
+      FROM s WHERE max_stage > '01')
+SELECT * FROM m WHERE len(missing) > 0
+"""
+
+ORPHAN_STAGE_ROWS_SQL = """
+SELECT * FROM release_log l
+WHERE release_status IN ('02','03','04','05','06')
+  AND NOT EXISTS (SELECT 1 FROM release_log t WHERE t.release_status = '01'
+                  AND t.release_session = l.release_session)
+"""
