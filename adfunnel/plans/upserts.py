@@ -165,9 +165,11 @@ def latest_target_rows(log: DataFrame, as_of=None) -> DataFrame:
 
 def merge_profiles(rows: DataFrame) -> DataFrame:
     """Keep, per device, the profile row with the largest (ct, session, day)."""
-    cols = [c for c in DEVICE_PROFILE_COLUMNS if c != "device_num"]
+    order = ["ct", "release_session", "bdp_day"]
+    cols = order + [c for c in DEVICE_PROFILE_COLUMNS if c not in order and c != "device_num"]
     best = F.max(F.struct(*[F.col(c) for c in cols]))
-    return rows.groupBy("device_num").agg(best.alias("r")).select("device_num", *[f"r.{c}" for c in cols])
+    out = [c for c in DEVICE_PROFILE_COLUMNS if c != "device_num"]
+    return rows.groupBy("device_num").agg(best.alias("r")).select("device_num", *[f"r.{c}" for c in out])
 
 
 def upsert_device_profiles(
