@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 ISO = "yyyy-MM-dd"
 COMPACT = "yyyyMMdd"
 
-# Shape and field positions (1-based start, length) of the accepted patterns.
+# Per pattern: the exact shape, the month's first day as text, the day of month.
 _LAYOUTS = {
-    ISO: (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", (1, 4), (6, 2), (9, 2)),
-    COMPACT: (r"^[0-9]{8}$", (1, 4), (5, 2), (7, 2)),
+    ISO: (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", lambda t: F.concat(F.substring(t, 1, 8), F.lit("01")), (9, 2)),
+    COMPACT: (r"^[0-9]{8}$", lambda t: F.concat(F.substring(t, 1, 6), F.lit("01")), (7, 2)),
 }
 
 RANGE_OK = "ok"
@@ -36,41 +36,35 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _fields(text: Column, pattern: str):
+def _layout(pattern: str):
     if pattern not in _LAYOUTS:
         raise ValueError(f"unsupported day pattern {pattern!r}; use {ISO!r} or {COMPACT!r}")
-    shape, (ys, yl), (ms, ml), (ds, dl) = _LAYOUTS[pattern]
-    y = F.substring(text, ys, yl).try_cast("int")
-    m = F.substring(text, ms, ml).try_cast("int")
-    d = F.substring(text, ds, dl).try_cast("int")
-    ok = text.rlike(shape) & (y >= 1) & m.between(1, 12) & d.between(1, 31)
-    return ok, y, m, d
-
-
-def _clamped(ok: Column, y: Column, m: Column, d: Column) -> Column:
-    # make_date only ever sees a valid first-of-month, so it cannot raise.
-    first = F.make_date(
-        F.when(ok, y).otherwise(F.lit(2000)),
-        F.when(ok, m).otherwise(F.lit(1)),
-        F.lit(1),
-    )
-    day = F.least(F.date_add(first, F.when(ok, d - 1).otherwise(F.lit(0))), F.last_day(first))
-    return F.when(ok, day)
+    return _LAYOUTS[pattern]
+
+
+def _well_formed(t: Column, pattern: str) -> Column:
+    shape, _, _ = _layout(pattern)
+    return t.rlike(shape) & (F.substring(t, 1, 4) != F.lit("0000"))
 
 
 def parse_day(text: Column | str, pattern: str = ISO) -> Column:
-    """Lenient parse to DATE, clamping a day past month end to the last day."""
+    """Lenient parse to DATE, clamping a day past month end to the last day.
+
+    The first of the month is parsed strictly (so month 13 fails), then the
+    day of month is added and capped at the month's last day.
+    """
     t = _as_column(text)
-    ok, y, m, d = _fields(t, pattern)
-    return _clamped(ok, y, m, d)
+    _, first_text, (ds, dl) = _layout(pattern)
+    first = F.try_to_date(first_text(t), pattern)
+    d = F.substring(t, ds, dl).try_cast("int")
+    ok = _well_formed(t, pattern) & d.between(1, 31)
+    return F.when(ok, F.least(F.date_add(first, d - 1), F.last_day(first)))
 
 
 def parse_day_strict(text: Column | str, pattern: str = ISO) -> Column:
-    """Strict parse to DATE: the calendar day must exist."""
+    """Strict parse to DATE: exactly the pattern's shape and a day that exists."""
     t = _as_column(text)
-    ok, y, m, d = _fields(t, pattern)
-    day = _clamped(ok, y, m, d)
-    return F.when(F.dayofmonth(day) == d, day)
+    return F.when(_well_formed(t, pattern), F.try_to_date(t, pattern))
 
 
 def format_day(day: Column, pattern: str = ISO) -> Column:

@@ -46,15 +46,37 @@ def device_daily_activity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def device_retention(spark: SparkSession, tables: str) -> DataFrame:
-    """Share of each day's active devices active again one and seven days later."""
+    """Share of each day's active devices active again one and seven days later.
+
+    One aggregation, no join: every (device, day) row also stands in for
+    "this device came back" on the day before and seven days before. Grouping
+    by (device, day) then shows, per active day, whether the device returned
+    after one and after seven days. Map-side combining folds repeated rows
+    before the shuffle, and keys are (device, day) pairs, so the placeholder
+    device spreads over as many groups as it has days.
+    """
     log = read_release_log(spark, tables)
-    active = _devices(log).select("device_num", "bdp_day").distinct().withColumn("d", parse_day_strict("bdp_day"))
-    later = active.select("device_num", F.col("d").alias("d2"))
-    back1 = later.select("device_num", F.date_sub("d2", 1).alias("d"), F.lit(1).alias("b1"))
-    back7 = later.select("device_num", F.date_sub("d2", 7).alias("d"), F.lit(1).alias("b7"))
-    joined = active.join(back1, ["device_num", "d"], "left").join(back7, ["device_num", "d"], "left")
-    counts = joined.groupBy("bdp_day").agg(
-        F.count(F.lit(1)).alias("active"), F.count("b1").alias("back_1d"), F.count("b7").alias("back_7d")
+    d = parse_day_strict("bdp_day")
+    marks = F.array(
+        F.struct(F.col("bdp_day").alias("day"), F.lit(0).alias("lag")),
+        F.struct(F.date_sub(d, 1).cast("string").alias("day"), F.lit(1).alias("lag")),
+        F.struct(F.date_sub(d, 7).cast("string").alias("day"), F.lit(7).alias("lag")),
+    )
+    per_device_day = (
+        _devices(log)
+        .select("device_num", F.explode(marks).alias("m"))
+        .groupBy("device_num", F.col("m.day").alias("bdp_day"))
+        .agg(
+            F.max(F.col("m.lag") == 0).alias("active"),
+            F.max(F.col("m.lag") == 1).alias("back_1d"),
+            F.max(F.col("m.lag") == 7).alias("back_7d"),
+        )
+        .where(F.col("active"))
+    )
+    counts = per_device_day.groupBy("bdp_day").agg(
+        F.count(F.lit(1)).alias("active"),
+        F.count(F.when(F.col("back_1d"), F.lit(1))).alias("back_1d"),
+        F.count(F.when(F.col("back_7d"), F.lit(1))).alias("back_7d"),
     )
     days = log.select("bdp_day").distinct()
     out = days.join(counts, "bdp_day", "left").select(
