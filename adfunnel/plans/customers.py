@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.idcard import age, age_band, gender
 from adfunnel.functions.payload import payload_map
 from adfunnel.functions.text import clean_channel, digits_only
+from adfunnel.operators.fingerprint import row_fingerprint
 from adfunnel.operators.funnel import session_flags
 from adfunnel.operators.stages import status_is
 from adfunnel.operators.subjects import subject_rows
@@ -161,7 +162,8 @@ def customer_store_drift(spark: SparkSession, tables: str, as_of=None) -> DataFr
     tagged = stored.select("*", F.lit(1).alias("__s"), F.lit(0).alias("__r")).unionByName(
         rebuilt.select("*", F.lit(0).alias("__s"), F.lit(1).alias("__r"))
     )
-    per_row = tagged.groupBy(*CUSTOMER_COLUMNS).agg(F.sum("__s").alias("s"), F.sum("__r").alias("r"))
+    fp = row_fingerprint(CUSTOMER_COLUMNS)
+    per_row = tagged.groupBy("bdp_day", fp.alias("fp")).agg(F.sum("__s").alias("s"), F.sum("__r").alias("r"))
     return per_row.groupBy("bdp_day").agg(
         F.sum("s").alias("stored_rows"),
         F.sum("r").alias("rebuilt_rows"),
