@@ -88,3 +88,39 @@ def read_days(spark: SparkSession, path: str, schema: T.StructType, days=None, d
     if days is not None:
         df = df.where(F.col(day_col).isin(sorted(set(days))))
     return df
+
+
+def create_day_table(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None,
+                     day_col: str = DAY_COL) -> None:
+    """Create a day-partitioned Parquet catalog table whose overwrites replace only written days.
+
+    The table carries ``partitionOverwriteMode=dynamic`` as a table option, so
+    ``insertInto`` honours it whatever the session default is.
+    """
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY (`{day_col}`)"
+        f" OPTIONS ('partitionOverwriteMode' = 'dynamic'){where}"
+    )
+
+
+def insert_days(
+    df: DataFrame,
+    name: str,
+    mode: str = "overwrite",
+    files_per_day: int = DEFAULT_FILES_PER_DAY,
+    day_col: str = DAY_COL,
+) -> None:
+    """Insert into an existing day-partitioned catalog table, matching columns by name.
+
+    ``insertInto`` is positional, so rows are first selected in the table's
+    column order; a missing or extra column fails before anything is written.
+    """
+    if mode not in WRITE_MODES:
+        raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
+    spark = df.sparkSession
+    target_columns = spark.table(name).columns
+    aligned = align_to_target(df, target_columns)
+    bounded = bound_files(aligned, files_per_day, day_col=day_col)
+    bounded.write.insertInto(name, overwrite=(mode == "overwrite"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.operators.sizing import broadcast_if_small
-from adfunnel.schema import STAGE_CODES
+from adfunnel.schema import STAGE_CODES, STAGE_NAMES
 
 
 def status_is(code: str, col: str = "release_status") -> Column:
@@ -41,3 +41,9 @@ def label_stages(log: DataFrame, funnel_stage: DataFrame, max_dictionary_rows: i
     )
     stages = broadcast_if_small(stages, max_dictionary_rows)
     return log.join(stages, log["release_status"] == stages["__code"], "left").drop("__code")
+
+
+def decode_stage(col: str = "release_status") -> Column:
+    """Stage name of a code from the built-in dictionary; NULL for unknown or malformed codes."""
+    pairs = [x for code, name in STAGE_NAMES.items() for x in (F.lit(code), F.lit(name))]
+    return F.try_element_at(F.create_map(*pairs), F.col(col))

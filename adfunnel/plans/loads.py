@@ -79,10 +79,28 @@ def backfill_subject(
     as_of=None,
     include_end: bool = False,
     files_per_day: int = DEFAULT_FILES_PER_DAY,
+    per_day: bool = False,
 ) -> DataFrame:
-    """Reload a day range of one subject in one job; the range is checked before any write."""
+    """Reload a day range of one subject; the range is checked before any write.
+
+    By default the whole range is one job. With ``per_day=True`` every day is
+    its own job, so one failing day does not stop the others; the failures
+    are raised together at the end, naming the days.
+    """
     days = expand_range(spark, begin, end, include_end)
-    return load_subject_days(spark, tables, subject, days, target, as_of, files_per_day)
+    if not per_day:
+        return load_subject_days(spark, tables, subject, days, target, as_of, files_per_day)
+    failed, written = {}, spark.createDataFrame([], _subject(subject).schema)
+    for day in days:
+        try:
+            written = written.unionByName(load_subject_days(spark, tables, subject, [day], target, as_of,
+                                                            files_per_day))
+        except Exception as exc:
+            log.error("loading %s for %s failed: %s", _subject(subject).name, day, exc)
+            failed[day] = exc
+    if failed:
+        raise RuntimeError(f"days failed to load: {sorted(failed)}") from next(iter(failed.values()))
+    return written
 
 
 def append_subject_day(

@@ -36,11 +36,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def _restrict_days(df: DataFrame, days: Iterable[str] | None) -> DataFrame:
+def _restrict_days(df: DataFrame, days: Iterable[str] | None, day_col: str = DAY_COL) -> DataFrame:
     if days is None:
         return df
     days = sorted({d for d in days if d is not None})
-    return df.where(F.col(DAY_COL).isin(days))
+    return df.where(F.col(day_col).isin(days))
 
 
 def read_release_log(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
@@ -58,3 +58,12 @@ def read_funnel_stage(spark: SparkSession, root: str) -> DataFrame:
 
 def read_load_request(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, table_path(root, "load_request"), LOAD_REQUEST_SCHEMA)
+
+
+def read_named_table(spark: SparkSession, name: str, columns: Iterable[str] | None = None,
+                     days: Iterable[str] | None = None, day_col: str = DAY_COL) -> DataFrame:
+    """A catalog table by name, optionally projected and restricted to days (pruned by the catalog)."""
+    df = spark.table(name)
+    if columns is not None:
+        df = df.select(*columns)
+    return _restrict_days(df, days, day_col)

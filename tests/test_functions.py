@@ -187,3 +187,10 @@ def test_clock_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == "2024-03-01 00"
+
+
+def test_decode_stage(spark):
+    from adfunnel.operators.stages import decode_stage
+
+    got = one_column(spark, ["00", "01", "04", "06", "07", "4", " 04", "", None], lambda c: decode_stage("v"))
+    assert got == ["non_target", "target_customer", "click", "registration", None, None, None, None, None]

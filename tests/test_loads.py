@@ -149,3 +149,10 @@ def test_load_request_run(spark, sf001, scratch):
     rejected_ids = {r["request_id"] for r in rejected.collect()}
     assert not accepted_ids & rejected_ids
     assert accepted_ids | rejected_ids <= {r["request_id"] for r in requests.collect()}
+
+
+def test_per_day_backfill_equals_one_job(spark, odd, scratch):
+    one = rows_of(loads.backfill_subject(spark, odd, "click", "2024-03-05", "2024-03-09", os.path.join(scratch, "a")))
+    each = rows_of(loads.backfill_subject(spark, odd, "click", "2024-03-05", "2024-03-09", os.path.join(scratch, "b"),
+                                          per_day=True))
+    assert one == each and sum(one.values()) > 0

@@ -70,3 +70,21 @@ def test_file_bound_per_day(spark, scratch):
         files = [f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")]
         assert 1 <= len(files) <= 4
     assert sum(table(spark, path).values()) == 3000
+
+
+def test_catalog_table_overwrite_keeps_other_days(spark, scratch):
+    from adfunnel.operators.sinks import create_day_table, insert_days
+    from adfunnel.sources.tables import read_named_table
+
+    name = "sink_test_" + os.path.basename(scratch).replace("-", "_")
+    create_day_table(spark, name, SCHEMA, location=os.path.join(scratch, "tbl"), day_col="day")
+    try:
+        insert_days(spark.createDataFrame([("a", "d1"), ("b", "d2")], SCHEMA), name, "append", day_col="day")
+        insert_days(spark.createDataFrame([("d2", "c")], "day string, v string"), name, "overwrite", day_col="day")
+        got = normalise_rows(tuple(r) for r in read_named_table(spark, name, ["v", "day"]).collect())
+        assert got == normalise_rows([("a", "d1"), ("c", "d2")])
+        with pytest.raises(ValueError):
+            insert_days(spark.createDataFrame([("d2",)], "day string"), name, "overwrite", day_col="day")
+        assert read_named_table(spark, name, days=["d1"], day_col="day").count() == 1
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
