@@ -214,7 +214,7 @@ def run_load_requests(
     requests = read_load_request(spark, tables)
     accepted = accepted_request_days(requests).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejected_requests(requests).coalesce(1).write.mode("overwrite").parquet(rejections)
+        rejected_requests(requests).write.mode("overwrite").parquet(rejections)
         wanted = accepted.select("subject", "stage", DAY_COL).distinct()
         pairs = wanted.collect()
         for name, subject in SUBJECTS.items():
