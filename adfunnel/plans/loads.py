@@ -11,11 +11,13 @@ they wrote, read back from the target.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfunnel.functions.payload import payload_map
 from adfunnel.operators.sinks import DEFAULT_FILES_PER_DAY, existing_columns, read_days, write_days
 from adfunnel.operators.sizing import broadcast_if_small
 from adfunnel.operators.stages import status_in
@@ -259,8 +261,6 @@ def compact_days(
     before the swap leaves the table as it was, and a rerun after a stop
     starts again from the table. The multiset of rows is unchanged.
     """
-    import uuid
-
     staging = f"{staging_root.rstrip('/')}/compaction-{uuid.uuid4().hex}"
     current = read_days(spark, path, schema)
     columns = [f.name for f in schema.fields]
@@ -268,3 +268,34 @@ def compact_days(
     copy = read_days(spark, staging, schema)
     write_days(copy, path, "overwrite", files_per_day, target_columns=columns)
     return read_days(spark, path, schema)
+
+
+def subject_load_preview(spark: SparkSession, tables: str) -> DataFrame:
+    """What a reload of every day would write, per subject and day, before running it.
+
+    rows and sessions count the log rows and distinct sessions of the
+    subject's stage; missing_key counts rows whose key payload field is absent
+    (the ID number for target customers, the phone for registrations; always
+    0 for exposures and clicks, which read no payload).
+    """
+    log_rows = read_release_log(spark, tables)
+    codes = [s.stage for s in SUBJECTS.values()]
+    name = F.lit(None).cast("string")
+    for s in SUBJECTS.values():
+        name = F.when(F.col("release_status") == F.lit(s.stage), F.lit(s.name)).otherwise(name)
+    payload = payload_map(F.col("exts"))
+    key_missing = (
+        F.when(F.col("release_status") == F.lit("01"), payload["idcard"].isNull())
+        .when(F.col("release_status") == F.lit("06"), payload["user_register"].isNull())
+        .otherwise(F.lit(False))
+    )
+    return (
+        log_rows.where(status_in(codes))
+        .select(name.alias("subject"), DAY_COL, "release_session", key_missing.alias("missing"))
+        .groupBy("subject", DAY_COL)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.countDistinct("release_session").alias("sessions"),
+            F.count(F.when(F.col("missing"), F.lit(1))).alias("missing_key"),
+        )
+    )

@@ -211,3 +211,20 @@ def test_log_quality_report(spark, odd, rows):
             len(rs) - len(full),
         ))
     assert rows_of(quality.log_quality_report(spark, odd)) == normalise_rows(want)
+
+
+def test_subject_load_preview(spark, odd, rows):
+    from adfunnel.plans.loads import subject_load_preview
+
+    names = {"01": "customer", "03": "exposure", "04": "click", "06": "registration"}
+    sessions, counts, missing = defaultdict(set), Counter(), Counter()
+    for r in rows:
+        code = r["release_status"]
+        if code in names:
+            k = (names[code], r["bdp_day"])
+            sessions[k].add(r["release_session"])
+            counts[k] += 1
+            key = {"01": "idcard", "06": "user_register"}.get(code)
+            missing[k] += int(key is not None and r[key] is None)
+    want = [(*k, n, len(sessions[k]), missing[k]) for k, n in counts.items()]
+    assert rows_of(subject_load_preview(spark, odd)) == normalise_rows(want)
