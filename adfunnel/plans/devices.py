@@ -130,7 +130,7 @@ def top_devices_daily(spark: SparkSession, tables: str, k: int = 10) -> DataFram
     return top.select("bdp_day", "rank", "device_num", "rows", (F.col("rows") / F.col("day_rows")).alias("share"))
 
 
-# Reference SQL (DuckDB dialect) stating what each device report returns.
+# Result SQL (DuckDB dialect) stating what each device report returns.
 DAILY_NEW_DEVICES_SQL = """
 WITH a AS (SELECT DISTINCT device_num, bdp_day FROM release_log WHERE device_num IS NOT NULL),
 f AS (SELECT device_num, min(bdp_day) AS bdp_day FROM a GROUP BY device_num),

@@ -161,7 +161,7 @@ def top_channels_by_registrations(spark: SparkSession, tables: str, k: int = 5)
 
 
 
-# Reference SQL (DuckDB dialect, over views named after the tables) stating
+# Result SQL (DuckDB dialect, over views named after the tables) stating
 # what each report returns; the tests compare the jobs above with it.
 _CLEAN_CHANNEL_SQL = r"lower(regexp_replace(channels, '^\s+|\s+$', '', 'g'))"
 _VALID_CODES_SQL = "('00','01','02','03','04','05','06')"

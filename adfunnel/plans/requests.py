@@ -142,7 +142,7 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) stating what each request job returns.
+# Result SQL (DuckDB dialect) stating what each request job returns.
 def _day_fields_sql(c: str) -> tuple[str, str, str, str]:
     y, m, d = (f"TRY_CAST(substr({c}, {s}, {n}) AS INTEGER)" for s, n in ((1, 4), (6, 2), (9, 2)))
     ok = f"(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {y} >= 1 AND {m} BETWEEN 1 AND 12 " \

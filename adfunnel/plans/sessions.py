@@ -154,7 +154,7 @@ def session_sample(spark: SparkSession, tables: str, fraction: float = 0.01, see
     return sample_sessions(read_release_log(spark, tables), fraction, seed).select(*LOG_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) stating what each session job returns.
+# Result SQL (DuckDB dialect) stating what each session job returns.
 _VALID_CODES_SQL = "('00','01','02','03','04','05','06')"
 _EVENTS_SQL = f"""SELECT DISTINCT release_session, release_status, ct FROM release_log
   WHERE release_status IN {_VALID_CODES_SQL} AND ct IS NOT NULL"""
