@@ -3,8 +3,10 @@
 Left nodes (devices) carry a label, initially themselves. Each round, every
 right node (an ID number) takes the smallest label among its left
 neighbours, then every left node takes the smallest label among its right
-neighbours. Labels only decrease, and when a round changes nothing each
-component carries its smallest left node as label. Only edges and one label
+neighbours, and finally the label of its label when that is smaller (pointer
+jumping, which shortens long chains geometrically). Labels only decrease and
+always name a node of the same component, so when a round changes nothing
+each component carries its smallest left node as label. Only edges and one label
 per node are ever shuffled: no pairs of neighbours are generated, so a node
 with a huge degree costs one partially aggregated group, not a quadratic
 blow-up. Every round is checkpointed to ``spark.checkpoint.dir``, which cuts
@@ -31,10 +33,16 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
             .groupBy("r")
             .agg(F.min("label").alias("label"))
         )
-        new = (
+        spread = (
             e.join(right_labels, "r")
             .groupBy(F.col("l").alias("node"))
             .agg(F.min("label").alias("label"))
+        )
+        # Pointer jumping: a label is itself a left node; adopt that node's label when smaller.
+        via = spread.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
+        new = (
+            spread.join(via, spread["label"] == via["via"], "left")
+            .select("node", F.least("label", F.coalesce("via_label", "label")).alias("label"))
             .checkpoint(eager=True)
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(

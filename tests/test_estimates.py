@@ -126,3 +126,12 @@ def test_click_model_ranks_held_out_sessions(spark, data_root):
     assert scored.where("p_click < 0 or p_click > 1 or p_click is null").count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_click", labelCol="label").evaluate(scored)
     assert auc >= 0.60
+
+
+def test_identity_long_chain_converges(spark):
+    # Made-up IDs: 400 devices chained d000-i000-d001-i001-...; plain propagation would need ~400 rounds.
+    n = 400
+    edges = [(f"d{k:03d}", f"i{k:03d}") for k in range(n)] + [(f"d{k + 1:03d}", f"i{k:03d}") for k in range(n - 1)]
+    links = spark.createDataFrame(edges, "device_num string, idcard string")
+    got = {tuple(r[1:]) for r in identity.identity_clusters_of(links).collect()}
+    assert got == {("d000", n, n)}
