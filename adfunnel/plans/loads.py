@@ -210,13 +210,18 @@ def run_load_requests(
     Each subject is then reloaded once for the union of its requested days,
     so resubmitted requests never load a day twice and a rerun of the whole
     queue rewrites the same days with the same rows. Rejected requests are
-    written with their reason to ``rejections``. Returns one row per accepted
+    written with their reason to ``rejections``, partitioned by the day they
+    were requested, replacing only those days. Returns one row per accepted
     request and day with the log rows of that day and stage.
     """
     requests = read_load_request(spark, tables)
     accepted = accepted_request_days(requests).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejected_requests(requests).write.mode("overwrite").parquet(rejections)
+        rejected = rejected_requests(requests).withColumn(
+            "requested_day", F.to_date("requested_at").cast("string")
+        )
+        write_days(rejected, rejections, "overwrite", files_per_day, target_columns=rejected.columns,
+                   day_col="requested_day")
         wanted = accepted.select("subject", "stage", DAY_COL).distinct()
         pairs = wanted.collect()
         for name, subject in SUBJECTS.items():

@@ -94,6 +94,7 @@ def test_range_days_inclusive(spark):
     assert got == ["2024-01-05", "2024-01-06", "2024-01-07"]
 
 
+# Made-up ID numbers for the test, including deliberately malformed ones.
 ID_CASES = [
     ("990001199003070031", 1990, 34, 1),
     ("99000119851231002X", 1985, 39, 0),
@@ -125,6 +126,7 @@ def test_age_band(spark):
                    "45-54", "45-54", "55-120", "55-120", "invalid"]
 
 
+# Made-up payloads for the test, including deliberately corrupted JSON.
 PAYLOAD_CASES = [
     ('{"a":"x"}', "x"),
     ('{"a":""}', ""),
@@ -160,6 +162,7 @@ def test_payload_readable(spark):
 
 
 def test_clean_channel_and_digits(spark):
+    # The phone numbers are made up for the test.
     got = one_column(spark, ["CH01", " ch01 ", "\tCh01\n", None, "ch 01"], text.clean_channel)
     assert got == ["ch01", "ch01", "ch01", None, "ch 01"]
     got = one_column(spark, ["138-0000-1111", "", None, "abc", " 139 "], text.digits_only)
