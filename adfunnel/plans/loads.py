@@ -128,36 +128,43 @@ def split_subject_days(
     targets: dict[str, str],
     as_of=None,
     files_per_day: int = DEFAULT_FILES_PER_DAY,
+    days_per_job: int = 7,
 ) -> DataFrame:
-    """Write ``days`` of all four subjects from one scan of the log.
-
-    The day slice of the four subject stages is persisted (memory, spilling to
-    disk) so the four writes share one read; a lost block is recomputed from
-    the log. Returns (subject, bdp_day, rows_written) for every subject and
-    day that received rows.
+    """Write ``days`` of all four subjects, reading the log once per chunk of days.
+
+    Days are taken ``days_per_job`` at a time. Each chunk's slice of the four
+    subject stages is persisted (memory, spilling to disk) so the four writes
+    share one read; a lost block is recomputed from the log. A chunk still
+    spreads over ``days_per_job * files_per_day`` write tasks per subject,
+    while the cache never holds more than one chunk. Returns (subject,
+    bdp_day, rows_written) for every subject and day that received rows.
     """
     schema = "subject string, bdp_day string, rows_written bigint"
-    if not days:
-        return spark.createDataFrame([], schema)
+    if days_per_job < 1:
+        raise ValueError("days_per_job must be at least 1")
     codes = [s.stage for s in SUBJECTS.values()]
-    slice_ = read_release_log(spark, tables, days).where(status_in(codes)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = (
-            labelled_subject_rows(slice_)
-            .groupBy("subject", DAY_COL)
-            .agg(F.count(F.lit(1)).alias("rows_written"))
-            .collect()
-        )
-        for name, subject in SUBJECTS.items():
-            written = sorted(r[DAY_COL] for r in counts if r["subject"] == name)
-            if not written:
-                continue
-            rows = subject_rows(slice_, subject, as_of)
-            write_days(rows, targets[name], "overwrite", files_per_day,
-                       target_columns=_target_columns(spark, targets[name], subject))
-    finally:
-        slice_.unpersist()
-    return spark.createDataFrame([(r["subject"], r[DAY_COL], r["rows_written"]) for r in counts], schema)
+    report = []
+    ordered = sorted(set(days))
+    for i in range(0, len(ordered), days_per_job):
+        chunk = ordered[i:i + days_per_job]
+        slice_ = read_release_log(spark, tables, chunk).where(status_in(codes)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            counts = (
+                labelled_subject_rows(slice_)
+                .groupBy("subject", DAY_COL)
+                .agg(F.count(F.lit(1)).alias("rows_written"))
+                .collect()
+            )
+            for name, subject in SUBJECTS.items():
+                if not any(r["subject"] == name for r in counts):
+                    continue
+                rows = subject_rows(slice_, subject, as_of)
+                write_days(rows, targets[name], "overwrite", files_per_day,
+                           target_columns=_target_columns(spark, targets[name], subject))
+        finally:
+            slice_.unpersist()
+        report.extend((r["subject"], r[DAY_COL], r["rows_written"]) for r in counts)
+    return spark.createDataFrame(report, schema)
 
 
 def split_subject_day(spark, tables, day, targets, as_of=None, files_per_day=DEFAULT_FILES_PER_DAY) -> DataFrame:
@@ -190,10 +197,11 @@ def backfill_all_subjects(
     as_of=None,
     include_end: bool = False,
     files_per_day: int = DEFAULT_FILES_PER_DAY,
+    days_per_job: int = 7,
 ) -> DataFrame:
-    """Rebuild all four subject tables over a range from one pass over the log."""
+    """Rebuild all four subject tables over a range, one pass over the log per chunk of days."""
     days = expand_range(spark, begin, end, include_end)
-    return split_subject_days(spark, tables, days, targets, as_of, files_per_day)
+    return split_subject_days(spark, tables, days, targets, as_of, files_per_day, days_per_job)
 
 
 def run_load_requests(
