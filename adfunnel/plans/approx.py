@@ -73,22 +73,24 @@ def approx_heavy_devices(
     tables: str,
     report_share: float = 0.0075,
     candidate_share: float = 0.003,
-    sample_rows: int = 2_000_000,
+    sample_rows_per_day: int = 200_000,
     seed: int = 7,
 ) -> DataFrame:
     """Devices holding a large share of each day's rows.
 
-    A Bernoulli sample of about ``sample_rows`` rows (all rows when the log
-    is smaller) nominates candidates whose sampled share reaches
-    ``candidate_share``. Shares sum to one, so a day has at most
-    ``1 / candidate_share`` candidates: the candidate set has a proven bound
-    and is broadcast into one scan that counts candidates exactly. Devices at
-    ``report_share`` or more are listed with their exact share.
+    A per-day stratified sample of about ``sample_rows_per_day`` rows per day
+    (all rows of smaller days) nominates candidates whose sampled share
+    reaches ``candidate_share``: a device with 1% of a day then has about 2,000
+    sampled rows against a bar of 600, so none is missed in practice. Shares
+    sum to one, so a day has at most ``1 / candidate_share`` candidates; the
+    candidate set has a proven bound and is broadcast into one scan that
+    counts candidates exactly. Devices at ``report_share`` or more are listed
+    with their exact share.
     """
     log = read_release_log(spark, tables)
-    total_rows = log.count()
-    fraction = 1.0 if total_rows <= sample_rows else sample_rows / total_rows
-    sample = log if fraction >= 1.0 else log.sample(fraction=fraction, seed=seed)
+    day_rows = {r[0]: r[1] for r in log.groupBy("bdp_day").count().collect()}
+    fractions = {d: min(1.0, sample_rows_per_day / n) for d, n in day_rows.items()}
+    sample = log if all(f >= 1.0 for f in fractions.values()) else log.sampleBy("bdp_day", fractions, seed)
     s_counts = sample.where(F.col("device_num").isNotNull()).groupBy("bdp_day", "device_num").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -98,15 +100,15 @@ def approx_heavy_devices(
         .where(F.col("n") >= F.col("t") * F.lit(candidate_share))
         .select("bdp_day", "device_num")
     )
-    candidates = broadcast_if_small(candidates, 1_000_000)
+    candidates = broadcast_if_small(candidates, max(1, len(day_rows)) * int(1 / candidate_share + 1))
     exact = (
         log.join(candidates, ["bdp_day", "device_num"], "left_semi")
         .groupBy("bdp_day", "device_num")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    totals = log.groupBy("bdp_day").agg(F.count(F.lit(1)).alias("day_rows"))
+    totals = spark.createDataFrame(list(day_rows.items()), "bdp_day string, day_rows bigint")
     return (
-        exact.join(totals, "bdp_day")
+        exact.join(F.broadcast(totals), "bdp_day")
         .select("bdp_day", "device_num", (F.col("rows") / F.col("day_rows")).alias("share_est"))
         .where(F.col("share_est") >= F.lit(report_share))
     )

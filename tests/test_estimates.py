@@ -52,7 +52,7 @@ def test_heavy_devices_bounds(spark, sf001):
 
 
 def test_heavy_devices_with_a_real_sample(spark, sf001):
-    got = approx.approx_heavy_devices(spark, sf001, sample_rows=10_000).collect()
+    got = approx.approx_heavy_devices(spark, sf001, sample_rows_per_day=200).collect()
     log = read_release_log(spark, sf001)
     zero = "00000000-0000-0000-0000-000000000000"
     days = {r[0] for r in log.where(F.col("device_num") == zero).select("bdp_day").distinct().collect()}
