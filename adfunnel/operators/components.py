@@ -19,12 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def require_checkpoint_dir(spark) -> str:
+    """The session's reliable checkpoint folder; iterative jobs cut lineage there."""
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
     """Component label (smallest left node) of every left and every right node.
 
     ``edges`` holds (left, right) pairs without NULLs. Returns
     ``(left_labels, right_labels)`` with columns (node, label).
     """
+    require_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint(eager=True)
     labels = e.select(F.col("l").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
     for _ in range(max_rounds):

@@ -99,5 +99,9 @@ def score_sessions(features: DataFrame, split_day: str):
 def click_propensity_model(spark: SparkSession, tables: str, split_day: str = "2024-03-24") -> DataFrame:
     """A click probability for every session exposed on or after ``split_day``."""
     features = session_features(read_release_log(spark, tables)).persist()
-    _, scored = score_sessions(features, split_day)
-    return scored.select("release_session", "p_click")
+    try:
+        model, _ = score_sessions(features, split_day)
+    finally:
+        features.unpersist()
+    scoring = session_features(read_release_log(spark, tables)).where(F.col("exposed_day") >= F.lit(split_day))
+    return model.transform(scoring).select("release_session", vector_to_array("probability")[1].alias("p_click"))
