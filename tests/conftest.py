@@ -54,3 +54,11 @@ def spark():
 def scratch():
     """A fresh folder per test for written tables."""
     return tempfile.mkdtemp(prefix="adfunnel-test-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def built(spark) -> str:
+    """Hand-built tables with awkward rows (see built_tables.py)."""
+    from built_tables import write_built_tables
+
+    return write_built_tables(spark, os.path.join(tempfile.mkdtemp(prefix="adfunnel-built-", dir="/tmp"), "t"))

@@ -156,3 +156,35 @@ def test_per_day_backfill_equals_one_job(spark, odd, scratch):
     each = rows_of(loads.backfill_subject(spark, odd, "click", "2024-03-05", "2024-03-09", os.path.join(scratch, "b"),
                                           per_day=True))
     assert one == each and sum(one.values()) > 0
+
+
+def test_loads_on_built_rows(spark, built, scratch):
+    got = loads.load_subject_day(spark, built, "customer", "2024-03-01", os.path.join(scratch, "c"), AS_OF)
+    assert rows_of(got) == expected_customer_rows(spark, built, ["2024-03-01"])
+    by_session = {(r["release_session"], r["idcard"]): (r["age"], r["gender"]) for r in got.collect()}
+    assert by_session[("s2", "99000119851231002X")] == (39, 0)
+    assert by_session[("s2", "990001203001010011")] == (-6, 1)
+    assert by_session[("s3", "ID:99000119900307004")] == (34, 0)
+    assert by_session[("s3", "990001900307003")] == (-6979, None)
+    assert by_session[("s3", None)] == (None, None)
+    regs = loads.load_subject_days(spark, built, "registration", ["2024-03-01", "2024-03-02", "2024-03-08"],
+                                   os.path.join(scratch, "r"))
+    assert sorted((r["release_session"], r["phone"]) for r in regs.collect()) == [
+        ("s1", "138-0000-0001"), ("s2", "13800000001"), ("s5", ""), ("s5", "138-0000-0001 ")]
+
+
+def test_request_queue_on_built_rows(spark, built, scratch):
+    targets = {n: os.path.join(scratch, n) for n in SUBJECTS}
+    report = loads.run_load_requests(spark, built, targets, os.path.join(scratch, "rejected"))
+    got = sorted((r["request_id"], r["subject"], r["bdp_day"], r["rows_loaded"]) for r in report.collect())
+    registration_days = [f"2024-03-{d:02d}" for d in range(1, 9)]
+    want = [(1, "customer", "2024-03-01", 8), (1, "customer", "2024-03-02", 0), (2, "click", "2024-03-01", 3)]
+    for rid in (7, 8):  # 2024-02-30 clamps to 2024-02-29
+        want += [(rid, "registration", "2024-02-29", 0)]
+        want += [(rid, "registration", d, {"2024-03-01": 1, "2024-03-02": 1, "2024-03-08": 2}.get(d, 0))
+                 for d in registration_days]
+    want += [(10, "click", "2024-04-30", 0)]
+    assert got == sorted(want)
+    reasons = {r["request_id"]: r["reason"] for r in spark.read.parquet(os.path.join(scratch, "rejected")).collect()}
+    assert reasons == {3: "unknown_subject", 4: "unknown_subject", 5: "reversed", 6: "unparseable",
+                       9: "unparseable"}

@@ -23,6 +23,12 @@ KEYS = ("idcard", "area_code", "longitude", "latitude", "matter_id", "model_code
         "user_register")
 
 
+@pytest.fixture(scope="module", params=["odd", "built"])
+def odd(request):
+    """Runs every test here on the given odd tables and on the hand-built ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
 def rows(spark, odd):
     log = read_release_log(spark, odd)
