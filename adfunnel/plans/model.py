@@ -81,7 +81,9 @@ def propensity_pipeline() -> Pipeline:
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    # Elastic net: the L1 part drops one-hot categories that carry no signal.
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.003,
+                            elasticNetParam=0.5)
     return Pipeline(stages=idx + [ohe, vec, lr])
 
 
