@@ -312,3 +312,31 @@ def subject_load_preview(spark: SparkSession, tables: str) -> DataFrame:
             F.count(F.when(F.col("missing"), F.lit(1))).alias("missing_key"),
         )
     )
+
+
+def audit_day_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows, data files and newest event time per day of a written day-partitioned table.
+
+    Files are counted from the scan's ``_metadata.file_path`` column, so the
+    audit checks the per-day file bound of a load without listing folders on
+    the driver.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    return table.groupBy(DAY_COL).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct(F.col("_metadata.file_path")).alias("files"),
+        F.max("ct").alias("newest_ct"),
+    )
+
+
+def audit_subject_tables(spark: SparkSession, targets: dict[str, str]) -> DataFrame:
+    """``audit_day_table`` of each written subject table, labelled by subject."""
+    parts = [
+        audit_day_table(spark, targets[name], s.schema).select(F.lit(name).alias("subject"), "*")
+        for name, s in SUBJECTS.items()
+        if existing_columns(spark, targets[name]) is not None
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

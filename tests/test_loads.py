@@ -188,3 +188,14 @@ def test_request_queue_on_built_rows(spark, built, scratch):
     reasons = {r["request_id"]: r["reason"] for r in spark.read.parquet(os.path.join(scratch, "rejected")).collect()}
     assert reasons == {3: "unknown_subject", 4: "unknown_subject", 5: "reversed", 6: "unparseable",
                        9: "unparseable"}
+
+
+def test_audit_counts_rows_and_files(spark, odd, scratch):
+    targets = {n: os.path.join(scratch, n) for n in SUBJECTS}
+    report = {(r["subject"], r["bdp_day"]): r["rows_written"]
+              for r in loads.backfill_all_subjects(spark, odd, "2024-03-01", "2024-03-31", targets, AS_OF).collect()}
+    audit = loads.audit_subject_tables(spark, targets).collect()
+    assert {(r["subject"], r["bdp_day"]): r["rows"] for r in audit} == report
+    for r in audit:
+        assert 1 <= r["files"] <= 4
+        assert r["files"] == len(data_files(targets[r["subject"]], r["bdp_day"]))
