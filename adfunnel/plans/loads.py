@@ -22,7 +22,7 @@ from adfunnel.operators.sinks import DEFAULT_FILES_PER_DAY, existing_columns, re
 from adfunnel.operators.sizing import broadcast_if_small
 from adfunnel.operators.stages import status_in
 from adfunnel.operators.subjects import labelled_subject_rows, subject_rows
-from adfunnel.plans.ranges import expand_range
+from adfunnel.plans.ranges import chunk_days, expand_range
 from adfunnel.plans.requests import accepted_request_days, rejected_requests
 from adfunnel.schema import DAY_COL, SUBJECTS, Subject
 from adfunnel.sources.tables import read_load_request, read_release_log
@@ -121,6 +121,10 @@ def append_subject_day(
     return read_days(spark, target, subject.schema)
 
 
+# Rows a multi-table job caches at once; about 100 GB of log rows.
+DEFAULT_ROWS_PER_JOB = 500_000_000
+
+
 def split_subject_days(
     spark: SparkSession,
     tables: str,
@@ -128,43 +132,43 @@ def split_subject_days(
     targets: dict[str, str],
     as_of=None,
     files_per_day: int = DEFAULT_FILES_PER_DAY,
-    days_per_job: int = 7,
+    rows_per_job: int = DEFAULT_ROWS_PER_JOB,
 ) -> DataFrame:
-    """Write ``days`` of all four subjects, reading the log once per chunk of days.
-
-    Days are taken ``days_per_job`` at a time. Each chunk's slice of the four
-    subject stages is persisted (memory, spilling to disk) so the four writes
-    share one read; a lost block is recomputed from the log. A chunk still
-    spreads over ``days_per_job * files_per_day`` write tasks per subject,
-    while the cache never holds more than one chunk. Returns (subject,
+    """Write ``days`` of all four subjects, reading each day of the log once.
+
+    A narrow first pass counts rows per subject and day (it is also the
+    report). Days are then packed into chunks of at most ``rows_per_job``
+    rows; each chunk's slice of the four subject stages is persisted (memory,
+    spilling to disk) so the four writes share one read, and a lost block is
+    recomputed from the log. Small ranges are one chunk; at scale the cache
+    stays bounded while each write still spans many days. Returns (subject,
     bdp_day, rows_written) for every subject and day that received rows.
     """
     schema = "subject string, bdp_day string, rows_written bigint"
-    if days_per_job < 1:
-        raise ValueError("days_per_job must be at least 1")
+    if not days:
+        return spark.createDataFrame([], schema)
     codes = [s.stage for s in SUBJECTS.values()]
-    report = []
-    ordered = sorted(set(days))
-    for i in range(0, len(ordered), days_per_job):
-        chunk = ordered[i:i + days_per_job]
+    counts = (
+        labelled_subject_rows(read_release_log(spark, tables, days))
+        .groupBy("subject", DAY_COL)
+        .agg(F.count(F.lit(1)).alias("rows_written"))
+        .collect()
+    )
+    day_rows: dict[str, int] = {}
+    for r in counts:
+        day_rows[r[DAY_COL]] = day_rows.get(r[DAY_COL], 0) + r["rows_written"]
+    for chunk in chunk_days(day_rows, rows_per_job):
         slice_ = read_release_log(spark, tables, chunk).where(status_in(codes)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            counts = (
-                labelled_subject_rows(slice_)
-                .groupBy("subject", DAY_COL)
-                .agg(F.count(F.lit(1)).alias("rows_written"))
-                .collect()
-            )
             for name, subject in SUBJECTS.items():
-                if not any(r["subject"] == name for r in counts):
+                if not any(r["subject"] == name and r[DAY_COL] in chunk for r in counts):
                     continue
                 rows = subject_rows(slice_, subject, as_of)
                 write_days(rows, targets[name], "overwrite", files_per_day,
                            target_columns=_target_columns(spark, targets[name], subject))
         finally:
             slice_.unpersist()
-        report.extend((r["subject"], r[DAY_COL], r["rows_written"]) for r in counts)
-    return spark.createDataFrame(report, schema)
+    return spark.createDataFrame([(r["subject"], r[DAY_COL], r["rows_written"]) for r in counts], schema)
 
 
 def split_subject_day(spark, tables, day, targets, as_of=None, files_per_day=DEFAULT_FILES_PER_DAY) -> DataFrame:
@@ -197,11 +201,11 @@ def backfill_all_subjects(
     as_of=None,
     include_end: bool = False,
     files_per_day: int = DEFAULT_FILES_PER_DAY,
-    days_per_job: int = 7,
+    rows_per_job: int = DEFAULT_ROWS_PER_JOB,
 ) -> DataFrame:
-    """Rebuild all four subject tables over a range, one pass over the log per chunk of days."""
+    """Rebuild all four subject tables over a range, reading each day of the log once."""
     days = expand_range(spark, begin, end, include_end)
-    return split_subject_days(spark, tables, days, targets, as_of, files_per_day, days_per_job)
+    return split_subject_days(spark, tables, days, targets, as_of, files_per_day, rows_per_job)
 
 
 def run_load_requests(

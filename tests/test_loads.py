@@ -199,3 +199,20 @@ def test_audit_counts_rows_and_files(spark, odd, scratch):
     for r in audit:
         assert 1 <= r["files"] <= 4
         assert r["files"] == len(data_files(targets[r["subject"]], r["bdp_day"]))
+
+
+def test_chunked_split_equals_single_chunk(spark, odd, scratch):
+    one = {n: os.path.join(scratch, "one_" + n) for n in SUBJECTS}
+    many = {n: os.path.join(scratch, "many_" + n) for n in SUBJECTS}
+    a = rows_of(loads.backfill_all_subjects(spark, odd, "2024-03-01", "2024-03-08", one, AS_OF))
+    b = rows_of(loads.backfill_all_subjects(spark, odd, "2024-03-01", "2024-03-08", many, AS_OF, rows_per_job=500))
+    assert a == b
+    for n, s in SUBJECTS.items():
+        assert rows_of(read_days(spark, one[n], s.schema)) == rows_of(read_days(spark, many[n], s.schema))
+
+
+def test_chunk_days():
+    from adfunnel.plans.ranges import chunk_days
+
+    assert chunk_days({"d3": 5, "d1": 4, "d2": 4, "d4": 20}, 8) == [["d1", "d2"], ["d3"], ["d4"]]
+    assert chunk_days({}, 8) == []
