@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from dataclasses import dataclass
+
 from adfunnel.schema import DAY_COL
-from adfunnel.sources.tables import read_table
+from adfunnel.sources.tables import read_named_table, read_table
 
 DEFAULT_FILES_PER_DAY = 4
 WRITE_MODES = ("overwrite", "append")
@@ -124,3 +126,37 @@ def insert_days(
     aligned = align_to_target(df, target_columns)
     bounded = bound_files(aligned, files_per_day, day_col=day_col)
     bounded.write.insertInto(name, overwrite=(mode == "overwrite"))
+
+
+@dataclass(frozen=True)
+class CatalogTable:
+    """A load target in the session catalog, by name, instead of a path."""
+
+    name: str
+
+
+def target_columns_of(spark: SparkSession, target: str | CatalogTable) -> list[str] | None:
+    if isinstance(target, CatalogTable):
+        return spark.table(target.name).columns if spark.catalog.tableExists(target.name) else None
+    return existing_columns(spark, target)
+
+
+def write_target(df: DataFrame, target: str | CatalogTable, mode: str = "overwrite",
+                 files_per_day: int = DEFAULT_FILES_PER_DAY, target_columns: list[str] | None = None,
+                 day_col: str = DAY_COL) -> None:
+    """Write day partitions to a path or to a catalog table (created on first use)."""
+    if isinstance(target, CatalogTable):
+        spark = df.sparkSession
+        if not spark.catalog.tableExists(target.name):
+            ordered = df.select(*(target_columns or df.columns))
+            create_day_table(spark, target.name, ordered.schema, day_col=day_col)
+        insert_days(df, target.name, mode, files_per_day, day_col)
+    else:
+        write_days(df, target, mode, files_per_day, target_columns, day_col)
+
+
+def read_target(spark: SparkSession, target: str | CatalogTable, schema: T.StructType, days=None,
+                day_col: str = DAY_COL) -> DataFrame:
+    if isinstance(target, CatalogTable):
+        return read_named_table(spark, target.name, [f.name for f in schema.fields], days, day_col)
+    return read_days(spark, target, schema, days, day_col)

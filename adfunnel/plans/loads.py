@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.functions.payload import payload_map
-from adfunnel.operators.sinks import DEFAULT_FILES_PER_DAY, existing_columns, read_days, write_days
+from adfunnel.operators.sinks import (
+    DEFAULT_FILES_PER_DAY,
+    CatalogTable,
+    read_days,
+    read_target,
+    target_columns_of,
+    write_days,
+    write_target,
+)
 from adfunnel.operators.sizing import broadcast_if_small
 from adfunnel.operators.stages import status_in
 from adfunnel.operators.subjects import labelled_subject_rows, subject_rows
@@ -44,7 +52,7 @@ def load_subject_days(
     tables: str,
     subject: Subject | str,
     days: list[str],
-    target: str,
+    target: str | CatalogTable,
     as_of=None,
     files_per_day: int = DEFAULT_FILES_PER_DAY,
 ) -> DataFrame:
@@ -57,12 +65,12 @@ def load_subject_days(
     if not written:
         log.info("no %s rows for %s; target left unchanged", subject.name, days)
         return spark.createDataFrame([], subject.schema)
-    write_days(rows, target, "overwrite", files_per_day, target_columns=_target_columns(spark, target, subject))
-    return read_days(spark, target, subject.schema, written)
+    write_target(rows, target, "overwrite", files_per_day, target_columns=_target_columns(spark, target, subject))
+    return read_target(spark, target, subject.schema, written)
 
 
-def _target_columns(spark: SparkSession, target: str, subject: Subject) -> list[str]:
-    stored = existing_columns(spark, target)
+def _target_columns(spark: SparkSession, target: str | CatalogTable, subject: Subject) -> list[str]:
+    stored = target_columns_of(spark, target)
     return stored if stored is not None else list(subject.columns)
 
 
@@ -77,7 +85,7 @@ def backfill_subject(
     subject: Subject | str,
     begin: str | None,
     end: str | None,
-    target: str,
+    target: str | CatalogTable,
     as_of=None,
     include_end: bool = False,
     files_per_day: int = DEFAULT_FILES_PER_DAY,
@@ -110,15 +118,15 @@ def append_subject_day(
     tables: str,
     subject: Subject | str,
     day: str,
-    target: str,
+    target: str | CatalogTable,
     as_of=None,
     files_per_day: int = DEFAULT_FILES_PER_DAY,
 ) -> DataFrame:
     """Append one day's subject rows to ``target`` without replacing any stored row."""
     subject = _subject(subject)
     rows = subject_rows(read_release_log(spark, tables, [day]), subject, as_of)
-    write_days(rows, target, "append", files_per_day, target_columns=_target_columns(spark, target, subject))
-    return read_days(spark, target, subject.schema)
+    write_target(rows, target, "append", files_per_day, target_columns=_target_columns(spark, target, subject))
+    return read_target(spark, target, subject.schema)
 
 
 # Rows a multi-table job caches at once; about 100 GB of log rows.
@@ -129,7 +137,7 @@ def split_subject_days(
     spark: SparkSession,
     tables: str,
     days: list[str],
-    targets: dict[str, str],
+    targets: dict[str, str | CatalogTable],
     as_of=None,
     files_per_day: int = DEFAULT_FILES_PER_DAY,
     rows_per_job: int = DEFAULT_ROWS_PER_JOB,
@@ -164,8 +172,8 @@ def split_subject_days(
                 if not any(r["subject"] == name and r[DAY_COL] in chunk for r in counts):
                     continue
                 rows = subject_rows(slice_, subject, as_of)
-                write_days(rows, targets[name], "overwrite", files_per_day,
-                           target_columns=_target_columns(spark, targets[name], subject))
+                write_target(rows, targets[name], "overwrite", files_per_day,
+                             target_columns=_target_columns(spark, targets[name], subject))
         finally:
             slice_.unpersist()
     return spark.createDataFrame([(r["subject"], r[DAY_COL], r["rows_written"]) for r in counts], schema)
@@ -176,9 +184,9 @@ def split_subject_day(spark, tables, day, targets, as_of=None, files_per_day=DEF
     split_subject_days(spark, tables, [day], targets, as_of, files_per_day)
     parts = []
     for name, subject in SUBJECTS.items():
-        if existing_columns(spark, targets[name]) is None:
+        if target_columns_of(spark, targets[name]) is None:
             continue
-        stored = read_days(spark, targets[name], subject.schema, [day])
+        stored = read_target(spark, targets[name], subject.schema, [day])
         parts.append(stored.select(F.lit(name).alias("subject"), *_LABELLED_COLUMNS))
     if not parts:
         return labelled_subject_rows(read_release_log(spark, tables, [day])).limit(0)
@@ -197,7 +205,7 @@ def backfill_all_subjects(
     tables: str,
     begin: str | None,
     end: str | None,
-    targets: dict[str, str],
+    targets: dict[str, str | CatalogTable],
     as_of=None,
     include_end: bool = False,
     files_per_day: int = DEFAULT_FILES_PER_DAY,
@@ -211,7 +219,7 @@ def backfill_all_subjects(
 def run_load_requests(
     spark: SparkSession,
     tables: str,
-    targets: dict[str, str],
+    targets: dict[str, str | CatalogTable],
     rejections: str,
     as_of=None,
     files_per_day: int = DEFAULT_FILES_PER_DAY,
@@ -318,14 +326,14 @@ def subject_load_preview(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def audit_day_table(spark: SparkSession, path: str, schema) -> DataFrame:
+def audit_day_table(spark: SparkSession, path: str | CatalogTable, schema) -> DataFrame:
     """Rows, data files and newest event time per day of a written day-partitioned table.
 
     Files are counted from the scan's ``_metadata.file_path`` column, so the
     audit checks the per-day file bound of a load without listing folders on
     the driver.
     """
-    table = spark.read.schema(schema).parquet(path)
+    table = spark.table(path.name) if isinstance(path, CatalogTable) else spark.read.schema(schema).parquet(path)
     return table.groupBy(DAY_COL).agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct(F.col("_metadata.file_path")).alias("files"),
@@ -333,12 +341,12 @@ def audit_day_table(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
-def audit_subject_tables(spark: SparkSession, targets: dict[str, str]) -> DataFrame:
+def audit_subject_tables(spark: SparkSession, targets: dict[str, str | CatalogTable]) -> DataFrame:
     """``audit_day_table`` of each written subject table, labelled by subject."""
     parts = [
         audit_day_table(spark, targets[name], s.schema).select(F.lit(name).alias("subject"), "*")
         for name, s in SUBJECTS.items()
-        if existing_columns(spark, targets[name]) is not None
+        if target_columns_of(spark, targets[name]) is not None
     ]
     out = parts[0]
     for p in parts[1:]:

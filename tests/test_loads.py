@@ -216,3 +216,27 @@ def test_chunk_days():
 
     assert chunk_days({"d3": 5, "d1": 4, "d2": 4, "d4": 20}, 8) == [["d1", "d2"], ["d3"], ["d4"]]
     assert chunk_days({}, 8) == []
+
+
+def test_loads_into_catalog_tables(spark, odd, scratch):
+    from adfunnel.operators.sinks import CatalogTable, create_day_table
+
+    name = "dw_click_" + os.path.basename(scratch).replace("-", "_")
+    table = CatalogTable(name)
+    create_day_table(spark, name, SUBJECTS["click"].schema, location=os.path.join(scratch, "tbl"))
+    try:
+        seeded = loads.load_subject_day(spark, odd, "click", "2024-03-01", table)
+        before = rows_of(seeded)
+        loads.backfill_subject(spark, odd, "click", "2024-03-05", "2024-03-08", table)
+        loads.backfill_subject(spark, odd, "click", "2024-03-05", "2024-03-08", table)
+        assert rows_of(spark.table(name).where("bdp_day = '2024-03-01'")) == before
+        want = rows_of(loads.backfill_subject(spark, odd, "click", "2024-03-05", "2024-03-08",
+                                              os.path.join(scratch, "path")))
+        got = rows_of(spark.table(name).where("bdp_day >= '2024-03-05'").select(*SUBJECTS["click"].columns))
+        assert got == want
+        audit = loads.audit_subject_tables(spark, {"click": table, "customer": os.path.join(scratch, "none"),
+                                                   "exposure": os.path.join(scratch, "none"),
+                                                   "registration": os.path.join(scratch, "none")}).collect()
+        assert audit and all(1 <= r["files"] <= 4 for r in audit)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
