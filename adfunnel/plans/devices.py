@@ -89,19 +89,18 @@ def device_retention(spark: SparkSession, tables: str) -> DataFrame:
 def device_skew_report(spark: SparkSession, tables: str, min_share: float = 0.01) -> DataFrame:
     """Devices (NULL as one group) holding at least ``min_share`` of all rows.
 
-    Row counts come from one partially aggregated pass. At most
+    The total is one count; row counts per device come from one partially
+    aggregated pass. At most
     ``1 / min_share`` devices can qualify, so the heavy set has a proven size
     bound and is broadcast back to the log to count their sessions and days.
     """
     if not 0.0 < min_share <= 1.0:
         raise ValueError("min_share must lie in (0, 1]")
     log = read_release_log(spark, tables)
-    total = log.select(F.count(F.lit(1)).alias("total"))
+    total = log.count()
     counts = log.groupBy("device_num").agg(F.count(F.lit(1)).alias("rows"))
-    heavy = (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("rows") >= F.col("total") * F.lit(min_share))
-        .select("device_num", "rows", (F.col("rows") / F.col("total")).alias("share"))
+    heavy = counts.where(F.col("rows") >= F.lit(total * min_share)).select(
+        "device_num", "rows", (F.col("rows") / F.lit(total)).alias("share")
     )
     heavy_keys = F.broadcast(heavy.select(F.col("device_num").alias("__d")))
     detail = (
