@@ -348,6 +348,8 @@ def audit_subject_tables(spark: SparkSession, targets: dict[str, str | CatalogTa
         for name, s in SUBJECTS.items()
         if target_columns_of(spark, targets[name]) is not None
     ]
+    if not parts:
+        return spark.createDataFrame([], "subject string, bdp_day string, rows bigint, files bigint, newest_ct bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
