@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 ISO = "yyyy-MM-dd"
 COMPACT = "yyyyMMdd"
 
-# Per pattern: the exact shape, the month's first day as text, the day of month.
+# Per pattern: length, where the dashes sit, the month's first day as text,
+# (start, length) of month and of day.
 _LAYOUTS = {
-    ISO: (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", lambda t: F.concat(F.substring(t, 1, 8), F.lit("01")), (9, 2)),
-    COMPACT: (r"^[0-9]{8}$", lambda t: F.concat(F.substring(t, 1, 6), F.lit("01")), (7, 2)),
+    ISO: (10, (5, 8), lambda t: F.concat(F.substring(t, 1, 8), F.lit("01")), (6, 2), (9, 2)),
+    COMPACT: (8, (), lambda t: F.concat(F.substring(t, 1, 6), F.lit("01")), (5, 2), (7, 2)),
 }
+_ASCII_DIGITS = "0123456789"
 
 RANGE_OK = "ok"
 RANGE_REVERSED = "reversed"
@@ -42,29 +44,52 @@ def _layout(pattern: str):
     return _LAYOUTS[pattern]
 
 
+def _day_of_month(t: Column, pattern: str) -> Column:
+    _, _, _, _, (ds, dl) = _layout(pattern)
+    return F.substring(t, ds, dl).try_cast("int")
+
+
 def _well_formed(t: Column, pattern: str) -> Column:
-    shape, _, _ = _layout(pattern)
-    return t.rlike(shape) & (F.substring(t, 1, 4) != F.lit("0000"))
+    """Exact shape, year from 0001, month 01-12 and day 01-31, checked on the text itself.
+
+    The shape test deletes ASCII digits and expects only the separators to
+    remain, which rejects spaces, signs and non-ASCII digits without a regex.
+    """
+    length, dashes, _, (ms, ml), _ = _layout(pattern)
+    shape = (F.length(t) == length) & (F.translate(t, _ASCII_DIGITS, "") == F.lit("-" * len(dashes)))
+    for pos in dashes:
+        shape = shape & (F.substring(t, pos, 1) == F.lit("-"))
+    return (
+        shape
+        & (F.substring(t, 1, 4) != F.lit("0000"))
+        & F.substring(t, ms, ml).try_cast("int").between(1, 12)
+        & _day_of_month(t, pattern).between(1, 31)
+    )
 
 
 def parse_day(text: Column | str, pattern: str = ISO) -> Column:
     """Lenient parse to DATE, clamping a day past month end to the last day.
 
-    The first of the month is parsed strictly (so month 13 fails), then the
-    day of month is added and capped at the month's last day.
+    The text is checked field by field, the first of its month is parsed,
+    then the day of month is added and capped at the month's last day. The
+    result does not depend on the session's time-parser policy.
     """
     t = _as_column(text)
-    _, first_text, (ds, dl) = _layout(pattern)
+    _, _, first_text, _, _ = _layout(pattern)
     first = F.try_to_date(first_text(t), pattern)
-    d = F.substring(t, ds, dl).try_cast("int")
-    ok = _well_formed(t, pattern) & d.between(1, 31)
-    return F.when(ok, F.least(F.date_add(first, d - 1), F.last_day(first)))
+    d = _day_of_month(t, pattern)
+    return F.when(_well_formed(t, pattern), F.least(F.date_add(first, d - 1), F.last_day(first)))
 
 
 def parse_day_strict(text: Column | str, pattern: str = ISO) -> Column:
-    """Strict parse to DATE: exactly the pattern's shape and a day that exists."""
+    """Strict parse to DATE: exactly the pattern's shape and a day that exists.
+
+    Checking the parsed day of month against the text keeps a lenient parser
+    policy from rolling 2024-02-30 over into March.
+    """
     t = _as_column(text)
-    return F.when(_well_formed(t, pattern), F.try_to_date(t, pattern))
+    day = F.try_to_date(t, pattern)
+    return F.when(_well_formed(t, pattern) & (F.dayofmonth(day) == _day_of_month(t, pattern)), day)
 
 
 def format_day(day: Column, pattern: str = ISO) -> Column:

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from adfunnel.functions import clock, days, idcard, payload, text
 
 
-@pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
+@pytest.fixture(params=[("true", "CORRECTED"), ("false", "LEGACY")], ids=["ansi", "legacy"])
 def ansi(spark, request):
-    before = spark.conf.get("spark.sql.ansi.enabled")
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    """ANSI mode with the current time parser, then non-ANSI mode with the legacy (lenient) parser."""
+    keys = ("spark.sql.ansi.enabled", "spark.sql.legacy.timeParserPolicy")
+    before = [spark.conf.get(k) for k in keys]
+    for k, v in zip(keys, request.param):
+        spark.conf.set(k, v)
     yield
-    spark.conf.set("spark.sql.ansi.enabled", before)
+    for k, v in zip(keys, before):
+        spark.conf.set(k, v)
 
 
 def one_column(spark, values, expr_fn, dtype="string"):
