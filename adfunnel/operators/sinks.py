@@ -10,7 +10,7 @@
 * ``files_per_day`` bounds the data files of each written day: rows are
   hash-partitioned on (day, bucket) with ``files_per_day`` buckets per day, so
   each day reaches at most that many write tasks while a range of many days
-  still spreads over many tasks.
+  still spreads over many tasks, and repeated rows spread over the buckets.
 """
 
 from __future__ import annotations
@@ -49,10 +49,16 @@ def align_to_target(df: DataFrame, target_columns: list[str]) -> DataFrame:
 
 def bound_files(df: DataFrame, files_per_day: int = DEFAULT_FILES_PER_DAY, width: int | None = None,
                 day_col: str = DAY_COL) -> DataFrame:
-    """Spread rows so that every day lands in at most ``files_per_day`` write tasks."""
+    """Spread rows so that every day lands in at most ``files_per_day`` write tasks.
+
+    The bucket hashes each row together with its scan position, so exact
+    copies of one row (which may be a large share of a day) spread over all
+    buckets instead of piling into one task.
+    """
     if files_per_day < 1:
         raise ValueError("files_per_day must be at least 1")
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
+    salted = F.xxhash64(*[F.col(c) for c in df.columns], F.monotonically_increasing_id())
+    bucket = F.pmod(salted, F.lit(files_per_day))
     if width is None:
         return df.repartition(F.col(day_col), bucket)
     return df.repartition(width, F.col(day_col), bucket)

@@ -88,3 +88,23 @@ def test_catalog_table_overwrite_keeps_other_days(spark, scratch):
         assert read_named_table(spark, name, days=["d1"], day_col="day").count() == 1
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_copies_spread_over_the_day_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from adfunnel.operators.sinks import bound_files
+
+    rows = [("same", "d1")] * 4000 + [(f"v{i}", "d1") for i in range(100)]
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        placed = bound_files(spark.createDataFrame(rows, SCHEMA).repartition(8), 4, width=64, day_col="day")
+        per_task = [r[1] for r in placed.where(F.col("v") == "same")
+                    .groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert sum(per_task) == 4000
+    assert 2 <= len(per_task) <= 4
+    assert max(per_task) <= 0.75 * 4000
