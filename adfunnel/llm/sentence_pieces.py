@@ -10,16 +10,20 @@ that the two agree.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from adfunnel.llm.shared import read_table
 
@@ -82,6 +86,7 @@ def parse_model(content: bytes) -> Model:
 
 
 def build_tokenizer(model: Model) -> Tokenizer:
+    """The model as a tokenizer for any text."""
     unknown = next(i for i, piece in enumerate(model.pieces) if piece[2] == UNKNOWN)
     if model.kind == UNIGRAM:
         core = models.Unigram([piece[:2] for piece in model.pieces], unknown, model.byte_fallback)
@@ -104,9 +109,6 @@ def build_tokenizer(model: Model) -> Tokenizer:
     if model.dummy_prefix:
         steps.append(normalizers.Prepend(SPACE))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE)])
-    if not any(SPACE in text.lstrip(SPACE) for text, _, _ in model.pieces):
-        # No piece runs on into the next word, so words can be encoded one by one and remembered.
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{SPACE}+[^{SPACE}]*"), "isolated")
     strip = [decoders.Strip(" ", 1, 0)] if model.dummy_prefix else []
     tokenizer.decoder = decoders.Sequence(
         [decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse(), *strip]
@@ -114,6 +116,59 @@ def build_tokenizer(model: Model) -> Tokenizer:
     return tokenizer
 
 
+class WordEncoder:
+    """Encodes texts word by word and remembers the words.
+
+    Where no piece runs on from one word into the next, a text's ids are those of its
+    words one after the other, and the same holds for decoding. With other models a
+    whole text is one word.
+    """
+
+    REMEMBERED = 1 << 18
+    WORDS = 1000  # encoded in one go by a thread
+
+    def __init__(self, model: Model):
+        self.normalizer = build_tokenizer(model).normalizer
+        self.plain = not model.charsmap and not model.squeeze_spaces and model.dummy_prefix
+        self.core = build_tokenizer(model)
+        self.core.normalizer = None
+        self.core.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()])
+        separate = not any(SPACE in text.lstrip(SPACE) for text, _, _ in model.pieces)
+        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if separate else r"(?s).+")
+        self.prefix = model.dummy_prefix
+        self.ids: dict[str, list[int]] = {}
+        self.changed: set[str] = set()  # words that don't decode to themselves
+
+    def normal(self, text: str) -> str:
+        if self.plain:  # what the normaliser would do, without its bookkeeping
+            return SPACE + text.replace(" ", SPACE) if text else ""
+        return self.normalizer.normalize_str(text)
+
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        """Ids of each text, and whether they decode to it."""
+        if len(self.ids) > self.REMEMBERED:
+            self.ids.clear()
+            self.changed.clear()
+        normal = [self.normal(text) for text in texts]
+        words = [self.words.findall(text) for text in normal]
+        new = list(set(chain.from_iterable(words)) - self.ids.keys())
+        lists = [new[i : i + self.WORDS] for i in range(0, len(new), self.WORDS)]
+        encoded = self.core.encode_batch(lists, is_pretokenized=True, add_special_tokens=False)
+        decoded = self.core.decode_batch([e.ids for e in encoded], skip_special_tokens=False)
+        for own, e, back in zip(lists, encoded, decoded, strict=True):
+            ends = np.searchsorted(e.word_ids, np.arange(len(own) + 1)).tolist()
+            ids = e.ids
+            self.ids.update((w, ids[a:b]) for w, a, b in zip(own, ends, ends[1:], strict=False))
+            if "".join(own).replace(SPACE, " ") != back:
+                each = self.core.decode_batch([self.ids[w] for w in own], skip_special_tokens=False)
+                self.changed.update(w for w, back in zip(own, each, strict=True) if w.replace(SPACE, " ") != back)
+        same = [
+            n.replace(SPACE, " ")[self.prefix :] == text and self.changed.isdisjoint(own)
+            for n, text, own in zip(normal, texts, words, strict=True)
+        ]
+        return [list(chain.from_iterable(map(self.ids.__getitem__, own))) for own in words], same
+
+
 def encode_documents(documents: DataFrame, model_file: str, threads: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, ids, n_tokens, decodes, agrees) for every document.
 
@@ -127,16 +182,16 @@ def encode_documents(documents: DataFrame, model_file: str, threads: int = 2, ke
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
-        tokenizer = build_tokenizer(parse_model(content))
+        encoder = WordEncoder(parse_model(content))
         known = sentencepiece.SentencePieceProcessor(model_proto=content)
 
         def chunk(keys: pa.Array, texts: list[str]) -> pa.RecordBatch:
-            ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            decodes = [a == b for a, b in zip(tokenizer.decode_batch(ids, skip_special_tokens=False), texts, strict=True)]
+            ids, decodes = encoder.encode(texts)
             agrees = [a == b for a, b in zip(ids, known.encode(texts, num_threads=threads), strict=True)]
-            sizes = np.array([len(i) for i in ids], np.int32)
-            flat = np.fromiter((i for own in ids for i in own), np.int32, sizes.sum())
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], sizes.cumsum()]).astype(np.int32)), pa.array(flat))
+            sizes = np.array([len(own) for own in ids], np.int32)
+            flat = np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())
+            ends = np.concatenate([[0], sizes.cumsum()]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
             return pa.RecordBatch.from_arrays([keys, lists, pa.array(sizes), pa.array(decodes), pa.array(agrees)], names)
 
         names = [key, "ids", "n_tokens", "decodes", "agrees"]
@@ -154,6 +209,20 @@ def encode_documents(documents: DataFrame, model_file: str, threads: int = 2, ke
     )
 
 
+def decode_pieces(ids: Column, model_file: str) -> Column:
+    """The texts of a column of piece ids; null for null."""
+    content = Path(model_file).read_bytes()
+
+    @F.pandas_udf("string")
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokenizer = build_tokenizer(parse_model(content))
+        for rows in batches:
+            texts = [None if own is None else tokenizer.decode(list(own), skip_special_tokens=False) for own in rows]
+            yield pd.Series(texts, dtype=object)
+
+    return decode(ids)
+
+
 def default_model_file() -> str:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     folder = os.environ.get("TOKENIZER_DIR")
