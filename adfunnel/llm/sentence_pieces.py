@@ -3,8 +3,8 @@
 The model file is a protobuf message. Its pieces, scores and normaliser settings are
 read from it and rebuilt as a tokenizer of the tokenizers library, which encodes batches
 on several threads. Unigram models keep their scores; for BPE models the merges follow
-from the scores. Every document is also encoded by the sentencepiece library, to prove
-that the two agree.
+from the scores. Every word is also encoded by the sentencepiece library, to prove that
+the two agree.
 """
 
 from __future__ import annotations
@@ -127,7 +127,10 @@ class WordEncoder:
     REMEMBERED = 1 << 18
     WORDS = 1000  # encoded in one go by a thread
 
-    def __init__(self, model: Model):
+    def __init__(self, content: bytes, threads: int = 1):
+        model = parse_model(content)
+        self.reference = sentencepiece.SentencePieceProcessor(model_proto=content)
+        self.threads = threads
         self.normalizer = build_tokenizer(model).normalizer
         self.plain = not model.charsmap and not model.squeeze_spaces and model.dummy_prefix
         self.core = build_tokenizer(model)
@@ -136,44 +139,54 @@ class WordEncoder:
         separate = not any(SPACE in text.lstrip(SPACE) for text, _, _ in model.pieces)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if separate else r"(?s).+")
         self.prefix = model.dummy_prefix
-        self.ids: dict[str, list[int]] = {}
+        self.ids: dict[str, bytes] = {}  # as numbers of four bytes
         self.changed: set[str] = set()  # words that don't decode to themselves
+        self.disputed: set[str] = set()  # words that the sentencepiece library encodes otherwise
 
     def normal(self, text: str) -> str:
         if self.plain:  # what the normaliser would do, without its bookkeeping
             return SPACE + text.replace(" ", SPACE) if text else ""
         return self.normalizer.normalize_str(text)
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
-        """Ids of each text, and whether they decode to it."""
-        if len(self.ids) > self.REMEMBERED:
-            self.ids.clear()
-            self.changed.clear()
-        normal = [self.normal(text) for text in texts]
-        words = [self.words.findall(text) for text in normal]
-        new = list(set(chain.from_iterable(words)) - self.ids.keys())
-        lists = [new[i : i + self.WORDS] for i in range(0, len(new), self.WORDS)]
+    def remember(self, words: list[str]) -> None:
+        """Encode new words, decode them again and compare the ids with the sentencepiece library's."""
+        lists = [words[i : i + self.WORDS] for i in range(0, len(words), self.WORDS)]
         encoded = self.core.encode_batch(lists, is_pretokenized=True, add_special_tokens=False)
         decoded = self.core.decode_batch([e.ids for e in encoded], skip_special_tokens=False)
         for own, e, back in zip(lists, encoded, decoded, strict=True):
-            ends = np.searchsorted(e.word_ids, np.arange(len(own) + 1)).tolist()
-            ids = e.ids
+            ids = np.array(e.ids, np.int32).tobytes()
+            ends = (4 * np.searchsorted(np.array(e.word_ids), np.arange(len(own) + 1))).tolist()
             self.ids.update((w, ids[a:b]) for w, a, b in zip(own, ends, ends[1:], strict=False))
-            if "".join(own).replace(SPACE, " ") != back:
-                each = self.core.decode_batch([self.ids[w] for w in own], skip_special_tokens=False)
-                self.changed.update(w for w, back in zip(own, each, strict=True) if w.replace(SPACE, " ") != back)
-        same = [
+            plain = [w.replace(SPACE, " ") for w in own]
+            if "".join(plain) != back:
+                each = self.core.decode_batch([np.frombuffer(self.ids[w], np.int32).tolist() for w in own], skip_special_tokens=False)
+                self.changed.update(w for w, text, again in zip(own, plain, each, strict=True) if text != again)
+            # The library puts the prefix before each word again.
+            known = self.reference.encode([w[self.prefix :] for w in plain], num_threads=self.threads)
+            if list(chain.from_iterable(known)) != e.ids:
+                self.disputed.update(w for w, k in zip(own, known, strict=True) if np.array(k, np.int32).tobytes() != self.ids[w])
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool], list[bool]]:
+        """Ids of each text, whether they decode to it, and whether the sentencepiece library agrees."""
+        if len(self.ids) > self.REMEMBERED:
+            for known in (self.ids, self.changed, self.disputed):
+                known.clear()
+        normal = [self.normal(text) for text in texts]
+        words = [self.words.findall(text) for text in normal]
+        self.remember(list(set(chain.from_iterable(words)) - self.ids.keys()))
+        decodes = [
             n.replace(SPACE, " ")[self.prefix :] == text and self.changed.isdisjoint(own)
             for n, text, own in zip(normal, texts, words, strict=True)
         ]
-        return [list(chain.from_iterable(map(self.ids.__getitem__, own))) for own in words], same
+        agrees = [self.disputed.isdisjoint(own) for own in words]
+        return [b"".join(map(self.ids.__getitem__, own)) for own in words], decodes, agrees
 
 
 def encode_documents(documents: DataFrame, model_file: str, threads: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, ids, n_tokens, decodes, agrees) for every document.
 
     ``decodes`` says whether decoding the ids gives the text back, ``agrees`` whether the
-    sentencepiece library gives the same ids. Normalisation may change a text, which
+    sentencepiece library gives the same ids for every word. Normalisation may change a text, which
     then doesn't decode to itself. Whole texts are encoded; null and empty ones have no
     ids. The model file is read here and travels with the job.
     """
@@ -182,17 +195,14 @@ def encode_documents(documents: DataFrame, model_file: str, threads: int = 2, ke
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
-        encoder = WordEncoder(parse_model(content))
-        known = sentencepiece.SentencePieceProcessor(model_proto=content)
+        encoder = WordEncoder(content, threads)
 
         def chunk(keys: pa.Array, texts: list[str]) -> pa.RecordBatch:
-            ids, decodes = encoder.encode(texts)
-            agrees = [a == b for a, b in zip(ids, known.encode(texts, num_threads=threads), strict=True)]
-            sizes = np.array([len(own) for own in ids], np.int32)
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())
-            ends = np.concatenate([[0], sizes.cumsum()]).astype(np.int32)
+            ids, decodes, agrees = encoder.encode(texts)
+            ends = np.cumsum([0, *[len(own) // 4 for own in ids]]).astype(np.int32)
+            flat = np.frombuffer(b"".join(ids), np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-            return pa.RecordBatch.from_arrays([keys, lists, pa.array(sizes), pa.array(decodes), pa.array(agrees)], names)
+            return pa.RecordBatch.from_arrays([keys, lists, pa.array(np.diff(ends)), pa.array(decodes), pa.array(agrees)], names)
 
         names = [key, "ids", "n_tokens", "decodes", "agrees"]
         for batch in batches:
