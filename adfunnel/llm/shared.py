@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adfunnel.operators.components import require_checkpoint_dir
 
@@ -29,3 +30,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Longs that may be broadcast, some tens of megabytes as a hash table.
+BROADCAST_KEYS = 2_000_000
+
+
+def with_keys(df: DataFrame, keys: DataFrame, key: str, there: bool = True) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``keys``, or those where it isn't.
+
+    Up to ``BROADCAST_KEYS`` keys are broadcast, so that wide rows without a partner are
+    dropped before any shuffle; beyond that it is a shuffled join.
+    """
+    keys = keys.select(key).distinct()
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return df.join(keys, key, "left_semi" if there else "left_anti")
