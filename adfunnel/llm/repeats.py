@@ -12,7 +12,7 @@ the number of batches can be halved.
 The documents' suffixes are then merge-scanned against the levels. A string that is
 there once proves its windows unique. Where the windows around a string recur as a
 whole, they are all removed. What is left, the windows at the edges of repeated
-passages, is compared one by one.
+passages, is compared in small groups and then one by one.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from adfunnel.llm.shared import read_table, shared_path, stored, with_keys
 
 LENGTH = 200
 BATCHES = 4
+STEPS = (16, 1)  # neighbouring windows compared together at the edges of repeated passages
 SEGMENT = 1 << 16  # window starts handled at once
 
 BASE = 0x9E3779B97F4A7C15
@@ -91,9 +92,9 @@ def picked_strings(segment: Segment, length: int) -> tuple[np.ndarray, np.ndarra
 
 
 def sparse_suffixes(documents: DataFrame, length: int) -> DataFrame:
-    """(doc_id, first, last, key, whole) for each string that windows of a text pick.
+    """(doc_id, place, first, last, key, whole) for each string that windows of a text pick.
 
-    ``first`` and ``last`` are the starts of the windows that pick it, ``key`` is its hash
+    ``place`` is where it starts, ``first`` and ``last`` are the starts of the windows that pick it, ``key`` is its hash
     and ``whole`` that of all these windows together.
     """
 
@@ -105,11 +106,11 @@ def sparse_suffixes(documents: DataFrame, length: int) -> DataFrame:
                 for at, segment in _segments(text, length):
                     place, first, last, key = picked_strings(segment, length)
                     whole = segment.hashes(first, last + length) + _mixed(((place - first) << 32 | (last - first)).astype(np.uint64))
-                    columns.append((np.full(len(first), doc_id), first + at, last + at, key.view(np.int64), whole.view(np.int64)))
+                    columns.append((np.full(len(first), doc_id), place + at, first + at, last + at, key.view(np.int64), whole.view(np.int64)))
             if columns:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)], names)
 
-    names = ["doc_id", "first", "last", "key", "whole"]
+    names = ["doc_id", "place", "first", "last", "key", "whole"]
     return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(index, ", ".join(f"{n} long" for n in names))
 
 
@@ -137,28 +138,56 @@ class IndexFamily:
         return entries.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key")
 
 
-def _edge_windows(length: int):
-    """Rows (doc_id, start, window, times) for the windows of the strings listed for a document."""
+def _smaller(length: int, step: int):
+    """Split the windows of the strings listed for a document into groups of ``step`` neighbours.
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Groups are counted from the picked string, so equal surroundings are split alike.
+    ``key`` is the hash of what all windows of a full group have in common, ``whole`` that
+    of the group's own windows together.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 doc_id, text, listed = (batch.column(c)[i] for c in range(3))
-                first, last, times = (listed.values.field(c).to_numpy() for c in range(3))
+                place, first, last, times = (listed.values.field(c).to_numpy() for c in range(4))
                 columns = []
                 for at, segment in _segments(text.as_py(), length):
                     own = (first >= at) & (first < at + SEGMENT)
-                    counts = last[own] - first[own] + 1
-                    if not len(counts):
+                    if not own.any():
                         continue
-                    starts = np.arange(counts.sum()) + np.repeat(first[own] - at - counts.cumsum() + counts, counts)
-                    hashes = segment.hashes(starts, starts + length).view(np.int64)
-                    columns.append((np.full(len(starts), doc_id.as_py()), starts + at, hashes, np.repeat(times[own], counts)))
+                    p, low, high = place[own] - at, first[own] - at, last[own] - at
+                    nearest, farthest = (p - high) // step, (p - low) // step
+                    counts = farthest - nearest + 1
+                    p, low, high, times_of = (np.repeat(x, counts) for x in (p, low, high, times[own]))
+                    group = np.arange(counts.sum()) + np.repeat(nearest - counts.cumsum() + counts, counts)
+                    latest = p - group * step  # start of the last window of a full group
+                    low, high = np.maximum(low, latest - step + 1), np.minimum(high, latest)
+                    key = segment.hashes(latest, latest - step + 1 + length)
+                    whole = segment.hashes(low, high + length) + _mixed(((p - low) << 32 | (high - low)).astype(np.uint64))
+                    if step == 1:
+                        whole = key
+                    columns.append((np.full(len(p), doc_id.as_py()), p + at, low + at, high + at, key.view(np.int64), whole.view(np.int64), times_of))
                 if columns:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)], names)
 
-    names = ["doc_id", "start", "window", "times"]
-    return windows
+    names = ["doc_id", "place", "first", "last", "key", "whole", "times"]
+    return split
+
+
+def _compare(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs of windows that recur as a whole, and what has to be split to tell.
+
+    ``found`` holds strings whose key occurs more than once. A string with ``times`` 2
+    stands for copies that are settled already, and is there for others to match.
+    """
+    example = F.min(F.struct("doc_id", "place", "first", "last")).alias("example")
+    kinds = stored(found.groupBy("key", "whole").agg(F.sum("times").alias("n"), example), "surroundings")
+    recurring = stored(kinds.where("n > 1").select("key", "whole"), "recurring")
+    sure = found.where("times = 1").join(recurring, ["key", "whole"]).select("doc_id", "first", "last")
+    partly = kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1").select("key")
+    edges = kinds.join(partly, "key").select("example.*", F.least("n", F.lit(2).cast("long")).alias("times"))
+    return stored(sure, "runs"), stored(edges, "edges")
 
 
 def repeated_windows(documents: DataFrame, length: int = LENGTH, batches: int = BATCHES) -> DataFrame:
@@ -167,26 +196,24 @@ def repeated_windows(documents: DataFrame, length: int = LENGTH, batches: int =
     path = shared_path(spark, "suffixes")
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch")
     sparse_suffixes(documents, length).select("*", batch).write.partitionBy("batch").parquet(path)
-    suffixes = spark.read.schema("doc_id long, first long, last long, key long, whole long, batch long").parquet(path)
+    suffixes = spark.read.schema(
+        "doc_id long, place long, first long, last long, key long, whole long, batch long"
+    ).parquet(path)
     family = IndexFamily()
     for i in range(batches):
         family.add(suffixes.where(F.col("batch") == i))
-    found = stored(suffixes.join(stored(family.repeated(), "repeated-keys"), "key").drop("batch"), "found-suffixes")
+    found = suffixes.join(stored(family.repeated(), "repeated-keys"), "key").withColumn("times", F.lit(1).cast("long"))
+    runs, edges = _compare(stored(found.drop("batch"), "found-suffixes"))
 
-    # Surroundings that recur as a whole need no further look, unless others share just a part of them.
-    string = F.struct("doc_id", "first", "last")
-    kinds = stored(found.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(string).alias("example")), "surroundings")
-    sure = found.join(kinds.where("n > 1").select("key", "whole"), ["key", "whole"]).select("doc_id", "first", "last")
-    partly = kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1").select("key")
-    edges = kinds.join(partly, "key").select("example.*", F.least("n", F.lit(2)).alias("times"))
-    edges = stored(edges, "edge-strings")
-    listed = edges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "times")).alias("listed"))
-    texts = with_keys(documents.select("doc_id", F.col("text").cast("binary").alias("text")), edges, "doc_id")
-    windows = texts.join(listed, "doc_id").select("doc_id", "text", "listed")
-    windows = stored(windows.mapInArrow(_edge_windows(length), "doc_id long, start long, window long, times long"), "edges")
-    again = windows.groupBy("window").agg(F.sum("times").alias("n")).where("n > 1").select("window")
-    single = windows.where("times = 1").join(stored(again, "repeated-windows"), "window")
-    return sure.union(single.select("doc_id", F.col("start").alias("first"), F.col("start").alias("last")))
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    for step in STEPS:
+        listed = edges.groupBy("doc_id").agg(F.collect_list(F.struct("place", "first", "last", "times")).alias("listed"))
+        pieces = with_keys(texts, edges, "doc_id").join(listed, "doc_id").select("doc_id", "text", "listed")
+        pieces = stored(pieces.mapInArrow(_smaller(length, step), found.select("doc_id", "place", "first", "last", "key", "whole", "times").schema), "pieces")
+        again = pieces.groupBy("key").agg(F.sum("times").alias("n")).where("n > 1").select("key")
+        more, edges = _compare(stored(pieces.join(stored(again, "repeated-keys"), "key"), "found-pieces"))
+        runs = runs.union(more)
+    return runs
 
 
 def _cut(length: int):
