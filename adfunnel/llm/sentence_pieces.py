@@ -163,6 +163,7 @@ class WordEncoder:
                 self.changed.update(w for w, text, again in zip(own, plain, each, strict=True) if text != again)
             # The library puts the prefix before each word again.
             known = self.reference.encode([w[self.prefix :] for w in plain], num_threads=self.threads)
+            known = [k or [self.reference.piece_to_id(w)] for w, k in zip(own, known, strict=True)]  # a space alone
             if list(chain.from_iterable(known)) != e.ids:
                 self.disputed.update(w for w, k in zip(own, known, strict=True) if np.array(k, np.int32).tobytes() != self.ids[w])
 
