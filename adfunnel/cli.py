@@ -1,7 +1,7 @@
 """Command-line entry points for the load jobs, for ``spark-submit``.
 
-    spark-submit --py-files adfunnel.zip -m adfunnel.cli backfill \\
-        --tables hdfs:///warehouse/ads --subject customer \\
+    spark-submit --py-files adfunnel.zip -m adfunnel.cli \\
+        --tables hdfs:///warehouse/ads backfill --subject customer \\
         --begin 2024-03-01 --end 2024-03-08 --target hdfs:///warehouse/dw/customer
 
 Targets are paths, or catalog tables when given as ``table:<name>``. The

@@ -18,8 +18,8 @@ def _as_column(c: Column | str) -> Column:
 
 
 def ct_date(ct: Column | str = "ct") -> Column:
-    """UTC calendar date of an epoch-millisecond time."""
-    return F.date_from_unix_date(F.floor(_as_column(ct) / MS_PER_DAY).cast("int"))
+    """UTC calendar date of an epoch-millisecond time; null if no calendar reaches that far."""
+    return F.date_from_unix_date(F.floor(_as_column(ct) / MS_PER_DAY).try_cast("int"))
 
 
 def ct_day(ct: Column | str = "ct") -> Column:

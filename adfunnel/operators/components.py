@@ -29,7 +29,7 @@ def require_checkpoint_dir(spark) -> str:
     return folder
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Component label (smallest left node) of every left and every right node.
 
     ``edges`` holds (left, right) pairs without NULLs. Returns
@@ -38,7 +38,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     require_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint(eager=True)
     labels = e.select(F.col("l").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         right_labels = (
             e.join(labels, e["l"] == labels["node"])
             .groupBy("r")
@@ -62,8 +62,6 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge within {max_rounds} rounds")
     right_labels = (
         e.join(labels, e["l"] == labels["node"])
         .groupBy(F.col("r").alias("node"))

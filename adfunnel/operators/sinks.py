@@ -26,6 +26,7 @@ from adfunnel.schema import DAY_COL
 from adfunnel.sources.tables import read_named_table, read_table
 
 DEFAULT_FILES_PER_DAY = 4
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 WRITE_MODES = ("overwrite", "append")
 
 
@@ -33,8 +34,10 @@ def existing_columns(spark: SparkSession, path: str) -> list[str] | None:
     """Column names of the table stored at ``path``, or None when there is none yet."""
     try:
         return spark.read.parquet(path).columns
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no data in it
+            return None
+        raise
 
 
 def align_to_target(df: DataFrame, target_columns: list[str]) -> DataFrame:
@@ -124,6 +127,8 @@ def insert_days(
 
     ``insertInto`` is positional, so rows are first selected in the table's
     column order; a missing or extra column fails before anything is written.
+    Only the days written are replaced, however the table was created: the session
+    overwrites partitions dynamically for the length of the insert.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
@@ -131,7 +136,12 @@ def insert_days(
     target_columns = spark.table(name).columns
     aligned = align_to_target(df, target_columns)
     bounded = bound_files(aligned, files_per_day, day_col=day_col)
-    bounded.write.insertInto(name, overwrite=(mode == "overwrite"))
+    before = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        bounded.write.insertInto(name, overwrite=(mode == "overwrite"))
+    finally:
+        spark.conf.set(OVERWRITE_MODE, before)
 
 
 @dataclass(frozen=True)

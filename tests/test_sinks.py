@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from adfunnel.operators.sinks import read_days, write_days
+from adfunnel.operators.sinks import insert_days, read_days, write_days
 from compare import normalise_rows
 
 SCHEMA = T.StructType([T.StructField("v", T.StringType()), T.StructField("day", T.StringType())])
@@ -108,3 +108,13 @@ def test_copies_spread_over_the_day_buckets(spark):
     assert sum(per_task) == 4000
     assert 2 <= len(per_task) <= 4
     assert max(per_task) <= 0.75 * 4000
+
+
+def test_one_day_loads_keep_other_days_of_a_plain_table(spark):
+    """A table that others created doesn't carry our option, and the session default is static."""
+    name = "plain_day_table"
+    spark.sql(f"CREATE TABLE {name} (x INT, bdp_day STRING) USING parquet PARTITIONED BY (bdp_day)")
+    for x, day in ((1, "2024-03-10"), (2, "2024-03-15"), (3, "2024-03-15")):
+        insert_days(spark.createDataFrame([(x, day)], "x int, bdp_day string"), name)
+    assert sorted(map(tuple, spark.table(name).collect())) == [(1, "2024-03-10"), (3, "2024-03-15")]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
