@@ -27,8 +27,11 @@ def ct_day(ct: Column | str = "ct") -> Column:
     return ct_date(ct).cast("string")
 
 
+def hour_of_day(ct: Column | str = "ct") -> Column:
+    """UTC hour of the day, 0 to 23."""
+    return F.floor(F.pmod(_as_column(ct), F.lit(MS_PER_DAY)) / MS_PER_HOUR).cast("int")
+
+
 def event_hour(ct: Column | str = "ct") -> Column:
     """UTC hour of ``ct`` printed ``yyyy-MM-dd HH``."""
-    c = _as_column(ct)
-    hour = F.floor(F.pmod(c, F.lit(MS_PER_DAY)) / MS_PER_HOUR).cast("int")
-    return F.concat(ct_day(c), F.lit(" "), F.lpad(hour.cast("string"), 2, "0"))
+    return F.concat(ct_day(ct), F.lit(" "), F.lpad(hour_of_day(ct).cast("string"), 2, "0"))

@@ -51,17 +51,19 @@ def align_to_target(df: DataFrame, target_columns: list[str]) -> DataFrame:
 
 
 def bound_files(df: DataFrame, files_per_day: int = DEFAULT_FILES_PER_DAY, width: int | None = None,
-                day_col: str = DAY_COL) -> DataFrame:
+                day_col: str = DAY_COL, distinct: bool = False) -> DataFrame:
     """Spread rows so that every day lands in at most ``files_per_day`` write tasks.
 
     The bucket hashes each row together with its scan position, so exact
     copies of one row (which may be a large share of a day) spread over all
-    buckets instead of piling into one task.
+    buckets instead of piling into one task. Behind a shuffle the position changes
+    with the order of arrival, and a task run again after a lost executor would move
+    rows between buckets; ``distinct`` rows therefore hash their content alone.
     """
     if files_per_day < 1:
         raise ValueError("files_per_day must be at least 1")
-    salted = F.xxhash64(*[F.col(c) for c in df.columns], F.monotonically_increasing_id())
-    bucket = F.pmod(salted, F.lit(files_per_day))
+    position = [] if distinct else [F.monotonically_increasing_id()]
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], *position), F.lit(files_per_day))
     if width is None:
         return df.repartition(F.col(day_col), bucket)
     return df.repartition(width, F.col(day_col), bucket)
@@ -74,8 +76,12 @@ def write_days(
     files_per_day: int = DEFAULT_FILES_PER_DAY,
     target_columns: list[str] | None = None,
     day_col: str = DAY_COL,
+    distinct: bool = False,
 ) -> None:
-    """Write ``df`` into a ``day_col``-partitioned Parquet table at ``path``."""
+    """Write ``df`` into a ``day_col``-partitioned Parquet table at ``path``.
+
+    Set ``distinct`` for rows that don't repeat and come out of a shuffle (see ``bound_files``).
+    """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
     if target_columns is None:
@@ -85,7 +91,7 @@ def write_days(
         raise ValueError(f"target has no partition column {day_col!r}")
     aligned = align_to_target(df, list(target_columns))
     (
-        bound_files(aligned, files_per_day, day_col=day_col)
+        bound_files(aligned, files_per_day, day_col=day_col, distinct=distinct)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)

@@ -1,4 +1,4 @@
-"""Approximate reports: sketches and samples where an estimate is enough."""
+"""Approximate reports: sketches where an estimate is enough."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.functions.text import clean_channel
-from adfunnel.operators.sizing import broadcast_if_small
 from adfunnel.operators.stages import status_in, status_is, valid_status
 from adfunnel.sources.tables import read_release_log
 
@@ -14,6 +13,8 @@ from adfunnel.sources.tables import read_release_log
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
+# Devices in each day's frequent-items sketch: counts are off by 0.035% of the day's rows at most.
+HEAVY_ITEMS_TRACKED = 10_000
 
 
 def approx_distinct_devices(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,46 +70,22 @@ def approx_click_time_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_heavy_devices(
-    spark: SparkSession,
-    tables: str,
-    report_share: float = 0.0075,
-    candidate_share: float = 0.003,
-    sample_rows_per_day: int = 200_000,
-    seed: int = 7,
+    spark: SparkSession, tables: str, report_share: float = 0.0075, tracked: int = HEAVY_ITEMS_TRACKED
 ) -> DataFrame:
     """Devices holding a large share of each day's rows.
 
-    A per-day stratified sample of about ``sample_rows_per_day`` rows per day
-    (all rows of smaller days) nominates candidates whose sampled share
-    reaches ``candidate_share``: a device with 1% of a day then has about 2,000
-    sampled rows against a bar of 600, so none is missed in practice. Shares
-    sum to one, so a day has at most ``1 / candidate_share`` candidates; the
-    candidate set has a proven bound and is broadcast into one scan that
-    counts candidates exactly. Devices at ``report_share`` or more are listed
-    with their exact share.
+    One pass keeps a frequent-items sketch of bounded size per day, merged from all
+    tasks. An estimate is off by at most ``3.5 / tracked`` of the day's rows, far less
+    than the gap between ``report_share`` and the shares that must or must not be listed.
     """
-    log = read_release_log(spark, tables)
-    day_rows = {r[0]: r[1] for r in log.groupBy("bdp_day").count().collect()}
-    fractions = {d: min(1.0, sample_rows_per_day / n) for d, n in day_rows.items()}
-    sample = log if all(f >= 1.0 for f in fractions.values()) else log.sampleBy("bdp_day", fractions, seed)
-    s_counts = sample.where(F.col("device_num").isNotNull()).groupBy("bdp_day", "device_num").agg(
-        F.count(F.lit(1)).alias("n")
+    if not 3.5 / tracked < report_share <= 1:
+        raise ValueError("report_share must exceed the error of the sketch")
+    most = int(1 / report_share) + 2  # shares add up to one; null may take a place
+    daily = read_release_log(spark, tables).groupBy("bdp_day").agg(
+        F.expr(f"approx_top_k(device_num, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("day_rows")
     )
-    s_totals = sample.groupBy("bdp_day").agg(F.count(F.lit(1)).alias("t"))
-    candidates = (
-        s_counts.join(s_totals, "bdp_day")
-        .where(F.col("n") >= F.col("t") * F.lit(candidate_share))
-        .select("bdp_day", "device_num")
-    )
-    candidates = broadcast_if_small(candidates, max(1, len(day_rows)) * int(1 / candidate_share + 1))
-    exact = (
-        log.join(candidates, ["bdp_day", "device_num"], "left_semi")
-        .groupBy("bdp_day", "device_num")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    totals = spark.createDataFrame(list(day_rows.items()), "bdp_day string, day_rows bigint")
     return (
-        exact.join(F.broadcast(totals), "bdp_day")
-        .select("bdp_day", "device_num", (F.col("rows") / F.col("day_rows")).alias("share_est"))
-        .where(F.col("share_est") >= F.lit(report_share))
+        daily.select("bdp_day", "day_rows", F.explode("top").alias("device"))
+        .select("bdp_day", F.col("device.item").alias("device_num"), (F.col("device.count") / F.col("day_rows")).alias("share_est"))
+        .where(F.col("device_num").isNotNull() & (F.col("share_est") >= F.lit(report_share)))
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adfunnel.functions.clock import event_hour
+from adfunnel.functions.clock import event_hour, hour_of_day
 from adfunnel.functions.text import clean_channel
 from adfunnel.operators.funnel import funnel_counts, ratio
 from adfunnel.operators.stages import status_is, valid_status
@@ -55,6 +55,40 @@ def funnel_by_channel(spark: SparkSession, tables: str) -> DataFrame:
     return channel_funnel(read_release_log(spark, tables))
 
 
+def channel_funnel_weekly(spark: SparkSession, tables: str) -> DataFrame:
+    """The channel funnel by ISO week, with each figure's relative change from the calendar week before.
+
+    A change is null where that week has no row for the channel or its figure is zero.
+    Rows whose arrival day is no real day are left out.
+    """
+    stages = FUNNEL_COLUMNS[1:]
+    day = F.when(F.col("bdp_day").rlike(r"\A\d{4}-\d{2}-\d{2}\z"), F.col("bdp_day").try_cast("date"))
+    keyed = read_release_log(spark, tables).select(
+        F.trunc(day, "week").alias("week"), clean_channel("channels").alias("channel"), "release_status", "release_session"
+    )
+    counts = funnel_counts(keyed.where("week is not null"), ["week", "channel"], stages)
+    counts = counts.withColumn("click_rate", ratio("clicks", "exposures"))
+    figures = [*[name for _, name in stages], "click_rate"]
+    by_week = Window.partitionBy("channel").orderBy("week")
+    follows = F.lag("week").over(by_week) == F.date_sub("week", 7)
+    changes = [(ratio(F.col(f), F.when(follows, F.lag(f).over(by_week))) - 1).alias(f"{f}_change") for f in figures]
+    return counts.select(F.col("week").cast("string").alias("week_start"), "channel", *figures, *changes)
+
+
+def hourly_click_rate_by_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions exposed per channel and UTC hour of the day, and how many of them clicked at any time."""
+    log = read_release_log(spark, tables)
+    exposed = (
+        log.where(status_is("03") & F.col("ct").isNotNull())
+        .select(clean_channel("channels").alias("channel"), hour_of_day("ct").alias("hour"), "release_session")
+        .distinct()
+    )
+    clicked = log.where(status_is("04")).select("release_session").distinct().withColumn("clicked", F.lit(1))
+    counts = exposed.join(clicked, "release_session", "left").groupBy("channel", "hour")
+    counts = counts.agg(F.count(F.lit(1)).alias("exposures"), F.count("clicked").alias("clicks"))
+    return counts.withColumn("click_rate", ratio("clicks", "exposures"))
+
+
 def funnel_by_source(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct sessions per stage and click rate per day and traffic source."""
     stages = FUNNEL_COLUMNS[1:]
@@ -189,6 +223,42 @@ SELECT bdp_day, channel,
 FROM k GROUP BY bdp_day, channel
 """
 
+_WEEKLY_FIGURES = ("targets", "bids", "exposures", "clicks", "arrivals", "registrations", "click_rate")
+_WEEKLY_CHANGES = ", ".join(f"CAST(a.{f} AS DOUBLE) / nullif(b.{f}, 0) - 1 AS {f}_change" for f in _WEEKLY_FIGURES)
+
+CHANNEL_FUNNEL_WEEKLY_SQL = f"""
+WITH k AS (
+  SELECT DISTINCT CAST(date_trunc('week', TRY_CAST(bdp_day AS DATE)) AS DATE) AS week,
+    {_CLEAN_CHANNEL_SQL} AS channel, release_status, release_session
+  FROM release_log
+  WHERE release_status IN ('01','02','03','04','05','06') AND TRY_CAST(bdp_day AS DATE) IS NOT NULL
+    AND regexp_full_match(bdp_day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')),
+c AS (
+  SELECT week, channel,
+    count(*) FILTER (WHERE release_status = '01') AS targets,
+    count(*) FILTER (WHERE release_status = '02') AS bids,
+    count(*) FILTER (WHERE release_status = '03') AS exposures,
+    count(*) FILTER (WHERE release_status = '04') AS clicks,
+    count(*) FILTER (WHERE release_status = '05') AS arrivals,
+    count(*) FILTER (WHERE release_status = '06') AS registrations
+  FROM k GROUP BY week, channel),
+w AS (SELECT *, CAST(clicks AS DOUBLE) / nullif(exposures, 0) AS click_rate FROM c)
+SELECT CAST(a.week AS VARCHAR) AS week_start, a.channel, a.targets, a.bids, a.exposures, a.clicks, a.arrivals,
+  a.registrations, a.click_rate, {_WEEKLY_CHANGES}
+FROM w a LEFT JOIN w b ON a.channel IS NOT DISTINCT FROM b.channel AND b.week = a.week - 7
+"""
+
+HOURLY_CLICK_RATE_BY_CHANNEL_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT {_CLEAN_CHANNEL_SQL} AS channel,
+    CAST(((ct % 86400000 + 86400000) % 86400000) // 3600000 AS INTEGER) AS hour, release_session
+  FROM release_log WHERE release_status = '03' AND ct IS NOT NULL),
+c AS (SELECT DISTINCT release_session FROM release_log WHERE release_status = '04')
+SELECT channel, hour, count(*) AS exposures, count(c.release_session) AS clicks,
+  CAST(count(c.release_session) AS DOUBLE) / count(*) AS click_rate
+FROM e LEFT JOIN c ON e.release_session = c.release_session GROUP BY channel, hour
+"""
+
 FUNNEL_BY_SOURCE_SQL = """
 WITH k AS (
   SELECT DISTINCT bdp_day, sources, release_status, release_session

@@ -118,7 +118,7 @@ def upsert_registered_users(
     """Load ``days`` of registrations into the phone-keyed registered-user table."""
     fact_cols = [f.name for f in REGISTRATION_FACT_SCHEMA.fields]
     new_facts = registration_facts(read_release_log(spark, tables, days)).select(*fact_cols)
-    write_days(new_facts, facts_path, "overwrite", target_columns=fact_cols)
+    write_days(new_facts, facts_path, "overwrite", target_columns=fact_cols, distinct=True)
     facts = read_days(spark, facts_path, REGISTRATION_FACT_SCHEMA)
     touched = facts.where(F.col("bdp_day").isin(sorted(set(days)))).select("phone").distinct()
     fresh = summarize_registrations(facts.join(touched, "phone", "left_semi")).withColumn(

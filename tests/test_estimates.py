@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adfunnel.plans import approx, identity, model, sessions
+from adfunnel.schema import LOG_SCHEMA
 from adfunnel.sources.tables import read_release_log
 
 
@@ -51,12 +52,20 @@ def test_heavy_devices_bounds(spark, sf001):
             assert (day, dev) not in got
 
 
-def test_heavy_devices_with_a_real_sample(spark, sf001):
-    got = approx.approx_heavy_devices(spark, sf001, sample_rows_per_day=200).collect()
-    log = read_release_log(spark, sf001)
-    zero = "00000000-0000-0000-0000-000000000000"
-    days = {r[0] for r in log.where(F.col("device_num") == zero).select("bdp_day").distinct().collect()}
-    assert days <= {r[0] for r in got if r[1] == zero}
+def test_heavy_devices_among_more_devices_than_the_sketch_holds(spark, tmp_path):
+    """20,000 devices with one row each, nulls, and three devices around the listed shares."""
+    shares = {"most": 0.3, "listed": 0.01, "below": 0.0049}
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("device_num"))
+    for device, share in [*shares.items(), (None, 0.2)]:
+        rows = rows.union(spark.range(int(share * 41_250)).select(F.lit(device).cast("string")))
+    total = rows.count()
+    blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA if f.name not in ("device_num", "bdp_day")]
+    rows.select("*", *blank, F.lit("2024-03-01").alias("bdp_day")).write.parquet(f"{tmp_path}/release_log.parquet")
+    got = {r.device_num: r.share_est for r in approx.approx_heavy_devices(spark, str(tmp_path)).collect()}
+    assert set(got) == {"most", "listed"}
+    for device, share in got.items():
+        exact = int(shares[device] * 41_250) / total
+        assert abs(share - exact) <= 0.1 * exact
 
 
 def test_session_sample_laws(spark, sf001):

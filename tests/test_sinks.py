@@ -118,3 +118,17 @@ def test_one_day_loads_keep_other_days_of_a_plain_table(spark):
         insert_days(spark.createDataFrame([(x, day)], "x int, bdp_day string"), name)
     assert sorted(map(tuple, spark.table(name).collect())) == [(1, "2024-03-10"), (3, "2024-03-15")]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+def test_distinct_rows_keep_their_bucket_in_any_order(spark):
+    from pyspark.sql import functions as F
+
+    from adfunnel.operators.sinks import bound_files
+
+    rows = [(f"v{i}", "d1") for i in range(500)]
+    places = []
+    for given in (rows, rows[::-1]):
+        placed = bound_files(spark.createDataFrame(given, SCHEMA), 4, width=64, day_col="day", distinct=True)
+        places.append({r[0]: r[1] for r in placed.select("v", F.spark_partition_id()).collect()})
+    assert places[0] == places[1]
+    assert 2 <= len(set(places[0].values())) <= 4
