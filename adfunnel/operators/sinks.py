@@ -22,8 +22,9 @@ from pyspark.errors import AnalysisException
 
 from dataclasses import dataclass
 
+from adfunnel.operators.replacement import finish_replacement, read_whole
 from adfunnel.schema import DAY_COL
-from adfunnel.sources.tables import read_named_table, read_table
+from adfunnel.sources.tables import read_named_table
 
 DEFAULT_FILES_PER_DAY = 4
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -90,6 +91,8 @@ def write_days(
     if day_col not in target_columns:
         raise ValueError(f"target has no partition column {day_col!r}")
     aligned = align_to_target(df, list(target_columns))
+    finish_replacement(df.sparkSession, path, aligned.schema, day_col,
+                       lambda staged: bound_files(staged, files_per_day, day_col=day_col))
     (
         bound_files(aligned, files_per_day, day_col=day_col, distinct=distinct)
         .write.mode(mode)
@@ -101,7 +104,7 @@ def write_days(
 
 def read_days(spark: SparkSession, path: str, schema: T.StructType, days=None, day_col: str = DAY_COL) -> DataFrame:
     """Read a written table back, optionally only some days, with its declared schema."""
-    df = read_table(spark, path, schema).select(*[f.name for f in schema.fields])
+    df = read_whole(spark, path, schema, day_col).select(*[f.name for f in schema.fields])
     if days is not None:
         df = df.where(F.col(day_col).isin(sorted(set(days))))
     return df

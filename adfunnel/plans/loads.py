@@ -11,16 +11,17 @@ they wrote, read back from the target.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.functions.payload import payload_map
+from adfunnel.operators.replacement import finish_replacement, replace_partitions
 from adfunnel.operators.sinks import (
     DEFAULT_FILES_PER_DAY,
     CatalogTable,
+    bound_files,
     read_days,
     read_target,
     target_columns_of,
@@ -274,24 +275,19 @@ def compact_days(
     spark: SparkSession,
     path: str,
     schema,
-    staging_root: str,
     files_per_day: int = DEFAULT_FILES_PER_DAY,
 ) -> DataFrame:
     """Rewrite a day-partitioned table so each day holds at most ``files_per_day`` files.
 
-    The rows are first copied, spread over the bounded file layout, into a
-    new folder under ``staging_root`` made by this call; only then are the
-    table's days replaced from that copy with one dynamic-overwrite job. The
-    table's rows are never read and rewritten in the same job, so a stop
-    before the swap leaves the table as it was, and a rerun after a stop
-    starts again from the table. The multiset of rows is unchanged.
+    The rewritten days are published as a whole before they replace the old ones, so a
+    stop at any time loses and doubles no row (see ``adfunnel.operators.replacement``).
     """
-    staging = f"{staging_root.rstrip('/')}/compaction-{uuid.uuid4().hex}"
-    current = read_days(spark, path, schema)
-    columns = [f.name for f in schema.fields]
-    write_days(current, staging, "overwrite", files_per_day, target_columns=columns)
-    copy = read_days(spark, staging, schema)
-    write_days(copy, path, "overwrite", files_per_day, target_columns=columns)
+
+    def bounded(rows: DataFrame) -> DataFrame:
+        return bound_files(rows, files_per_day)
+
+    finish_replacement(spark, path, schema, DAY_COL, bounded)
+    replace_partitions(read_days(spark, path, schema), path, DAY_COL, bounded)
     return read_days(spark, path, schema)
 
 

@@ -12,8 +12,8 @@ rules make the result independent of load order:
 * a device profile keeps the row with the largest (ct, session, day), so an
   older row never replaces a newer one.
 
-The merged buckets are checkpointed (``spark.checkpoint.dir``) before they
-overwrite the table they were read from.
+The merged buckets are published as a whole before they replace those that they were read
+from, so a stop at any time loses no key (see ``adfunnel.operators.replacement``).
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from adfunnel.functions.idcard import age, gender
 from adfunnel.functions.payload import payload_map
+from adfunnel.operators.replacement import finish_replacement, read_whole, replace_partitions
 from adfunnel.operators.sinks import existing_columns, read_days, write_days
 from adfunnel.operators.stages import status_is
 from adfunnel.plans.customers import registration_phones
@@ -75,19 +76,6 @@ def key_bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _replace_buckets(merged: DataFrame, path: str, columns: list[str], buckets_per_file: int = 1) -> None:
-    """Overwrite the touched buckets of ``path`` with ``merged`` (which may have read ``path``)."""
-    stable = merged.checkpoint(eager=True)
-    (
-        stable.select(*columns)
-        .repartition(F.col("bucket"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
 def registration_facts(log: DataFrame) -> DataFrame:
     """(day, phone, session, device) with first and last time, from registration rows with a time."""
     rows = registration_phones(log.where(F.col("ct").isNotNull()))
@@ -125,6 +113,7 @@ def upsert_registered_users(
         "bucket", key_bucket("phone", buckets)
     )
     columns = [f.name for f in REGISTERED_USER_SCHEMA.fields]
+    finish_replacement(spark, users_path, REGISTERED_USER_SCHEMA, "bucket")
     if existing_columns(spark, users_path) is not None:
         stored = read_table(spark, users_path, REGISTERED_USER_SCHEMA)
         kept = stored.join(touched, "phone", "left_anti").join(
@@ -133,8 +122,8 @@ def upsert_registered_users(
         merged = kept.select(*columns).unionByName(fresh.select(*columns))
     else:
         merged = fresh.select(*columns)
-    _replace_buckets(merged, users_path, columns)
-    return read_table(spark, users_path, REGISTERED_USER_SCHEMA).select(*REGISTERED_USER_COLUMNS)
+    replace_partitions(merged, users_path, "bucket")
+    return read_whole(spark, users_path, REGISTERED_USER_SCHEMA, "bucket").select(*REGISTERED_USER_COLUMNS)
 
 
 def latest_target_rows(log: DataFrame, as_of=None) -> DataFrame:
@@ -185,6 +174,7 @@ def upsert_device_profiles(
         "bucket", key_bucket("device_num", buckets)
     )
     columns = [f.name for f in DEVICE_PROFILE_SCHEMA.fields]
+    finish_replacement(spark, profile_path, DEVICE_PROFILE_SCHEMA, "bucket")
     if existing_columns(spark, profile_path) is not None:
         stored = read_table(spark, profile_path, DEVICE_PROFILE_SCHEMA).join(
             new.select("bucket").distinct(), "bucket", "left_semi"
@@ -193,5 +183,5 @@ def upsert_device_profiles(
     else:
         candidates = new.select(*columns)
     merged = merge_profiles(candidates.drop("bucket")).withColumn("bucket", key_bucket("device_num", buckets))
-    _replace_buckets(merged, profile_path, columns)
-    return read_table(spark, profile_path, DEVICE_PROFILE_SCHEMA).select(*DEVICE_PROFILE_COLUMNS)
+    replace_partitions(merged.select(*columns), profile_path, "bucket")
+    return read_whole(spark, profile_path, DEVICE_PROFILE_SCHEMA, "bucket").select(*DEVICE_PROFILE_COLUMNS)

@@ -126,7 +126,7 @@ def test_compaction_keeps_rows_and_bounds_files(spark, odd, scratch):
     store = os.path.join(scratch, "store")
     stored = read_customer_store(spark, odd)
     write_days(stored, store, "overwrite", files_per_day=16, target_columns=list(CUSTOMER_COLUMNS))
-    out = loads.compact_days(spark, store, CUSTOMER_SCHEMA, os.path.join(scratch, "staging"))
+    out = loads.compact_days(spark, store, CUSTOMER_SCHEMA)
     assert rows_of(out) == rows_of(stored)
     for d in os.listdir(store):
         if d.startswith("bdp_day="):
