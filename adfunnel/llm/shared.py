@@ -29,16 +29,26 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: Makes Spark remove a query's shuffle files when the query ends.
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     This cuts the lineage, so a lost executor costs a reread and not the whole
     job, and it gives the planner the true size, so that only a table that is
-    really small gets broadcast.
+    really small gets broadcast. Nothing reads the shuffle files again, so they go at once.
     """
-    path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = shared_path(spark, name)
+    before = spark.conf.get(DROP_SHUFFLE_FILES)
+    spark.conf.set(DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 #: Longs that may be broadcast, some tens of megabytes as a hash table.
