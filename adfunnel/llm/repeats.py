@@ -30,7 +30,8 @@ from adfunnel.llm.shared import read_table, shared_path, stored, with_keys
 LENGTH = 200
 BATCHES = 4
 STEPS = (16, 1)  # neighbouring windows compared together at the edges of repeated passages
-SEGMENT = 1 << 16  # window starts handled at once
+SEGMENT = 1 << 16  # window starts of a text handled at once
+BUFFER = 1 << 17  # bytes handled at once, of one text or many
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -38,7 +39,7 @@ OF_BYTE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) *
 
 
 def _powers(base: int) -> np.ndarray:
-    factors = np.full(1 << 17, base, np.uint64)
+    factors = np.full(BUFFER, base, np.uint64)
     factors[0] = 1
     return factors.cumprod(dtype=np.uint64)
 
@@ -51,44 +52,66 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-class Segment:
-    """Hashes of any strings in a part of a text, from sums over its beginnings."""
+class Hashes:
+    """Hashes of any strings in a buffer, from sums over its beginnings."""
 
     def __init__(self, data: bytes):
         values = OF_BYTE[np.frombuffer(data, np.uint8)]
         self.sums = np.concatenate([np.zeros(1, np.uint64), (values * POWERS[: len(values)]).cumsum(dtype=np.uint64)])
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return _mixed((self.sums[ends] - self.sums[starts]) * INVERSES[starts])
 
-    def all_hashes(self, size: int) -> np.ndarray:
+    def of_size(self, size: int) -> np.ndarray:
         n = len(self.sums) - size
         return _mixed((self.sums[size:] - self.sums[:n]) * INVERSES[:n])
 
 
-def _segments(text: bytes, length: int) -> Iterator[tuple[int, Segment]]:
-    """Parts that hold all windows between them, each window once."""
-    for at in range(0, len(text) - length + 1, SEGMENT):
-        yield at, Segment(text[at : at + SEGMENT + length - 1])
+def _buffers(texts: pa.Array, length: int) -> Iterator[tuple[Hashes, np.ndarray]]:
+    """Texts laid end to end, so that short ones are handled together.
 
-
-def picked_strings(segment: Segment, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(place, first window, last window, hash) of each string that windows pick, in order."""
+    Each column of the second value tells of one part: its text, its place there, and its
+    start and end in the buffer. The parts of a long text hold each of its windows once.
+    """
+    parts, places, size = [], [], 0
+    for i, text in enumerate(texts):
+        text = text.as_py() or b""
+        for at in range(0, len(text) - length + 1, SEGMENT):
+            part = text[at : at + SEGMENT + length - 1]
+            if size + len(part) > BUFFER:
+                yield Hashes(b"".join(parts)), np.array(places).T
+                parts, places, size = [], [], 0
+            parts.append(part)
+            places.append((i, at, size, size + len(part)))
+            size += len(part)
+    if parts:
+        yield Hashes(b"".join(parts)), np.array(places).T
+
+
+def picked_strings(buffer: Hashes, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(place, first window, last window, hash) of each string that windows pick, in order.
+
+    ``ends`` are the ends of the parts in the buffer; no window reaches beyond its part.
+    """
     size = length // 3
     span = length - size + 1  # strings in a window
-    hashes = segment.all_hashes(size)
-    low = np.uint64((1 << 17) - 1)  # room for a place; of equal strings the first is picked
+    hashes = buffer.of_size(size)
+    low = np.uint64(BUFFER - 1)  # room for a place; of equal strings the first is picked
     least = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
     width = 1
     while 2 * width <= span:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     least = np.minimum(least[: len(hashes) - span + 1], least[span - width :])
-    place = (least & low).astype(np.int64)
+    inside = np.ones(len(least), bool)
+    for end in ends[:-1]:
+        inside[end - length + 1 : end] = False
+    window = np.flatnonzero(inside)
+    place = (least[window] & low).astype(np.int64)
     first = np.concatenate([[0], np.flatnonzero(np.diff(place)) + 1])
     last = np.concatenate([first[1:], [len(place)]]) - 1
     place = place[first]
-    return place, first, last, hashes[place]
+    return place, window[first], window[last], hashes[place]
 
 
 def sparse_suffixes(documents: DataFrame, length: int) -> DataFrame:
@@ -101,12 +124,12 @@ def sparse_suffixes(documents: DataFrame, length: int) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, columns = batch.column(0).to_numpy(), []
-            for doc_id, text in zip(ids, batch.column(1), strict=True):
-                text = text.as_py() or b""
-                for at, segment in _segments(text, length):
-                    place, first, last, key = picked_strings(segment, length)
-                    whole = segment.hashes(first, last + length) + _mixed(((place - first) << 32 | (last - first)).astype(np.uint64))
-                    columns.append((np.full(len(first), doc_id), place + at, first + at, last + at, key.view(np.int64), whole.view(np.int64)))
+            for buffer, (text, at, start, end) in _buffers(batch.column(1), length):
+                place, first, last, key = picked_strings(buffer, end, length)
+                whole = buffer.of(first, last + length) + _mixed(((place - first) << 32 | (last - first)).astype(np.uint64))
+                part = np.searchsorted(end, first, "right")
+                moved = (at - start)[part]
+                columns.append((ids[text[part]], place + moved, first + moved, last + moved, key.view(np.int64), whole.view(np.int64)))
             if columns:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)], names)
 
@@ -148,28 +171,30 @@ def _smaller(length: int, step: int):
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                doc_id, text, listed = (batch.column(c)[i] for c in range(3))
-                place, first, last, times = (listed.values.field(c).to_numpy() for c in range(4))
-                columns = []
-                for at, segment in _segments(text.as_py(), length):
-                    own = (first >= at) & (first < at + SEGMENT)
-                    if not own.any():
-                        continue
-                    p, low, high = place[own] - at, first[own] - at, last[own] - at
-                    nearest, farthest = (p - high) // step, (p - low) // step
-                    counts = farthest - nearest + 1
-                    p, low, high, times_of = (np.repeat(x, counts) for x in (p, low, high, times[own]))
-                    group = np.arange(counts.sum()) + np.repeat(nearest - counts.cumsum() + counts, counts)
-                    latest = p - group * step  # start of the last window of a full group
-                    low, high = np.maximum(low, latest - step + 1), np.minimum(high, latest)
-                    key = segment.hashes(latest, latest - step + 1 + length)
-                    whole = segment.hashes(low, high + length) + _mixed(((p - low) << 32 | (high - low)).astype(np.uint64))
-                    if step == 1:
-                        whole = key
-                    columns.append((np.full(len(p), doc_id.as_py()), p + at, low + at, high + at, key.view(np.int64), whole.view(np.int64), times_of))
-                if columns:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)], names)
+            ids, listed, columns = batch.column(0).to_numpy(), batch.column(2), []
+            row = np.repeat(np.arange(batch.num_rows), np.diff(listed.offsets.to_numpy()))
+            place, first, last, times = (listed.flatten().field(c).to_numpy() for c in range(4))
+            part = row << 32 | first // SEGMENT
+            order = np.argsort(part, kind="stable")
+            row, place, first, last, times, part = (x[order] for x in (row, place, first, last, times, part))
+            for buffer, (text, at, start, _) in _buffers(batch.column(1), length):
+                parts = text << 32 | at // SEGMENT
+                own = slice(np.searchsorted(part, parts[0]), np.searchsorted(part, parts[-1], "right"))
+                moved = (start - at)[np.searchsorted(parts, part[own])]
+                p, low, high = place[own] + moved, first[own] + moved, last[own] + moved
+                nearest, farthest = (p - high) // step, (p - low) // step
+                counts = farthest - nearest + 1
+                p, low, high, moved, doc_id, times_of = (np.repeat(x, counts) for x in (p, low, high, moved, ids[row[own]], times[own]))
+                group = np.arange(counts.sum()) + np.repeat(nearest - counts.cumsum() + counts, counts)
+                latest = p - group * step  # start of the last window of a full group
+                low, high = np.maximum(low, latest - step + 1), np.minimum(high, latest)
+                key = buffer.of(latest, latest - step + 1 + length)
+                whole = key
+                if step > 1:
+                    whole = buffer.of(low, high + length) + _mixed(((p - low) << 32 | (high - low)).astype(np.uint64))
+                columns.append((doc_id, p - moved, low - moved, high - moved, key.view(np.int64), whole.view(np.int64), times_of))
+            if columns:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)], names)
 
     names = ["doc_id", "place", "first", "last", "key", "whole", "times"]
     return split
