@@ -18,14 +18,15 @@ passages, is compared in small groups and then one by one.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from adfunnel.llm.shared import read_table, shared_path, stored, with_keys
+from adfunnel.llm.shared import numbered, read_table, shared_path, stored, with_keys
 
 LENGTH = 200
 BATCHES = 4
@@ -216,7 +217,10 @@ def _compare(found: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def repeated_windows(documents: DataFrame, length: int = LENGTH, batches: int = BATCHES) -> DataFrame:
-    """(doc_id, first, last): runs of window starts whose ``length`` bytes also start elsewhere."""
+    """(doc_id, first, last): runs of window starts whose ``length`` bytes also start elsewhere.
+
+    Ids are longs, one for each text.
+    """
     spark = documents.sparkSession
     path = shared_path(spark, "suffixes")
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch")
@@ -241,13 +245,17 @@ def repeated_windows(documents: DataFrame, length: int = LENGTH, batches: int =
     return runs
 
 
+CUT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+
+
 def _cut(length: int):
-    """What is left of each text, with counts of the bytes and runs removed."""
+    """What is left of each text, with counts of the bytes and runs removed, after the columns that go before it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            *before, texts, listed = batch.columns
             rows = []
-            for doc_id, text, runs in zip(*batch.columns, strict=True):
+            for text, runs in zip(texts, listed, strict=True):
                 text, removed, spans = text.as_py() or b"", 0, 0
                 kept = text
                 if runs.is_valid:
@@ -258,30 +266,31 @@ def _cut(length: int):
                     removed = int(gone.sum())
                     spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                     kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-                rows.append((doc_id.as_py(), len(text), removed, spans, hashlib.sha256(kept).hexdigest(), kept))
-            columns = zip(*rows, strict=True) if rows else [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+                rows.append((len(text), removed, spans, hashlib.sha256(kept).hexdigest(), kept))
+            columns = zip(*rows, strict=True) if rows else [[]] * 5
+            made = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+            yield pa.RecordBatch.from_arrays([*before, *made], [*batch.schema.names[:-2], *names])
 
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+    names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     return cut
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every document.
+def remove_repeats(documents: DataFrame, length: int = LENGTH, carried: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every row, after doc_id its columns ``carried``.
 
     A byte is removed if a string of ``length`` bytes covers it that also starts at another
     place, in the same text or any other, overlapping or not. All copies go, the first
     one too. ``kept`` holds the bytes left, which may begin or end inside a character.
-    Null texts are empty. Ids must not be null; rows that share an id must share the text,
-    and count as further copies.
+    Null texts are empty. Ids can be null or repeat; each row is a text of its own.
     """
-    runs = repeated_windows(documents, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    runs = stored(runs, "runs")
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    touched = with_keys(texts, runs, "doc_id").join(runs, "doc_id").select("doc_id", "text", "runs")
-    whole = with_keys(texts, runs, "doc_id", there=False).select("doc_id", "text", F.lit(None).cast(runs.schema["runs"].dataType).alias("runs"))
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    rows = numbered(documents.select("doc_id", *carried, F.col("text").cast("binary").alias("text")))
+    runs = repeated_windows(rows.select(F.col("_row").alias("doc_id"), "text"), length)
+    runs = stored(runs.groupBy(F.col("doc_id").alias("_row")).agg(F.collect_list(F.struct("first", "last")).alias("runs")), "runs")
+    touched = with_keys(rows, runs, "_row").join(runs, "_row").select("doc_id", *carried, "text", "runs")
+    none = F.lit(None).cast(runs.schema["runs"].dataType).alias("runs")
+    whole = with_keys(rows, runs, "_row", there=False).select("doc_id", *carried, "text", none)
+    schema = StructType([*touched.schema.fields[:-2], *StructType.fromDDL(CUT).fields])
     return touched.mapInArrow(_cut(length), schema).union(whole.mapInArrow(_cut(length), schema))
 
 

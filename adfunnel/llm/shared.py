@@ -51,6 +51,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a number of its own for each row in ``_row``, for tables whose keys can be null or repeat.
+
+    The rows are stored, since numbers given anew by a later read could differ.
+    """
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 #: Longs that may be broadcast, some tens of megabytes as a hash table.
 BROADCAST_KEYS = 2_000_000
 

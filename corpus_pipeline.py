@@ -16,20 +16,27 @@ from adfunnel.llm.contamination import contained_items
 from adfunnel.llm.quality_ranking import score_quality
 from adfunnel.llm.repeats import remove_repeats
 from adfunnel.llm.sentence_pieces import default_model_file, encode_documents
-from adfunnel.llm.shared import read_table, stored, with_keys
+from adfunnel.llm.shared import numbered, read_table, stored, with_keys
 from adfunnel.llm.simhash import near_duplicates
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    rejected = score_quality(docs, read_table(spark, sf_dir, "labels")).where("predicted = 0")
-    return with_keys(docs, stored(rejected.select("doc_id"), "rejected"), "doc_id", there=False)
+    rows = numbered(docs)
+    rejected = score_quality(rows, read_table(spark, sf_dir, "labels"), ["_row"]).where("predicted = 0")
+    return with_keys(rows, stored(rejected.select("_row"), "rejected"), "_row", there=False).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates keep the document with the smallest id."""
-    copies = near_duplicates(docs, words_per_shingle=3, max_bits=3).where("doc_id <> component_id")
-    return with_keys(docs, stored(copies.select("doc_id"), "copies"), "doc_id", there=False)
+    """Of near duplicates keep one row, that with the smallest id.
+
+    A document that was delivered twice under its id is kept once, too.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows, words_per_shingle=3, max_bits=3, key="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = stored(groups.groupBy("component_id").agg(first).select("first._row"), "kept")
+    return with_keys(rows, kept, "_row").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,15 +50,16 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         for kept in batches:
             yield pd.Series([k.decode("utf-8", "ignore") for k in kept], dtype=object)
 
-    kept = remove_repeats(docs).select("doc_id", text("kept").alias("text"))
-    kept = docs.drop("text", "n_chars").join(kept, "doc_id")
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    kept = remove_repeats(docs, carried=others).withColumn("text", text("kept"))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = contained_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return with_keys(docs, stored(leaks.select("doc_id"), "leaks"), "doc_id", there=False)
+    rows = numbered(docs)
+    leaks = contained_items(rows, read_table(spark, sf_dir, "benchmark"), key="_row")
+    return with_keys(rows, stored(leaks.select("_row"), "leaks"), "_row", there=False).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

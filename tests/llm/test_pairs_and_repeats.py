@@ -7,6 +7,7 @@ from collections import Counter
 from adfunnel.llm.contamination import contained_items
 from adfunnel.llm.repeats import remove_repeats
 from adfunnel.llm.simhash import fingerprint, near_duplicates
+from corpus_pipeline import cut_repeats, keep_one_of_each_group
 
 DRAW = random.Random(3)
 WORDS = ["".join(DRAW.choices("abcdeé", k=DRAW.randint(2, 8))) for _ in range(400)]
@@ -56,3 +57,22 @@ def test_contained_items_need_four_fifths_of_their_shingles(spark, documents):
     got = {(r.doc_id, r.item_id): r.n_shared for r in contained_items(documents(*texts), items).collect()}
     assert got == {(0, 7): 30, (1, 7): 25, (5, 8): 1}
     assert contained_items(documents(*texts), items.limit(0)).count() == 0
+
+
+def test_null_and_repeated_ids_are_rows_of_their_own(spark):
+    passage, own = prose(60), [prose(80) for _ in range(4)]
+    rows = [(1, own[0]), (1, own[1] + passage), (None, own[2] + passage), (None, own[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.kept.decode()) for r in remove_repeats(docs).collect())
+    assert got == sorted((i or 0, text.removesuffix(passage)) for i, text in rows)
+
+
+def test_one_row_of_each_group_stays_whole(spark):
+    twice, other, unnamed = prose(90), prose(90), prose(90)
+    rows = [(1, twice, "a", 0), (1, twice, "a", 0), (2, twice, "b", 0), (3, other, "c", 0), (None, other, "d", 0)]
+    rows += [(None, unnamed, "e", 0), (None, unnamed, "e", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    kept = cut_repeats(spark, keep_one_of_each_group(spark, docs, ""), "")
+    got = {(r.doc_id, r.text, r.source, r.n_chars) for r in kept.collect()}
+    assert kept.count() == 3
+    assert got == {(1, twice, "a", len(twice)), (3, other, "c", len(other)), (None, unnamed, "e", len(unnamed))}
