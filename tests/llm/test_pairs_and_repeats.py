@@ -76,3 +76,11 @@ def test_one_row_of_each_group_stays_whole(spark):
     got = {(r.doc_id, r.text, r.source, r.n_chars) for r in kept.collect()}
     assert kept.count() == 3
     assert got == {(1, twice, "a", len(twice)), (3, other, "c", len(other)), (None, unnamed, "e", len(unnamed))}
+
+
+def test_short_items_are_found_in_long_documents(spark, documents):
+    texts = [f"{prose(50)} What is {w}? {prose(50)}" for w in ("love", "lovely")] + ["我们今天问中国的首都是哪里呢。", "中国的首", "ประเทศไทยอยู่ที่ไหน", "is what love"]
+    rows = [(1, "what is love"), (2, "Lovely!"), (3, "首都是哪里"), (4, "中国"), (5, "ไทย"), (6, "ไหม")]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in contained_items(documents(*texts), items).collect()}
+    assert got == {(0, 1), (1, 2), (2, 3), (2, 4), (3, 4), (4, 5)}
