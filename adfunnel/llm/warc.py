@@ -54,25 +54,27 @@ def write_archives(
     Of pages with equal payloads of ``least_bytes`` bytes or more, the one with the
     smallest key stores the payload and the others revisit it. ``date`` is the capture
     time, such as 2024-03-01T00:00:00Z. A null body is an empty payload, a null URL
-    leaves the target out, and line ends in a URL are percent-encoded. Keys must not
-    be null or repeat, since they name the records. No pages give no records.
+    leaves the target out, and line ends in a URL are percent-encoded. Every row is a
+    capture with a name of its own, so keys can be null or repeat. No pages give no records.
     """
     body_text = F.coalesce(F.col(body), F.lit(""))
     rows = pages.select(
-        F.col(key).cast("string").alias("id"),
+        F.concat_ws(":", F.coalesce(F.col(key).cast("string"), F.lit("")), F.uuid()).alias("id"),
         F.col(key).alias("key"),
         F.replace(F.replace(F.col(url), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")).alias("url"),
         body_text.alias("body"),
         F.octet_length(body_text).alias("size"),
         F.unhex(F.sha2(body_text.cast("binary"), 256)).alias("digest"),
     )
+    rows = stored(rows, "named-captures")  # a later read would name them anew
     long = rows.where(F.col("size") >= least_bytes)
-    copied = long.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = F.min(F.struct(F.col("key").isNull(), "key", "id"))["id"].alias("first")
+    copied = long.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1")
     copied = stored(copied.drop("n"), "copied-payloads")
     rows = rows.join(copied, "digest", "left")
-    average = pages.agg(F.avg(F.octet_length(body))).first()[0] or 0
+    average = rows.agg(F.avg("size")).first()[0] or 0
 
-    name = lambda part, of="id": F.concat(F.lit(CAPTURE_URN), F.col(of).cast("string"), F.lit(f":{part}"))
+    name = lambda part, of="id": F.concat(F.lit(CAPTURE_URN), F.col(of), F.lit(f":{part}"))
     target = _header("WARC-Target-URI", F.col("url"))
     when = F.lit(f"WARC-Date: {date}{CRLF}")
     digest = _header("WARC-Payload-Digest", F.lit("sha256:"), F.lower(F.hex("digest")))
@@ -96,10 +98,10 @@ def write_archives(
     request = _record(
         "request", name("request"), [when, target, concurrent], "application/http; msgtype=request", asked
     )
-    fields = F.concat(F.lit("capture-key: "), F.col("id"), F.lit(CRLF))
+    fields = F.coalesce(F.concat(F.lit("capture-key: "), F.col("key").cast("string"), F.lit(CRLF)), F.lit(""))
     metadata = _record("metadata", name("metadata"), [when, target, concurrent], "application/warc-fields", fields)
 
-    is_first = F.col("first").isNull() | (F.col("first") == F.col("key"))
+    is_first = F.col("first").isNull() | (F.col("first") == F.col("id"))
     capture = F.concat_ws(CRLF * 2, F.when(is_first, response).otherwise(revisit), request, metadata)
     writer = rows.select(capture).write.option("lineSep", CRLF * 2).option("compression", "gzip")
     writer.option("maxRecordsPerFile", max(1, int(FILE_BYTES // (average + 1000)))).text(path)
@@ -203,17 +205,16 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     path = shared_path(spark, "archives")
     write_archives(pages, path, date="2024-03-01T00:00:00Z")
     captures = assemble_captures(read_records(spark, path, with_payload=False))
-    key = lambda urn: F.regexp_extract(urn, f"^{CAPTURE_URN}(.*):response$", 1).cast(pages.schema["page_id"].dataType)
+    # What has no key gives an empty string.
+    found = lambda text, pattern: F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast(pages.schema["page_id"].dataType)
     stores = F.col("response.type") == "response"
     return captures.select(
-        F.regexp_extract(F.col("metadata.payload").cast("string"), r"capture-key: (.*)\r\n", 1)
-        .cast(pages.schema["page_id"].dataType)
-        .alias("page_id"),
+        found(F.col("metadata.payload").cast("string"), r"capture-key: (.*)\r\n").alias("page_id"),
         F.when(stores, F.col("response.payload_bytes")).otherwise(F.col("response.http_length")).alias("payload_bytes"),
         F.when(stores, F.col("response.payload_digest"))
         .otherwise(F.regexp_replace("response.declared_digest", "^sha256:", ""))
         .alias("payload_digest"),
         F.col("response.type").alias("record_type"),
-        F.when(~stores, key(F.col("response.refers_to"))).alias("refers_to"),
+        F.when(~stores, found(F.col("response.refers_to"), f"^{CAPTURE_URN}(.*):[^:]*:response$")).alias("refers_to"),
         F.col("response.target_uri").alias("url"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adfunnel.llm.html_text import extract_text
 from adfunnel.llm.topk_search import exact_top_k, fixed_point
 from adfunnel.llm.url_filter import SECTION_RULES, judge_urls
-from adfunnel.llm.warc import assemble_captures, read_records, write_archives
+from adfunnel.llm.warc import assemble_captures, page_captures, read_records, write_archives
 
 
 def test_longest_rule_decides(spark):
@@ -44,6 +44,16 @@ def test_archives_round_trip(spark, scratch):
     assert captures["2"].response.refers_to == captures["1"].response.record_id
 
 
+def test_every_page_is_a_capture_whatever_its_key(spark, scratch):
+    long = "long enough to be stored once " * 9
+    rows = [(1, "a", "one"), (1, "a", "other"), (1, "a", "other"), (None, "b", "none"), (None, "b", long), (2, "c", long), (2, "c", long)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    captures = page_captures(spark, scratch).collect()
+    size = lambda r: (r[0] or 0, r[1], r[2])
+    assert sorted((size((r.page_id, r.url, r.payload_bytes)) for r in captures)) == sorted(size((i, u, len(h))) for i, u, h in rows)
+    assert sorted((r.page_id or 0, r.refers_to) for r in captures if r.record_type == "revisit") == [(0, 2), (2, 2)]
+
+
 def test_top_k_matches_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(600, 12)).round(1)
