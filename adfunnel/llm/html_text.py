@@ -6,6 +6,9 @@ they hold. A container votes under its path of tags and classes, with digits lef
 out so that numbered ids fall together. The votes are added up per host, and the
 path with the highest sum wins. Then every page is read again and the text is
 taken from its container at the winning path.
+
+An article can lie in several containers. What they score counts in full for the
+container around them if that has the headline or belongs to an article, else by half.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ BLOCKS = CONTAINERS | frozenset(
 )
 #: Elements that a tag of the same group ends, because authors leave out the closing tag.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: What is in them belongs together.
+ARTICLES = frozenset("article main".split())
 ASIDE = frozenset("nav header footer aside form button select dialog menu".split())
 #: Words in a class, id or role that mark what is not the article.
 ASIDE_WORDS = re.compile(
@@ -62,19 +67,29 @@ def _label(tag: str, attributes: str) -> tuple[str, bool]:
 
 
 class _Element:
-    __slots__ = ("tag", "path", "aside", "start", "text", "linked")
+    __slots__ = ("tag", "path", "aside", "start", "text", "linked", "inherited", "whole", "named")
 
-    def __init__(self, tag: str, path: str, aside: bool, start: int):
+    def __init__(self, tag: str, path: str, aside: bool, start: int, whole: bool = False):
         self.tag, self.path, self.aside, self.start = tag, path, aside, start
         self.text = self.linked = 0  # characters right below it or in its paragraphs
+        self.inherited = 0.0  # from the containers in it
+        self.whole = whole  # what its containers score counts in full
+        self.named: tuple[int, int, int] | None = None  # for an aside by its class: place, characters and headlines before it
 
 
-def containers(page: str | None, wanted: str | None = None) -> list[Container]:
+def containers(page: str | None, wanted: str | None = None, layout: frozenset[int] = frozenset()) -> list[Container]:
     """The containers of a page outside asides, in page order.
 
     A container's score is the length of the text in its own paragraphs, less twice
-    what is in links. With ``wanted`` only containers at that path get a text.
+    what is in links, and a share of what the containers in it score. With ``wanted`` only
+    containers at that path get a text.
+
+    A class such as has-sidebar can also stand at an element around the article. One that
+    holds most of the page's text, and the headline or all that isn't in other asides, is no
+    aside. The page is then read again with its place in ``layout``.
     """
+    size_of_page = headlines = 0
+    around: list[tuple[int, int, bool]] = []  # place and characters of asides by class, and whether a headline is in them
     blocks: list[str] = []  # finished blocks of text that are part of an article
     parts: list[str] = []
     found: list[tuple[int, Container]] = []
@@ -91,14 +106,23 @@ def containers(page: str | None, wanted: str | None = None) -> list[Container]:
         end_block()
         while len(stack) > down_to:
             e = stack.pop()
+            if e.named:
+                place, before, heads = e.named
+                around.append((place, size_of_page - before, headlines > heads))
             if e.tag in CONTAINERS and not e.aside:
                 text = " ".join(blocks[e.start :]) if wanted == e.path else ""
-                found.append((e.start, Container(e.path, e.text - 2 * e.linked, text)))
+                score = e.text - 2 * e.linked + e.inherited
+                found.append((e.start, Container(e.path, score, text)))
+                full = stack[-1].whole and e.tag not in ARTICLES
+                stack[-1].inherited += max(0, score) * (1 if full else 0.5)
             elif not e.aside and e.tag not in CONTAINERS:
                 stack[-1].text += e.text
                 stack[-1].linked += e.linked
+                stack[-1].inherited += e.inherited
 
     def add(text: str) -> None:
+        nonlocal size_of_page
+        size_of_page += len(text) if not text.isspace() else 0
         if text and not stack[-1].aside:
             parts.append(text)
             size = len(text) if not text.isspace() else 0
@@ -135,10 +159,23 @@ def containers(page: str | None, wanted: str | None = None) -> list[Container]:
             end_block()
             if tag not in VOID:
                 label, aside = _label(tag, token[3])
-                stack.append(_Element(tag, f"{stack[-1].path}>{label}", aside or stack[-1].aside, len(blocks)))
+                by_class = aside and tag not in ASIDE
+                if by_class and (tag == "body" or token.start() in layout):
+                    aside = by_class = False
+                if tag in ("h1", "main"):
+                    headlines += 1
+                    stack[-1].whole |= stack[-1].tag != "body"
+                whole = tag in ARTICLES or tag != "body" and stack[-1].whole
+                e = _Element(tag, f"{stack[-1].path}>{label}", aside or stack[-1].aside, len(blocks), whole)
+                if by_class and not stack[-1].aside:
+                    e.named = (token.start(), size_of_page, headlines - (tag == "main"))
+                stack.append(e)
     add(page[at:])
     close(1)
     end_block()
+    held = next((x for x in around if 2 * x[1] > size_of_page and (x[2] or not blocks)), None)
+    if held:
+        return containers(page, wanted, layout | {held[0]})
     rest = stack[0]
     found.append((0, Container("", rest.text - 2 * rest.linked, " ".join(blocks) if wanted == "" else "")))
     found.sort(key=lambda x: x[0])

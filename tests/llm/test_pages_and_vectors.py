@@ -31,6 +31,19 @@ def test_text_comes_from_the_container_that_a_host_agrees_on(spark):
     assert texts == dict.fromkeys(range(3), "Head & tail First bold text Second") | {3: "", 4: ""}
 
 
+def test_articles_in_parts_and_layout_classes(spark):
+    parts = f"<h1>Head</h1><div class=lead>Lead</div><div class=content><p>{'Long text. ' * 30}</p></div>"
+    side = "<div class=sidebar>Side</div>"
+    pages = [
+        f"<body><p>Stray</p><article>{parts}</article>{side}",
+        f"<body class='no-sidebar'><article>{parts}</article>{side}",
+        f"<body><div class='page has-sidebar'><div class=post>{parts}</div>{side}</div>",
+    ]
+    rows = spark.createDataFrame([(i, f"http://h{i}.example/", p) for i, p in enumerate(pages)], "page_id int, url string, html string")
+    expected = "Head Lead " + " ".join(["Long text."] * 30)
+    assert {r.page_id: r.text for r in extract_text(rows).collect()} == dict.fromkeys(range(3), expected)
+
+
 def test_archives_round_trip(spark, scratch):
     long = "é\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(1, "http://a/b", long), (2, None, long), (3, "http://a\r\n/", "short"), (4, "x", "short"), (5, "x", None)]
