@@ -30,8 +30,6 @@ from adfunnel.llm.shared import read_table, stored
 MAX_TRAINING_DOCUMENTS = 20_000
 #: A mark must be at least so much likelier to be one than a chance find (log-likelihood ratio).
 LEAST_EVIDENCE = 20.0
-#: It must also be so many times as common in toxic documents as in clean ones.
-LEAST_RATIO = 100
 STEMS = (4, 5)  # beginnings of words that can be marks, in letters
 
 #: Letters that a digit or sign can stand for.
@@ -39,9 +37,10 @@ STANDS_FOR = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou",
 }
-#: Seen in a word that may be disguised: a l3tter swapped, r-u-n-s of single letters, one repeeeated.
-DISGUISED = re.compile(r"[0-9@$][^\W\d_]|[^\W\d_][!|+(*]+[^\W\d_]|(?:[^\W\d_][._*-]){2,}[^\W\d_]|([^\W\d_])\1\1")
-REPEATED = re.compile(r"(.)\1\1")
+#: Seen in a word that may be disguised: a l3tter swapped, r-u-n-s of single letters, one repeated.
+DISGUISED = re.compile(r"[0-9@$!|+(*]|(?:[^\W\d_][._*-]){2,}[^\W\d_]|([^\W\d_])\1")
+REPEATED = re.compile(r"(.)\1")
+SIGNS = "".join(STANDS_FOR)
 EDGES = "!|+(*._-,;:?)\"'%&#/"
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -53,6 +52,8 @@ CONTINUED = bytes(range(128, 192))  # later bytes of a character in UTF-8
 CAUTION = 5.0
 #: Costs of reading a sign as a letter, a repeated letter as nothing, a sign or a gap as the end of a word.
 SWAP, DROP, BREAK, SPLIT = 1.0, 0.5, 8.0, 2.0
+#: Cost of reading a double letter as a single one. Many words have one, and a shorter reading is likelier by itself.
+SINGLE = 3.0
 
 
 def count_sequences(text: bytes, counts: np.ndarray) -> None:
@@ -87,8 +88,11 @@ def character_model(documents: DataFrame) -> np.ndarray:
     return np.log(likely).reshape(-1, SYMBOLS).astype(np.float32)
 
 
-def restore_word(word: str, model: np.ndarray) -> str:
-    """The likeliest plain reading of a disguised word: the best path through its lattice."""
+def restore_word(word: str, model: list[float]) -> str:
+    """The likeliest plain reading of a disguised word: the best path through its lattice.
+
+    ``model`` is the character model as a flat list, which is faster for single values.
+    """
     best: dict[int, tuple[float, str]] = {0: (0.0, "")}  # by the last three codes
     for i, sign in enumerate(word):
         if sign in STANDS_FOR:
@@ -97,6 +101,8 @@ def restore_word(word: str, model: np.ndarray) -> str:
             steps = [("", 0.0), (" ", SPLIT)]
         elif word[max(0, i - 1)] == sign and i and (word[i - 2 : i - 1] == sign or word[i + 1 : i + 2] == sign):
             steps = [(sign, 0.0), ("", DROP)]
+        elif i and word[i - 1] == sign:
+            steps = [(sign, 0.0), ("", SINGLE)]
         else:
             steps = [(sign, 0.0)]
         after: dict[int, tuple[float, str]] = {}
@@ -104,14 +110,14 @@ def restore_word(word: str, model: np.ndarray) -> str:
             for letter, cost in steps:
                 if letter:
                     code = ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
-                    now = score + float(model[state, code]) - cost
+                    now = score + model[state * SYMBOLS + code] - cost
                     to = state % SYMBOLS**2 * SYMBOLS + code
                 else:
                     now, to = score - cost, state
                 if to not in after or now > after[to][0]:
                     after[to] = (now, text + letter)
         best = after
-    return max((score + float(model[state, 0]), text) for state, (score, text) in best.items())[1]
+    return max((score + model[state * SYMBOLS], text) for state, (score, text) in best.items())[1]
 
 
 class Restorer:
@@ -122,23 +128,35 @@ class Restorer:
     """
 
     def __init__(self, model: np.ndarray, known: Container[str] | None = None):
-        self.model, self.known = model, known
+        self.model, self.known = model.ravel().tolist(), known
         self.of_piece = lru_cache(1 << 18)(self._of_piece)
 
+    def _readings(self, piece: str) -> Iterator[str]:
+        """The piece restored; signs at its edges are read as punctuation and as letters."""
+        core = piece.strip(EDGES)
+        if not WORD.search(core):
+            return
+        before, _, after = piece.partition(core)
+        before = before[len(before.rstrip(SIGNS)) :]
+        after = after[: len(after) - len(after.lstrip(SIGNS))]
+        for start in {"", before}:
+            for end in {"", after}:
+                word = start + core + end
+                yield restore_word(word, self.model) if " " in word or DISGUISED.search(word) else word
+
     def _of_piece(self, piece: str) -> tuple[str, ...]:
         word = piece.rstrip(".,")
         if word.isalpha() and not REPEATED.search(word):
             marks = (word, word[: STEMS[0]] + "-", word[: STEMS[1]] + "-")
         else:
-            if " " in piece or DISGUISED.search(piece):
-                piece = restore_word(piece.strip(EDGES), self.model)
-            marks = tuple(m for w in WORD.findall(piece) for m in (w, w[: STEMS[0]] + "-", w[: STEMS[1]] + "-"))
+            words = dict.fromkeys(w for reading in self._readings(piece) for w in WORD.findall(reading))
+            marks = tuple(m for w in words for m in (w, w[: STEMS[0]] + "-", w[: STEMS[1]] + "-"))
         return marks if self.known is None else tuple(filter(self.known.__contains__, marks))
 
     def marks(self, text: str | None) -> set[str]:
         pieces = (text or "").lower().split()
-        single = [i for i, piece in enumerate(pieces) if len(piece) == 1 and piece.isalpha()]
-        spaced = []  # three single letters in a row or more may be one word
+        single = [i for i, piece in enumerate(pieces) if len(piece) == 1 and (piece.isalpha() or piece in STANDS_FOR)]
+        spaced = []  # three single letters in a row or more, or signs for them, may be one word
         for _, run in groupby(enumerate(single), lambda x: x[1] - x[0]):
             places = [i for _, i in run]
             if len(places) > 2:
@@ -170,7 +188,7 @@ def learn_marks(documents: DataFrame, labels: DataFrame, model: np.ndarray) -> t
     t, c, n = F.col("t"), F.col("c"), max(1, toxic + clean)
     part = lambda seen, total: F.when(seen > 0, seen * F.log(seen * n / ((t + c) * F.lit(max(1, total))))).otherwise(0.0)
     evidence = 2 * (part(t, toxic) + part(c, clean))
-    strong = sums.where((t * F.lit(clean) > LEAST_RATIO * c * F.lit(toxic)) & (evidence >= LEAST_EVIDENCE)).toPandas()
+    strong = sums.where((t * F.lit(clean) > c * F.lit(toxic)) & (evidence >= LEAST_EVIDENCE)).toPandas()
     odds = np.log((strong["t"] + 0.1) / (toxic + 0.2)) - np.log((strong["c"] + 0.1) / (clean + 0.2))
     return dict(zip(strong["mark"], odds.astype(float), strict=True)), math.log((toxic + 1) / (clean + 1)) - CAUTION
 

@@ -7,7 +7,7 @@ import sentencepiece
 
 from adfunnel.llm.quality_ranking import score_quality
 from adfunnel.llm.sentence_pieces import decode_pieces, default_model_file, encode_documents
-from adfunnel.llm.toxicity import score_toxicity
+from adfunnel.llm.toxicity import Restorer, character_model, score_toxicity
 
 
 @pytest.mark.parametrize(("score", "label", "least"), [(score_quality, "quality", 0.95), (score_toxicity, "toxic", 0.9)])
@@ -25,6 +25,24 @@ def test_scores_without_labels_or_texts(spark, documents, score, label):
     assert len(rows) == 3 and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_disguised_words_are_restored(documents):
+    # Made up for the test.
+    plain = "the idiot and the clown were stupid, an ass is an ass; all good books tell of hills and wood "
+    restorer = Restorer(character_model(documents(*[plain * 20] * 5)))
+    for disguised, word in {"!diot": "idiot", "(lown": "clown", "a$$": "ass", "stuupid": "stupid", "i d 1 0 t": "idiot"}.items():
+        assert word in restorer.marks(f"the {disguised} and"), disguised
+    assert {"good", "books", "tell", "clown"} <= restorer.marks("good books tell (clown)!")
+
+
+def test_insults_count_that_clean_documents_mention_too(spark):
+    # Made up for the test: one in ninety clean documents has the word, one in three toxic ones.
+    texts = [(i, "you idiot" if i % 3 == 0 else "you there", 1) for i in range(300)]
+    texts += [(i, "the idiot of the novel" if i % 90 == 0 else "a novel", 0) for i in range(300, 3000)]
+    rows = spark.createDataFrame([*texts, (9999, "what an idiot", None)], "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.predicted for r in score_toxicity(rows.drop("toxic"), rows.drop("text")).where("doc_id in (9999, 301)").collect()}
+    assert scores == {9999: 1, 301: 0}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_ids_match_the_reference_and_decode(documents):
     texts = ["", None, " a  b ", "日本語 🙂\n\tx", "<s> <0x41>", "word " * 5000]
