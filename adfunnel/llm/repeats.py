@@ -9,7 +9,8 @@ a new one joins as a level of size one, and while the last two levels have the s
 they are merged into one of twice that size, so an entry is rewritten only as often as
 the number of batches can be halved.
 
-The documents' suffixes are then merge-scanned against the levels. A string that is
+The strings that all levels together have more than once are then looked up among the
+documents' suffixes. A string that is
 there once proves its windows unique. Where the windows around a string recur as a
 whole, they are all removed. What is left, the windows at the edges of repeated
 passages, is compared in small groups and then one by one.
