@@ -24,14 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adfunnel.llm.shared import read_table, stored
+from adfunnel.llm.shared import frugal, read_table, stored
 
 LONGEST = 5  # words in a phrase
 LEAST = 100  # occurrences of a phrase
 BUCKET_BITS = 20
 PART = 500_000  # suffixes sorted together, about
 SPLIT = 4_000_000  # a bucket with more suffixes is split
-BYTES = 1 << 23  # of texts handled at once; a longer text is handled alone
+BYTES = 1 << 21  # of texts handled at once; a longer text is handled alone
 
 SPACE, BREAK = 1, 2
 KIND = np.zeros(256, np.uint8)
@@ -64,13 +64,13 @@ def words_and_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     start[1:] &= ~inside[:-1]
     start[first] = inside[first]
     ended = kind == BREAK
-    pieces = ended.cumsum()
-    texts_begun = np.zeros(len(data), np.int64)
-    texts_begun[first] = 1
-    pieces += texts_begun.cumsum()
+    pieces = ended.cumsum(dtype=np.int32)
+    begun = np.zeros(len(data), bool)
+    begun[first] = True
+    pieces += begun.cumsum(dtype=np.int32)
     places = np.flatnonzero(start)
     letters = LOWER[data[inside]]
-    begins = np.append(inside.cumsum()[places] - 1, len(letters)).astype(np.int64)
+    begins = np.append(inside.cumsum(dtype=np.int32)[places] - 1, len(letters)).astype(np.int64)
     words = pa.LargeStringArray.from_buffers(len(places), pa.py_buffer(begins), pa.py_buffer(letters))
     return words.cast(pa.string()).dictionary_encode(), pieces[places]
 
@@ -160,7 +160,7 @@ def _routed_suffixes(routes: Routes):
                 ).to_batches():
                     yield found
 
-    return suffixes
+    return frugal(suffixes)
 
 
 def frequent_prefixes(words: np.ndarray, n: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -211,7 +211,7 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST) -> tuple[DataFram
     """(lang, phrase, size, a) of words and phrases that occur ``a >= least`` times, and (lang, n) with the number of words."""
     lang = F.coalesce(F.col("lang"), F.lit("und")).alias("lang")
     texts = documents.select(lang, F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    counts = stored(texts.mapInArrow(count_words_and_pairs, "lang string, word string, bucket int, n long"), "word-counts")
+    counts = stored(texts.mapInArrow(frugal(count_words_and_pairs), "lang string, word string, bucket int, n long"), "word-counts")
     words = stored(counts.where("word is not null").groupBy("lang", "word").agg(F.sum("n").alias("a")), "words")
     totals = stored(words.groupBy("lang").agg(F.sum("a").alias("n")), "language-totals")
     pairs = counts.where("bucket is not null").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()

@@ -5,12 +5,11 @@ sparse. Every window of ``length`` bytes picks the k-byte string in it with the
 hash, so equal windows pick the same string, and only suffixes that start at a picked
 string are indexed, one in about seventy. A batch of documents becomes one such array,
 sorted by the string that its suffixes begin with. The arrays form a logarithmic family:
-a new one joins as a level of size one, and while the last two levels have the same size
-they are merged into one of twice that size, so an entry is rewritten only as often as
-the number of batches can be halved.
+a new one is scanned against each level for strings that both have, then joins as a level of
+size one, and while the last two levels have the same size they are merged into one of
+twice that size, so an entry is rewritten only as often as the number of batches can be halved.
 
-The strings that all levels together have more than once are then looked up among the
-documents' suffixes. A string that is
+The strings found in more than one place are then looked up among the documents' suffixes. A string that is
 there once proves its windows unique. Where the windows around a string recur as a
 whole, they are all removed. What is left, the windows at the edges of repeated
 passages, is compared in small groups and then one by one.
@@ -18,6 +17,7 @@ passages, is compared in small groups and then one by one.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator, Sequence
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adfunnel.llm.shared import numbered, read_table, shared_path, stored, with_keys
+from adfunnel.llm.shared import frugal, numbered, read_table, shared_path, stored, with_keys
 
 LENGTH = 200
 BATCHES = 4
@@ -136,31 +136,37 @@ def sparse_suffixes(documents: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)], names)
 
     names = ["doc_id", "place", "first", "last", "key", "whole"]
-    return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(index, ", ".join(f"{n} long" for n in names))
+    return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(frugal(index), ", ".join(f"{n} long" for n in names))
 
 
 class IndexFamily:
-    """Levels of (key, n), sorted by key; ``sizes`` counts the batches in each."""
+    """Levels of (key, n), sorted by key; ``sizes`` counts the batches in each.
+
+    The levels stay when a batch has been added, so later batches need no look at earlier texts.
+    """
 
     def __init__(self) -> None:
         self.levels: list[DataFrame] = []
         self.sizes: list[int] = []
+        self.matches: list[DataFrame] = []
 
     def add(self, suffixes: DataFrame) -> None:
-        """Index a batch as a new level, then merge levels of equal size."""
-        level, size = suffixes.groupBy("key").agg(F.count("*").alias("n")), 1
+        """Index a batch, scan it against each level for keys that both have, then merge levels of equal size."""
+        level, size = stored(suffixes.groupBy("key").agg(F.count("*").alias("n")).sortWithinPartitions("key"), "suffix-level"), 1
+        found = level.where("n > 1").select("key")
+        for other in self.levels:
+            found = found.union(level.select("key").join(other.select("key").hint("merge"), "key"))
+        self.matches.append(stored(found.distinct(), "matches"))
         while self.sizes and self.sizes[-1] == size:
-            level = level.union(self.levels.pop()).groupBy("key").agg(F.sum("n").alias("n"))
+            both = level.union(self.levels.pop()).groupBy("key").agg(F.sum("n").alias("n"))
+            level = stored(both.sortWithinPartitions("key"), "suffix-level")
             size += self.sizes.pop()
-        self.levels.append(stored(level.sortWithinPartitions("key"), "suffix-level"))
+        self.levels.append(level)
         self.sizes.append(size)
 
     def repeated(self) -> DataFrame:
-        """Keys that occur more than once in all levels together."""
-        entries = self.levels[0]
-        for level in self.levels[1:]:
-            entries = entries.union(level)
-        return entries.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key")
+        """Keys that occur more than once in all batches together."""
+        return functools.reduce(DataFrame.union, self.matches).distinct()
 
 
 def _smaller(length: int, step: int):
@@ -199,7 +205,7 @@ def _smaller(length: int, step: int):
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)], names)
 
     names = ["doc_id", "place", "first", "last", "key", "whole", "times"]
-    return split
+    return frugal(split)
 
 
 def _compare(found: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -274,27 +280,29 @@ def _cut(length: int):
 
     types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
     names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-    return cut
+    return frugal(cut)
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, carried: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = LENGTH, carried: Sequence[str] = (), from_files: bool = False) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every row, after doc_id its columns ``carried``.
 
     A byte is removed if a string of ``length`` bytes covers it that also starts at another
     place, in the same text or any other, overlapping or not. All copies go, the first
     one too. ``kept`` holds the bytes left, which may begin or end inside a character.
-    Null texts are empty. Ids can be null or repeat; each row is a text of its own.
+    Null texts are empty, long ones are handled whole, and an empty table gives an empty one. Ids can be null or
+    repeat; each row is a text of its own. For ``from_files`` see :func:`adfunnel.llm.shared.numbered`.
     """
-    rows = numbered(documents.select("doc_id", *carried, F.col("text").cast("binary").alias("text")))
-    runs = repeated_windows(rows.select(F.col("_row").alias("doc_id"), "text"), length)
-    runs = stored(runs.groupBy(F.col("doc_id").alias("_row")).agg(F.collect_list(F.struct("first", "last")).alias("runs")), "runs")
-    touched = with_keys(rows, runs, "_row").join(runs, "_row").select("doc_id", *carried, "text", "runs")
+    rows, row = numbered(documents, from_files)
+    rows = rows.select(row, "doc_id", *carried, F.col("text").cast("binary").alias("text"))
+    runs = repeated_windows(rows.select(F.col(row).alias("doc_id"), "text"), length)
+    runs = stored(runs.groupBy(F.col("doc_id").alias(row)).agg(F.collect_list(F.struct("first", "last")).alias("runs")), "runs")
+    touched = with_keys(rows, runs, row).join(runs, row).select("doc_id", *carried, "text", "runs")
     none = F.lit(None).cast(runs.schema["runs"].dataType).alias("runs")
-    whole = with_keys(rows, runs, "_row", there=False).select("doc_id", *carried, "text", none)
+    whole = with_keys(rows, runs, row, there=False).select("doc_id", *carried, "text", none)
     schema = StructType([*touched.schema.fields[:-2], *StructType.fromDDL(CUT).fields])
     return touched.mapInArrow(_cut(length), schema).union(whole.mapInArrow(_cut(length), schema))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated passages of 200 bytes takes from every document."""
-    return remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+    return remove_repeats(read_table(spark, folder, "documents"), from_files=True).drop("kept")

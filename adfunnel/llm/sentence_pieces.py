@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from adfunnel.llm.shared import read_table
+from adfunnel.llm.shared import frugal, read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
@@ -216,7 +216,7 @@ def encode_documents(documents: DataFrame, model_file: str, threads: int = 2, ke
                     texts, start, size = [], i + 1, 0
 
     return documents.select(key, text).mapInArrow(
-        encode, f"`{key}` {key_type}, ids array<int>, n_tokens int, decodes boolean, agrees boolean"
+        frugal(encode), f"`{key}` {key_type}, ids array<int>, n_tokens int, decodes boolean, agrees boolean"
     )
 
 

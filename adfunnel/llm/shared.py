@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +34,12 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-#: Makes Spark remove a query's shuffle files when the query ends.
-DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings for a step that is written out: its shuffle files go when it ends, and Python workers get less at once.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+ROW_GROUP = 32 << 20  # bytes that a writing task holds back
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -42,21 +51,67 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = shared_path(spark, name)
-    before = spark.conf.get(DROP_SHUFFLE_FILES)
-    spark.conf.set(DROP_SHUFFLE_FILES, "true")
+    before = {setting: spark.conf.get(setting) for setting in STEP_SETTINGS}
     try:
-        df.write.parquet(path)
+        for setting, value in STEP_SETTINGS.items():
+            spark.conf.set(setting, value)
+        df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     finally:
-        spark.conf.set(DROP_SHUFFLE_FILES, before)
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with a number of its own for each row in ``_row``, for tables whose keys can be null or repeat.
+def frugal(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``function`` over the batches of a partition, which afterwards gives unused memory back to the system.
 
-    The rows are stored, since numbers given anew by a later read could differ.
+    Spark keeps Python workers for later tasks, and what they hold would add up on an executor.
     """
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+    @functools.wraps(function)
+    def run(batches: Iterator) -> Iterator:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return run
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores added as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def _tells_places(df: DataFrame) -> bool:
+    """Whether Spark can tell where in its files each row is; not so after a join or for rows from memory."""
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        return False
+    return True
+
+
+def numbered(df: DataFrame, from_files: bool = False) -> tuple[DataFrame, str]:
+    """``df`` with a number of its own for each row, and the name of that column, for tables whose keys can be null or repeat.
+
+    With ``from_files`` the rows are those of Parquet files, of which some may be left out but none repeated.
+    They are then numbered by their places in the files, which stay the same with each read. Other rows are
+    stored, since numbers given anew by a later read could differ.
+    """
+    row = unused_name(df, "_row")
+    if not (from_files and _tells_places(df)):
+        return stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered-rows"), row
+    file = unused_name(df, "_file")
+    paths = sorted(r[0] for r in df.select("_metadata.file_path").distinct().collect())
+    files = df.sparkSession.createDataFrame(list(enumerate(paths)), f"{row} long, {file} string")
+    placed = df.withColumns({file: F.col("_metadata.file_path"), "_place" + row: F.col("_metadata.row_index")})
+    number = F.shiftleft(F.col(row), 33) + F.col("_place" + row)
+    return placed.join(files, file).withColumn(row, number).select(*df.columns, row), row
 
 
 #: Longs that may be broadcast, some tens of megabytes as a hash table.

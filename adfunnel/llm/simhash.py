@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm.components import component_labels
-from adfunnel.llm.shared import read_table, stored
+from adfunnel.llm.shared import frugal, read_table, stored
 
 SEED = 42
 BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
@@ -56,6 +56,7 @@ def fingerprints(text: Column, words_per_shingle: int) -> Column:
     """``fingerprint`` of a text column, as a signed long with the same bits."""
 
     @F.pandas_udf("long")
+    @frugal
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             values = np.array([fingerprint(t, words_per_shingle) for t in texts], dtype=np.uint64)
@@ -102,7 +103,7 @@ def _at_anchors(max_bits: int, own: bool):
                 key = at[at >= 0] * parts + part
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, ids[row], prints[row])], ["at", "id", "print"])
 
-    return replicate
+    return frugal(replicate)
 
 
 def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
