@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.contamination import contained_items
+from adfunnel.llm.contamination import contained_items, words_of
 from adfunnel.llm.quality_ranking import score_quality
 from adfunnel.llm.repeats import remove_repeats
 from adfunnel.llm.sentence_pieces import default_model_file, encode_documents
@@ -22,9 +22,9 @@ from adfunnel.llm.simhash import near_duplicates
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    rows = numbered(docs)
-    rejected = score_quality(rows, read_table(spark, sf_dir, "labels"), ["_row"]).where("predicted = 0")
-    return with_keys(rows, stored(rejected.select("_row"), "rejected"), "_row", there=False).select(*docs.columns)
+    rows, row = numbered(docs, from_files=True)
+    rejected = score_quality(rows, read_table(spark, sf_dir, "labels"), [row]).where("predicted = 0")
+    return with_keys(rows, stored(rejected.select(row), "rejected"), row, there=False).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,11 +32,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that was delivered twice under its id is kept once, too.
     """
-    rows = numbered(docs)
-    groups = near_duplicates(rows, words_per_shingle=3, max_bits=3, key="_row").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
-    kept = stored(groups.groupBy("component_id").agg(first).select("first._row"), "kept")
-    return with_keys(rows, kept, "_row").select(*docs.columns)
+    rows, row = numbered(docs, from_files=True)
+    groups = near_duplicates(rows, words_per_shingle=3, max_bits=3, key=row).join(rows.select(row, "doc_id"), row)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first")
+    kept = stored(groups.groupBy("component_id").agg(first).select(f"first.{row}"), "kept")
+    return with_keys(rows, kept, row).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,15 +51,20 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
             yield pd.Series([k.decode("utf-8", "ignore") for k in kept], dtype=object)
 
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = remove_repeats(docs, carried=others).withColumn("text", text("kept"))
+    kept = remove_repeats(docs, carried=others, from_files=True).withColumn("text", text("kept"))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
+#: Shorter benchmark items, such as a single "Yes", occur in most documents by chance.
+LEAST_ITEM_WORDS = 5
+
+
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    rows = numbered(docs)
-    leaks = contained_items(rows, read_table(spark, sf_dir, "benchmark"), key="_row")
-    return with_keys(rows, stored(leaks.select("_row"), "leaks"), "_row", there=False).select(*docs.columns)
+    """Drop documents that contain a benchmark item of five words or more."""
+    rows, row = numbered(docs, from_files=True)
+    items = read_table(spark, sf_dir, "benchmark").where(F.size(words_of(F.col("text"))) >= LEAST_ITEM_WORDS)
+    leaks = contained_items(rows, items, key=row)
+    return with_keys(rows, stored(leaks.select(row), "leaks"), row, there=False).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
