@@ -15,18 +15,22 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfunnel.llm.shared import read_table, stored
 from adfunnel.llm.url_filter import url_host
 
+#: A comment, a tag, or another declaration. A "<" that no ">" follows before the next "<" is text, and so are
+#: quotation marks that don't stand after a "=". Nothing is read twice, so the time grows with the page.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[!?/][^<>]*+>""", re.DOTALL
 )
 CLASS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Elements whose content is no markup.
@@ -67,29 +71,63 @@ def _label(tag: str, attributes: str) -> tuple[str, bool]:
 
 
 class _Element:
-    __slots__ = ("tag", "path", "aside", "start", "text", "linked", "inherited", "whole", "named")
+    __slots__ = ("tag", "path", "aside", "start", "text", "linked", "inherited", "whole", "around")
 
-    def __init__(self, tag: str, path: str, aside: bool, start: int, whole: bool = False):
+    def __init__(self, tag: str, path: str, aside: bool, start: int, whole: bool = False, around: _Aside | None = None):
         self.tag, self.path, self.aside, self.start = tag, path, aside, start
         self.text = self.linked = 0  # characters right below it or in its paragraphs
         self.inherited = 0.0  # from the containers in it
         self.whole = whole  # what its containers score counts in full
-        self.named: tuple[int, int, int] | None = None  # for an aside by its class: place, characters and headlines before it
+        self.around = around  # the nearest aside that it is or lies in
 
 
-def containers(page: str | None, wanted: str | None = None, layout: frozenset[int] = frozenset()) -> list[Container]:
+class _Aside:
+    """An element that is an aside by its tag (no ``place``) or by its class."""
+
+    __slots__ = ("place", "around", "own", "size", "headlines")
+
+    def __init__(self, place: int | None, around: _Aside | None, size: int, headlines: int):
+        self.place, self.around, self.own = place, around, 0  # own: characters in no further aside
+        self.size, self.headlines = -size, -headlines  # of all in it, once it is closed
+
+
+def _layout_places(asides: list[_Aside], outside: int, size_of_page: int) -> frozenset[int]:
+    """Places of the asides by class that surround the article, outermost first.
+
+    Each holds most of the page's text, and the headline or all text that isn't in other asides.
+    """
+    found: set[_Aside | None] = {None}
+    for aside in asides:
+        most = aside.place is not None and 2 * aside.size > size_of_page
+        if most and aside.around in found and (aside.headlines or not outside):
+            found.add(aside)
+            outside += aside.own
+    return frozenset(aside.place for aside in found if aside)
+
+
+PATH = 200  # characters
+
+
+def _path(above: str, label: str) -> str:
+    """The path of an element; of a long one the beginning is replaced by its hash."""
+    if len(above) > PATH:
+        above = xxhash.xxh64_hexdigest(above)
+    return f"{above}>{label}"
+
+
+def containers(page: str | None, wanted: str | None = None, layout: frozenset[int] | None = None) -> list[Container]:
     """The containers of a page outside asides, in page order.
 
     A container's score is the length of the text in its own paragraphs, less twice
     what is in links, and a share of what the containers in it score. With ``wanted`` only
     containers at that path get a text.
 
-    A class such as has-sidebar can also stand at an element around the article. One that
-    holds most of the page's text, and the headline or all that isn't in other asides, is no
-    aside. The page is then read again with its place in ``layout``.
+    A class such as has-sidebar can also stand at an element around the article, which is no
+    aside then. The page is read again with the places of such elements in ``layout``.
     """
-    size_of_page = headlines = 0
-    around: list[tuple[int, int, bool]] = []  # place and characters of asides by class, and whether a headline is in them
+    size_of_page = outside = headlines = 0
+    asides: list[_Aside] = []
+    open_tags: Counter[str] = Counter()
     blocks: list[str] = []  # finished blocks of text that are part of an article
     parts: list[str] = []
     found: list[tuple[int, Container]] = []
@@ -106,9 +144,10 @@ def containers(page: str | None, wanted: str | None = None, layout: frozenset[in
         end_block()
         while len(stack) > down_to:
             e = stack.pop()
-            if e.named:
-                place, before, heads = e.named
-                around.append((place, size_of_page - before, headlines > heads))
+            open_tags[e.tag] -= 1
+            if e.around is not stack[-1].around:
+                e.around.size += size_of_page
+                e.around.headlines += headlines
             if e.tag in CONTAINERS and not e.aside:
                 text = " ".join(blocks[e.start :]) if wanted == e.path else ""
                 score = e.text - 2 * e.linked + e.inherited
@@ -121,11 +160,15 @@ def containers(page: str | None, wanted: str | None = None, layout: frozenset[in
                 stack[-1].inherited += e.inherited
 
     def add(text: str) -> None:
-        nonlocal size_of_page
-        size_of_page += len(text) if not text.isspace() else 0
+        nonlocal size_of_page, outside
+        size = len(text) if not text.isspace() else 0
+        size_of_page += size
+        if stack[-1].around:
+            stack[-1].around.own += size
+        else:
+            outside += size
         if text and not stack[-1].aside:
             parts.append(text)
-            size = len(text) if not text.isspace() else 0
             stack[-1].text += size
             stack[-1].linked += size if links else 0
 
@@ -139,9 +182,8 @@ def containers(page: str | None, wanted: str | None = None, layout: frozenset[in
             if tag == "a":
                 links = max(0, links - 1)
             if tag in BLOCKS:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-                if depth:
-                    close(depth)
+                if open_tags[tag]:
+                    close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
                 else:
                     end_block()
             continue
@@ -160,22 +202,23 @@ def containers(page: str | None, wanted: str | None = None, layout: frozenset[in
             if tag not in VOID:
                 label, aside = _label(tag, token[3])
                 by_class = aside and tag not in ASIDE
-                if by_class and (tag == "body" or token.start() in layout):
+                if by_class and (tag == "body" or token.start() in (layout or ())):
                     aside = by_class = False
                 if tag in ("h1", "main"):
                     headlines += 1
                     stack[-1].whole |= stack[-1].tag != "body"
                 whole = tag in ARTICLES or tag != "body" and stack[-1].whole
-                e = _Element(tag, f"{stack[-1].path}>{label}", aside or stack[-1].aside, len(blocks), whole)
-                if by_class and not stack[-1].aside:
-                    e.named = (token.start(), size_of_page, headlines - (tag == "main"))
-                stack.append(e)
+                around = stack[-1].around
+                if aside:
+                    around = _Aside(token.start() if by_class else None, around, size_of_page, headlines - (tag == "main"))
+                    asides.append(around)
+                stack.append(_Element(tag, _path(stack[-1].path, label), aside or stack[-1].aside, len(blocks), whole, around))
+                open_tags[tag] += 1
     add(page[at:])
     close(1)
     end_block()
-    held = next((x for x in around if 2 * x[1] > size_of_page and (x[2] or not blocks)), None)
-    if held:
-        return containers(page, wanted, layout | {held[0]})
+    if layout is None and (places := _layout_places(asides, outside, size_of_page)):
+        return containers(page, wanted, places)
     rest = stack[0]
     found.append((0, Container("", rest.text - 2 * rest.linked, " ".join(blocks) if wanted == "" else "")))
     found.sort(key=lambda x: x[0])
@@ -199,7 +242,8 @@ def extract_text(pages: DataFrame, url: str = "url", body: str = "html") -> Data
     forms, scripts, styles and comments are left out, character references decoded and
     white space inside a block made one space; blocks are joined by one space in page
     order. A null or empty page has an empty text. Pages without a host vote
-    together. A page that lacks its host's path is taken at its own best container.
+    together. A page that lacks its host's path is taken at its own best container. Repeated rows
+    vote again and stay; an empty table gives an empty one.
     """
     pages = pages.withColumn("_host", url_host(F.col(url)))
 

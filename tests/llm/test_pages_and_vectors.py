@@ -1,9 +1,12 @@
 """Page operators and vector search on rows made up for the tests."""
 
+import time
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from adfunnel.llm.html_text import extract_text
+from adfunnel.llm.html_text import extract_text, main_text
 from adfunnel.llm.topk_search import exact_top_k, fixed_point
 from adfunnel.llm.url_filter import SECTION_RULES, judge_urls
 from adfunnel.llm.warc import assemble_captures, page_captures, read_records, write_archives
@@ -44,6 +47,22 @@ def test_articles_in_parts_and_layout_classes(spark):
     assert {r.page_id: r.text for r in extract_text(rows).collect()} == dict.fromkeys(range(3), expected)
 
 
+@pytest.mark.parametrize(
+    "page",
+    ["a <b " * 200_000, "<div class=sidebar>x" * 50_000, "<a =' <! " * 100_000, "<section>" + "<div>" * 50_000 + "</p>" * 50_000, '<a x="' * 100_000],
+    ids=["unclosed tags", "nested sidebars", "unclosed quotations", "stray end tags", "quotations in quotations"],
+)
+def test_time_grows_with_the_page(page):
+    start = time.perf_counter()
+    main_text(page, None)
+    assert time.perf_counter() - start < 10
+
+
+def test_stray_signs_lose_no_text():
+    page = "<article><p>x <y it's ok</p><p>don't > stop</p><p title='a > b'>3 < 4 & 5</p></article>"
+    assert main_text(page, None) == "x <y it's ok don't > stop 3 < 4 & 5"
+
+
 def test_archives_round_trip(spark, scratch):
     long = "é\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(1, "http://a/b", long), (2, None, long), (3, "http://a\r\n/", "short"), (4, "x", "short"), (5, "x", None)]
