@@ -39,7 +39,8 @@ def _targets(values: list[str]) -> dict:
 
 def build_parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="adfunnel", description=__doc__.splitlines()[0])
-    p.add_argument("--tables", required=True, help="folder holding release_log.parquet and the other tables")
+    p.add_argument("--tables", required=True, help="folder holding release_log.parquet and the other tables; "
+                   "for loads, splits and backfills also the log itself as table:<name>")
     p.add_argument("--as-of", default=None, help="date for ages (default: today)")
     p.add_argument("--files-per-day", type=int, default=DEFAULT_FILES_PER_DAY)
     sub = p.add_subparsers(dest="command", required=True)
@@ -60,7 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
     split = sub.add_parser("split", help="reload a day range of all four subject tables from one read")
     split.add_argument("--begin", required=True)
     split.add_argument("--end", required=True)
-    split.add_argument("--targets", nargs=4, required=True, metavar="SUBJECT=TARGET")
+    places = split.add_mutually_exclusive_group(required=True)
+    places.add_argument("--root", help="folder for all four tables, which are then written in one pass")
+    places.add_argument("--targets", nargs=4, metavar="SUBJECT=TARGET")
 
     queue = sub.add_parser("requests", help="carry out every queued reload request")
     queue.add_argument("--targets", nargs=4, required=True, metavar="SUBJECT=TARGET")
@@ -72,15 +75,15 @@ def main(argv: list[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"adfunnel-{args.command}").getOrCreate()
     if args.command == "load":
-        out = loads.load_subject_day(spark, args.tables, args.subject, args.day, _target(args.target), args.as_of,
+        out = loads.load_subject_day(spark, _target(args.tables), args.subject, args.day, _target(args.target), args.as_of,
                                      args.files_per_day)
         print(f"{args.subject} {args.day}: {out.count()} rows")
     elif args.command == "backfill":
-        out = loads.backfill_subject(spark, args.tables, args.subject, args.begin, args.end, _target(args.target),
+        out = loads.backfill_subject(spark, _target(args.tables), args.subject, args.begin, args.end, _target(args.target),
                                      args.as_of, args.include_end, args.files_per_day, args.per_day)
         print(f"{args.subject} {args.begin}..{args.end}: {out.count()} rows")
     elif args.command == "split":
-        report = loads.backfill_all_subjects(spark, args.tables, args.begin, args.end, _targets(args.targets),
+        report = loads.backfill_all_subjects(spark, _target(args.tables), args.begin, args.end, args.root or _targets(args.targets),
                                              args.as_of, files_per_day=args.files_per_day)
         for r in report.orderBy("subject", "bdp_day").collect():
             print(f"{r['subject']} {r['bdp_day']}: {r['rows_written']} rows")

@@ -15,16 +15,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from dataclasses import dataclass
-
 from adfunnel.operators.replacement import finish_replacement, read_whole
 from adfunnel.schema import DAY_COL
-from adfunnel.sources.tables import read_named_table
+from adfunnel.sources.tables import CatalogTable, read_named_table
 
 DEFAULT_FILES_PER_DAY = 4
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -52,8 +53,8 @@ def align_to_target(df: DataFrame, target_columns: list[str]) -> DataFrame:
 
 
 def bound_files(df: DataFrame, files_per_day: int = DEFAULT_FILES_PER_DAY, width: int | None = None,
-                day_col: str = DAY_COL, distinct: bool = False) -> DataFrame:
-    """Spread rows so that every day lands in at most ``files_per_day`` write tasks.
+                day_col: str = DAY_COL, distinct: bool = False, table_col: str | None = None) -> DataFrame:
+    """Spread rows so that every day lands in at most ``files_per_day`` write tasks, for each table in ``table_col`` if given.
 
     The bucket hashes each row together with its scan position, so exact
     copies of one row (which may be a large share of a day) spread over all
@@ -65,9 +66,39 @@ def bound_files(df: DataFrame, files_per_day: int = DEFAULT_FILES_PER_DAY, width
         raise ValueError("files_per_day must be at least 1")
     position = [] if distinct else [F.monotonically_increasing_id()]
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], *position), F.lit(files_per_day))
+    keys = [F.col(c) for c in (table_col, day_col) if c]
     if width is None:
-        return df.repartition(F.col(day_col), bucket)
-    return df.repartition(width, F.col(day_col), bucket)
+        return df.repartition(*keys, bucket)
+    return df.repartition(width, *keys, bucket)
+
+
+def watched(df: DataFrame, *columns: str) -> tuple[DataFrame, Callable[[], list[tuple]]]:
+    """``df``, and a function that gives its distinct values of ``columns`` once it has been written.
+
+    They are gathered while the rows pass, so a load needs no second scan to tell which days it wrote. Watch
+    the rows last, right before the write: Spark drops the steps below an empty shuffle, watching included.
+    """
+    seen = Observation()
+    found = F.to_json(F.collect_set(F.struct(*columns))).alias("found")
+    return df.observe(seen, found), lambda: sorted(tuple(row.get(c) for c in columns) for row in json.loads(seen.get["found"]))
+
+
+def write_tables(df: DataFrame, root: str, table_col: str, files_per_day: int = DEFAULT_FILES_PER_DAY,
+                 day_col: str = DAY_COL) -> list[tuple[str, str]]:
+    """Write rows of several day-partitioned tables in one pass, each row to the table that ``table_col`` names.
+
+    The tables lie side by side, as ``<root>/<table_col>=<name>``, and only days that receive
+    rows are replaced. All files have all columns of ``df``; read a table with its own schema.
+    Returns the (table, day) pairs written.
+    """
+    rows, written = watched(bound_files(df, files_per_day, day_col=day_col, table_col=table_col), table_col, day_col)
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(table_col, day_col)
+        .parquet(root)
+    )
+    return written()
 
 
 def write_days(
@@ -78,8 +109,8 @@ def write_days(
     target_columns: list[str] | None = None,
     day_col: str = DAY_COL,
     distinct: bool = False,
-) -> None:
-    """Write ``df`` into a ``day_col``-partitioned Parquet table at ``path``.
+) -> list[str]:
+    """Write ``df`` into a ``day_col``-partitioned Parquet table at ``path``; returns the days written.
 
     Set ``distinct`` for rows that don't repeat and come out of a shuffle (see ``bound_files``).
     """
@@ -93,13 +124,14 @@ def write_days(
     aligned = align_to_target(df, list(target_columns))
     finish_replacement(df.sparkSession, path, aligned.schema, day_col,
                        lambda staged: bound_files(staged, files_per_day, day_col=day_col))
+    rows, written = watched(bound_files(aligned, files_per_day, day_col=day_col, distinct=distinct), day_col)
     (
-        bound_files(aligned, files_per_day, day_col=day_col, distinct=distinct)
-        .write.mode(mode)
+        rows.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
         .parquet(path)
     )
+    return [day for (day,) in written()]
 
 
 def read_days(spark: SparkSession, path: str, schema: T.StructType, days=None, day_col: str = DAY_COL) -> DataFrame:
@@ -131,8 +163,8 @@ def insert_days(
     mode: str = "overwrite",
     files_per_day: int = DEFAULT_FILES_PER_DAY,
     day_col: str = DAY_COL,
-) -> None:
-    """Insert into an existing day-partitioned catalog table, matching columns by name.
+) -> list[str]:
+    """Insert into an existing day-partitioned catalog table, matching columns by name; returns the days written.
 
     ``insertInto`` is positional, so rows are first selected in the table's
     column order; a missing or extra column fails before anything is written.
@@ -144,20 +176,14 @@ def insert_days(
     spark = df.sparkSession
     target_columns = spark.table(name).columns
     aligned = align_to_target(df, target_columns)
-    bounded = bound_files(aligned, files_per_day, day_col=day_col)
+    rows, written = watched(bound_files(aligned, files_per_day, day_col=day_col), day_col)
     before = spark.conf.get(OVERWRITE_MODE)
     spark.conf.set(OVERWRITE_MODE, "dynamic")
     try:
-        bounded.write.insertInto(name, overwrite=(mode == "overwrite"))
+        rows.write.insertInto(name, overwrite=(mode == "overwrite"))
     finally:
         spark.conf.set(OVERWRITE_MODE, before)
-
-
-@dataclass(frozen=True)
-class CatalogTable:
-    """A load target in the session catalog, by name, instead of a path."""
-
-    name: str
+    return [day for (day,) in written()]
 
 
 def target_columns_of(spark: SparkSession, target: str | CatalogTable) -> list[str] | None:
@@ -168,16 +194,15 @@ def target_columns_of(spark: SparkSession, target: str | CatalogTable) -> list[s
 
 def write_target(df: DataFrame, target: str | CatalogTable, mode: str = "overwrite",
                  files_per_day: int = DEFAULT_FILES_PER_DAY, target_columns: list[str] | None = None,
-                 day_col: str = DAY_COL) -> None:
-    """Write day partitions to a path or to a catalog table (created on first use)."""
+                 day_col: str = DAY_COL) -> list[str]:
+    """Write day partitions to a path or to a catalog table (created on first use); returns the days written."""
     if isinstance(target, CatalogTable):
         spark = df.sparkSession
         if not spark.catalog.tableExists(target.name):
             ordered = df.select(*(target_columns or df.columns))
             create_day_table(spark, target.name, ordered.schema, day_col=day_col)
-        insert_days(df, target.name, mode, files_per_day, day_col)
-    else:
-        write_days(df, target, mode, files_per_day, target_columns, day_col)
+        return insert_days(df, target.name, mode, files_per_day, day_col)
+    return write_days(df, target, mode, files_per_day, target_columns, day_col)
 
 
 def read_target(spark: SparkSession, target: str | CatalogTable, schema: T.StructType, days=None,

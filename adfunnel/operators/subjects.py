@@ -52,6 +52,20 @@ def subject_rows(log: DataFrame, subject: Subject | str, as_of=None) -> DataFram
     return project_subject(log.where(status_is(subject.stage)), subject, as_of)
 
 
+def all_subject_rows(log: DataFrame, as_of=None) -> DataFrame:
+    """Rows of the four subject stages, labelled, with the columns of all four tables; what a subject lacks is NULL."""
+    customer, registration = status_is(CUSTOMER.stage), status_is(REGISTRATION_SUBJECT.stage)
+    rows = log.where(status_in([s.stage for s in SUBJECTS.values()]))
+    rows = rows.withColumn("__payload", F.when(customer | registration, payload_map(F.col("exts"))))
+    payload = F.col("__payload")
+    rows = rows.withColumns({k: F.when(customer, payload[k]) for k in CUSTOMER_PAYLOAD_KEYS})
+    rows = rows.withColumns({
+        "age": age("idcard", as_of), "gender": gender("idcard"), "phone": F.when(registration, payload[PHONE_KEY]),
+        "subject": F.create_map(*[F.lit(x) for s in SUBJECTS.values() for x in (s.stage, s.name)])[F.col("release_status")],
+    })
+    return rows.select("subject", "phone", *CUSTOMER.columns)
+
+
 def labelled_subject_rows(log: DataFrame) -> DataFrame:
     """Rows of all four subject stages with a ``subject`` label and the shared base columns."""
     label = F.lit(None).cast("string")

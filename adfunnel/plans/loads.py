@@ -11,46 +11,46 @@ they wrote, read back from the target.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfunnel.functions.days import parse_day_strict
 from adfunnel.functions.payload import payload_map
 from adfunnel.operators.replacement import finish_replacement, replace_partitions
 from adfunnel.operators.sinks import (
     DEFAULT_FILES_PER_DAY,
-    CatalogTable,
     bound_files,
+    insert_days,
     read_days,
     read_target,
     target_columns_of,
     write_days,
+    write_tables,
     write_target,
 )
 from adfunnel.operators.sizing import broadcast_if_small
 from adfunnel.operators.stages import status_in
-from adfunnel.operators.subjects import labelled_subject_rows, subject_rows
-from adfunnel.plans.ranges import chunk_days, expand_range
+from adfunnel.operators.subjects import all_subject_rows, labelled_subject_rows, subject_rows
+from adfunnel.plans.ranges import expand_range
 from adfunnel.plans.requests import accepted_request_days, rejected_requests
 from adfunnel.schema import DAY_COL, SUBJECTS, Subject
-from adfunnel.sources.tables import read_load_request, read_release_log
+from adfunnel.sources.tables import CatalogTable, read_load_request, read_release_log
 
 log = logging.getLogger(__name__)
 
+ALL_COLUMNS = {column for subject in SUBJECTS.values() for column in subject.columns}
+
 
 def _subject(subject: Subject | str) -> Subject:
     return SUBJECTS[subject] if isinstance(subject, str) else subject
 
 
-def days_with_rows(rows: DataFrame) -> list[str]:
-    """The distinct days of ``rows``; bounded by the days the caller selected."""
-    return sorted(r[0] for r in rows.select(DAY_COL).distinct().collect())
-
-
 def load_subject_days(
     spark: SparkSession,
-    tables: str,
+    tables: str | CatalogTable,
     subject: Subject | str,
     days: list[str],
     target: str | CatalogTable,
@@ -62,17 +62,25 @@ def load_subject_days(
     if not days:
         return spark.createDataFrame([], subject.schema)
     rows = subject_rows(read_release_log(spark, tables, days), subject, as_of)
-    written = days_with_rows(rows.select(DAY_COL))
-    if not written:
-        log.info("no %s rows for %s; target left unchanged", subject.name, days)
-        return spark.createDataFrame([], subject.schema)
-    write_target(rows, target, "overwrite", files_per_day, target_columns=_target_columns(spark, target, subject))
+    written = _replace_days(rows, subject, target, files_per_day)
     return read_target(spark, target, subject.schema, written)
 
 
+def _replace_days(rows: DataFrame, subject: Subject, target: str | CatalogTable, files_per_day: int) -> list[str]:
+    """Write a subject's rows over the days that they have; returns these days."""
+    columns = _target_columns(rows.sparkSession, target, subject)
+    days = write_target(rows, target, "overwrite", files_per_day, target_columns=columns)
+    if not days:
+        log.info("no %s rows; %s left unchanged", subject.name, target)
+    return days
+
+
 def _target_columns(spark: SparkSession, target: str | CatalogTable, subject: Subject) -> list[str]:
+    """The target's columns; a path that was written together with other subjects may also hold theirs."""
     stored = target_columns_of(spark, target)
-    return stored if stored is not None else list(subject.columns)
+    if stored is None or not isinstance(target, CatalogTable) and set(subject.columns) < set(stored) <= ALL_COLUMNS:
+        return list(subject.columns)
+    return stored
 
 
 def load_subject_day(spark, tables, subject, day, target, as_of=None, files_per_day=DEFAULT_FILES_PER_DAY):
@@ -82,7 +90,7 @@ def load_subject_day(spark, tables, subject, day, target, as_of=None, files_per_
 
 def backfill_subject(
     spark: SparkSession,
-    tables: str,
+    tables: str | CatalogTable,
     subject: Subject | str,
     begin: str | None,
     end: str | None,
@@ -116,7 +124,7 @@ def backfill_subject(
 
 def append_subject_day(
     spark: SparkSession,
-    tables: str,
+    tables: str | CatalogTable,
     subject: Subject | str,
     day: str,
     target: str | CatalogTable,
@@ -130,71 +138,61 @@ def append_subject_day(
     return read_target(spark, target, subject.schema)
 
 
-# Rows a multi-table job caches at once; about 100 GB of log rows.
-DEFAULT_ROWS_PER_JOB = 500_000_000
+def subject_paths(root: str) -> dict[str, str]:
+    """Where ``split_subject_days`` puts each subject's table under ``root``."""
+    return {name: f"{root.rstrip('/')}/subject={name}" for name in SUBJECTS}
+
+
+def _split(spark: SparkSession, tables: str | CatalogTable, days: list[str], targets: str | dict[str, str | CatalogTable],
+           as_of, files_per_day: int) -> dict[str, list[str]]:
+    """Write ``days`` of all four subjects; returns the days written of each."""
+    log_rows = read_release_log(spark, tables, days)
+    if isinstance(targets, str):
+        written = write_tables(all_subject_rows(log_rows, as_of), targets, "subject", files_per_day)
+        return {name: [day for subject, day in written if subject == name] for name in SUBJECTS}
+    return {
+        name: _replace_days(subject_rows(log_rows, subject, as_of), subject, targets[name], files_per_day)
+        for name, subject in SUBJECTS.items()
+    }
+
+
+def _stored_days(spark: SparkSession, targets: str | dict[str, str | CatalogTable], written: dict[str, list[str]]) -> list[DataFrame]:
+    """What the targets hold for the days written, labelled, one frame for each subject that has any."""
+    places = subject_paths(targets) if isinstance(targets, str) else targets
+    return [
+        read_target(spark, places[name], SUBJECTS[name].schema, days).select(F.lit(name).alias("subject"), "*")
+        for name, days in written.items() if days
+    ]
 
 
 def split_subject_days(
     spark: SparkSession,
-    tables: str,
+    tables: str | CatalogTable,
     days: list[str],
-    targets: dict[str, str | CatalogTable],
+    targets: str | dict[str, str | CatalogTable],
     as_of=None,
     files_per_day: int = DEFAULT_FILES_PER_DAY,
-    rows_per_job: int = DEFAULT_ROWS_PER_JOB,
 ) -> DataFrame:
-    """Write ``days`` of all four subjects, reading each day of the log once.
-
-    A narrow first pass counts rows per subject and day (it is also the
-    report). Days are then packed into chunks of at most ``rows_per_job``
-    rows; each chunk's slice of the four subject stages is persisted (memory,
-    spilling to disk) so the four writes share one read, and a lost block is
-    recomputed from the log. Small ranges are one chunk; at scale the cache
-    stays bounded while each write still spans many days. Returns (subject,
-    bdp_day, rows_written) for every subject and day that received rows.
+    """Replace ``days`` of all four subject tables.
+
+    With a folder as ``targets`` the four tables lie in it (see :func:`subject_paths`) and are
+    written in one pass over the log. Tables at places of their own, or in the catalog,
+    are written one after the other, each from the rows of its stage. Returns (subject, bdp_day, rows_written) for every
+    subject and day that received rows, counted in the tables.
     """
-    schema = "subject string, bdp_day string, rows_written bigint"
-    if not days:
-        return spark.createDataFrame([], schema)
-    codes = [s.stage for s in SUBJECTS.values()]
-    counts = (
-        labelled_subject_rows(read_release_log(spark, tables, days))
-        .groupBy("subject", DAY_COL)
-        .agg(F.count(F.lit(1)).alias("rows_written"))
-        .collect()
-    )
-    day_rows: dict[str, int] = {}
-    for r in counts:
-        day_rows[r[DAY_COL]] = day_rows.get(r[DAY_COL], 0) + r["rows_written"]
-    for chunk in chunk_days(day_rows, rows_per_job):
-        slice_ = read_release_log(spark, tables, chunk).where(status_in(codes)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for name, subject in SUBJECTS.items():
-                if not any(r["subject"] == name and r[DAY_COL] in chunk for r in counts):
-                    continue
-                rows = subject_rows(slice_, subject, as_of)
-                write_target(rows, targets[name], "overwrite", files_per_day,
-                             target_columns=_target_columns(spark, targets[name], subject))
-        finally:
-            slice_.unpersist()
-    return spark.createDataFrame([(r["subject"], r[DAY_COL], r["rows_written"]) for r in counts], schema)
+    parts = _stored_days(spark, targets, _split(spark, tables, days, targets, as_of, files_per_day)) if days else []
+    if not parts:
+        return spark.createDataFrame([], "subject string, bdp_day string, rows_written bigint")
+    counts = [part.groupBy("subject", DAY_COL).agg(F.count("*").alias("rows_written")) for part in parts]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def split_subject_day(spark, tables, day, targets, as_of=None, files_per_day=DEFAULT_FILES_PER_DAY) -> DataFrame:
     """Split one day into the four subject tables; returns the labelled rows written."""
-    split_subject_days(spark, tables, [day], targets, as_of, files_per_day)
-    parts = []
-    for name, subject in SUBJECTS.items():
-        if target_columns_of(spark, targets[name]) is None:
-            continue
-        stored = read_target(spark, targets[name], subject.schema, [day])
-        parts.append(stored.select(F.lit(name).alias("subject"), *_LABELLED_COLUMNS))
+    parts = _stored_days(spark, targets, _split(spark, tables, [day], targets, as_of, files_per_day))
     if not parts:
         return labelled_subject_rows(read_release_log(spark, tables, [day])).limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [part.select("subject", *_LABELLED_COLUMNS) for part in parts])
 
 
 _LABELLED_COLUMNS = ("release_session", "release_status", "device_num", "device_type", "sources", "channels", "ct",
@@ -203,18 +201,34 @@ _LABELLED_COLUMNS = ("release_session", "release_status", "device_num", "device_
 
 def backfill_all_subjects(
     spark: SparkSession,
-    tables: str,
+    tables: str | CatalogTable,
     begin: str | None,
     end: str | None,
-    targets: dict[str, str | CatalogTable],
+    targets: str | dict[str, str | CatalogTable],
     as_of=None,
     include_end: bool = False,
     files_per_day: int = DEFAULT_FILES_PER_DAY,
-    rows_per_job: int = DEFAULT_ROWS_PER_JOB,
 ) -> DataFrame:
-    """Rebuild all four subject tables over a range, reading each day of the log once."""
+    """Rebuild all four subject tables over a range; see :func:`split_subject_days`."""
     days = expand_range(spark, begin, end, include_end)
-    return split_subject_days(spark, tables, days, targets, as_of, files_per_day, rows_per_job)
+    return split_subject_days(spark, tables, days, targets, as_of, files_per_day)
+
+
+def load_whole_log(spark: SparkSession, log_table: CatalogTable, targets: dict[str, CatalogTable], as_of=None,
+                   files_per_day: int = DEFAULT_FILES_PER_DAY) -> DataFrame:
+    """Load every real day of a catalog log into the four existing subject tables of the catalog.
+
+    Days without rows of a subject, and days that the log doesn't have, stay as stored. Each day is
+    replaced whole, so a rerun after a stop gives the same tables. Returns (subject, bdp_day, rows, sessions)
+    for every day that the tables hold afterwards.
+    """
+    real_days = read_release_log(spark, log_table).where(parse_day_strict(DAY_COL).isNotNull())
+    held = []
+    for name, subject in SUBJECTS.items():
+        insert_days(subject_rows(real_days, subject, as_of), targets[name].name, "overwrite", files_per_day)
+        table = spark.table(targets[name].name).groupBy(F.lit(name).alias("subject"), DAY_COL)
+        held.append(table.agg(F.count("*").alias("rows"), F.countDistinct("release_session").alias("sessions")))
+    return reduce(DataFrame.unionByName, held)
 
 
 def run_load_requests(

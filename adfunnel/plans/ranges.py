@@ -34,18 +34,3 @@ def expand_range(spark: SparkSession, begin: str | None, end: str | None, includ
         log.warning("range %r..%r is %s; nothing is loaded", begin, end, row["status"])
         return []
     return list(row["days"])
-
-
-def chunk_days(day_rows: dict[str, int], max_rows: int) -> list[list[str]]:
-    """Consecutive days packed into chunks of at most ``max_rows`` rows (a larger day stands alone)."""
-    chunks, current, size = [], [], 0
-    for day in sorted(day_rows):
-        n = day_rows[day]
-        if current and size + n > max_rows:
-            chunks.append(current)
-            current, size = [], 0
-        current.append(day)
-        size += n
-    if current:
-        chunks.append(current)
-    return chunks

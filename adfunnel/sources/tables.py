@@ -6,13 +6,15 @@ the declared schema, so ``bdp_day`` stays a string (a partition column would
 otherwise be inferred as a date) and no file is sampled for inference.
 Restricting to days is a filter on ``bdp_day``: Catalyst turns it into
 partition pruning for a partitioned folder and into a pushed Parquet filter for
-a flat file.
+a flat file. Jobs that read only the log also take it as a :class:`CatalogTable`,
+whose partitions the catalog prunes.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,13 @@ from adfunnel.schema import (
 )
 
 
+@dataclass(frozen=True)
+class CatalogTable:
+    """A table in the session catalog, by name, instead of a path."""
+
+    name: str
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
@@ -43,8 +52,10 @@ def _restrict_days(df: DataFrame, days: Iterable[str] | None, day_col: str = DAY
     return df.where(F.col(day_col).isin(days))
 
 
-def read_release_log(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
-    """The raw session log, optionally only the given arrival days."""
+def read_release_log(spark: SparkSession, root: str | CatalogTable, days: Iterable[str] | None = None) -> DataFrame:
+    """The raw session log, optionally only the given arrival days, from a folder of tables or by catalog name."""
+    if isinstance(root, CatalogTable):
+        return read_named_table(spark, root.name, LOG_SCHEMA.names, days)
     return _restrict_days(read_table(spark, table_path(root, "release_log"), LOG_SCHEMA), days)
 
 

@@ -6,9 +6,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from adfunnel.operators.sinks import read_days, write_days
+from adfunnel.operators.sinks import CatalogTable, insert_days, read_days, write_days
+from adfunnel.operators.subjects import all_subject_rows
 from adfunnel.plans import loads
-from adfunnel.schema import CUSTOMER_COLUMNS, CUSTOMER_PAYLOAD_KEYS, CUSTOMER_SCHEMA, SUBJECTS
+from adfunnel.schema import CUSTOMER_COLUMNS, CUSTOMER_PAYLOAD_KEYS, CUSTOMER_SCHEMA, LOG_SCHEMA, SUBJECTS
 from adfunnel.sources.tables import read_customer_store, read_release_log
 from compare import normalise_rows
 
@@ -201,25 +202,77 @@ def test_audit_counts_rows_and_files(spark, odd, scratch):
         assert r["files"] == len(data_files(targets[r["subject"]], r["bdp_day"]))
 
 
-def test_chunked_split_equals_single_chunk(spark, odd, scratch):
-    one = {n: os.path.join(scratch, "one_" + n) for n in SUBJECTS}
-    many = {n: os.path.join(scratch, "many_" + n) for n in SUBJECTS}
-    a = rows_of(loads.backfill_all_subjects(spark, odd, "2024-03-01", "2024-03-08", one, AS_OF))
-    b = rows_of(loads.backfill_all_subjects(spark, odd, "2024-03-01", "2024-03-08", many, AS_OF, rows_per_job=500))
-    assert a == b
+def test_one_pass_equals_separate_writes(spark, odd, scratch):
+    apart = {n: os.path.join(scratch, n) for n in SUBJECTS}
+    root = os.path.join(scratch, "together")
+    together = loads.subject_paths(root)
+    a = rows_of(loads.backfill_all_subjects(spark, odd, "2024-03-01", "2024-03-08", apart, AS_OF))
+    for _ in range(2):  # a rerun gives the same tables
+        b = rows_of(loads.backfill_all_subjects(spark, odd, "2024-03-01", "2024-03-08", root, AS_OF))
+        assert a == b
     for n, s in SUBJECTS.items():
-        assert rows_of(read_days(spark, one[n], s.schema)) == rows_of(read_days(spark, many[n], s.schema))
-
-
-def test_chunk_days():
-    from adfunnel.plans.ranges import chunk_days
-
-    assert chunk_days({"d3": 5, "d1": 4, "d2": 4, "d4": 20}, 8) == [["d1", "d2"], ["d3"], ["d4"]]
-    assert chunk_days({}, 8) == []
+        assert rows_of(read_days(spark, apart[n], s.schema)) == rows_of(read_days(spark, together[n], s.schema))
+        assert all(len(data_files(together[n], f"2024-03-0{d}")) <= 4 for d in range(1, 8))
+    # a later load of one subject goes on in the same table
+    loads.load_subject_day(spark, odd, "click", DAY, together["click"])
+    assert {r[0] for r in read_days(spark, together["click"], SUBJECTS["click"].schema).select("bdp_day").distinct().collect()} == {
+        DAY, *(f"2024-03-0{d}" for d in range(1, 8))}
+
+
+def test_one_pass_reads_the_log_once(spark, odd):
+    plan = all_subject_rows(read_release_log(spark, odd, [DAY]), AS_OF)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "EqualTo(bdp_day" in plan.replace("In(bdp_day, [2024-03-15])", "EqualTo(bdp_day")
+
+
+@pytest.mark.parametrize("together", [True, False])
+def test_split_reports_only_what_it_wrote(spark, built, scratch, together):
+    targets = scratch if together else {n: os.path.join(scratch, n) for n in SUBJECTS}
+    first = loads.split_subject_day(spark, built, "2024-03-01", targets, AS_OF)
+    assert {r.subject for r in first.select("subject").distinct().collect()} == {"customer", "exposure", "click", "registration"}
+    changed = os.path.join(scratch, "log")  # the same day without its clicks
+    read_release_log(spark, built).where("release_status is distinct from '04'").write.parquet(os.path.join(changed, "release_log.parquet"))
+    again = loads.split_subject_day(spark, changed, "2024-03-01", targets, AS_OF)
+    assert again.where("subject = 'click'").count() == 0 and again.count() > 0
+
+
+@pytest.fixture()
+def catalog(spark, odd, scratch):
+    """The log and the four targets as plain catalog tables; the customer table holds an earlier load."""
+    tag = os.path.basename(scratch).replace("-", "_")
+    tables = {"log": LOG_SCHEMA, **{n: s.schema for n, s in SUBJECTS.items()}}
+    for name, schema in tables.items():
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE {name}_{tag} ({columns}) USING parquet PARTITIONED BY (bdp_day) LOCATION '{scratch}/{name}'")
+    insert_days(read_release_log(spark, odd), f"log_{tag}")
+    insert_days(read_customer_store(spark, odd), f"customer_{tag}")
+    yield {name: CatalogTable(f"{name}_{tag}") for name in tables}
+    for name in tables:
+        spark.sql(f"DROP TABLE {name}_{tag}")
+
+
+def test_catalog_load(spark, odd, catalog, scratch):
+    stored = normalise_rows(tuple(r) for r in read_customer_store(spark, odd).collect())
+    days = sorted(r[0] for r in read_release_log(spark, odd).select("bdp_day").distinct().collect())
+    report = rows_of(loads.load_whole_log(spark, catalog["log"], catalog, AS_OF))
+    held = {name: rows_of(spark.table(catalog[name].name).select(*s.columns)) for name, s in SUBJECTS.items()}
+    for name, subject in SUBJECTS.items():
+        want = rows_of(loads.load_subject_days(spark, odd, name, days, os.path.join(scratch, "path", name), AS_OF))
+        if name == "customer":  # days that the log lacks stay
+            loaded = {row[-1] for row in want}
+            want += normalise_rows(row for row in stored.elements() if row[-1] not in loaded)
+        assert held[name] == want
+        assert all(len(data_files(os.path.join(scratch, name), d)) <= 4 for d in {row[-1] for row in want} & set(days))
+    counted = [(name, day) for name, rows in held.items() for day in {row[-1] for row in rows}]
+    assert sorted(row[:2] for row in report.elements()) == sorted(counted)
+    # day by day, newest first, over the loaded tables: nothing changes
+    for name in SUBJECTS:
+        for day in days[:1:-9]:
+            loads.load_subject_day(spark, catalog["log"], name, day, catalog[name], AS_OF)
+        assert rows_of(spark.table(catalog[name].name).select(*SUBJECTS[name].columns)) == held[name]
 
 
 def test_loads_into_catalog_tables(spark, odd, scratch):
-    from adfunnel.operators.sinks import CatalogTable, create_day_table
+    from adfunnel.operators.sinks import create_day_table
 
     name = "dw_click_" + os.path.basename(scratch).replace("-", "_")
     table = CatalogTable(name)
