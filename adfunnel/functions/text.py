@@ -23,4 +23,4 @@ def digits_only(c: Column | str) -> Column:
 
 def only_zeros_and_dashes(c: Column | str) -> Column:
     """True for placeholder ids such as 00000000-0000-0000-0000-000000000000."""
-    return _as_column(c).rlike("^[0-]+$")
+    return _as_column(c).rlike(r"^[0-]*\z")

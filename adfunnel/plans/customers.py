@@ -16,7 +16,7 @@ from adfunnel.schema import CUSTOMER, CUSTOMER_COLUMNS
 from adfunnel.sources.tables import read_customer_store, read_release_log
 
 # A decimal number: optional minus sign, digits, optional point and digits.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def target_rows(log: DataFrame, keys: list[str], as_of=None, with_age: bool = False) -> DataFrame:
@@ -137,7 +137,7 @@ def customer_data_mart(spark: SparkSession, tables: str) -> DataFrame:
     """Daily customer mart from the stored customer subject table.
 
     Per day, cleaned channel, age band and gender: distinct target sessions,
-    distinct devices, rows, and the share of rows with a usable age.
+    distinct devices, and rows.
     """
     store = read_customer_store(spark, tables)
     keyed = store.select(

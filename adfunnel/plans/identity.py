@@ -12,7 +12,7 @@ from adfunnel.operators.stages import status_is
 from adfunnel.sources.tables import read_release_log
 
 # A complete 18-character ID: 17 ASCII digits and a check digit or X.
-FULL_ID_PATTERN = "^[0-9]{17}[0-9X]$"
+FULL_ID_PATTERN = "^[0-9]{17}[0-9X]\\z"
 
 
 def identity_links(log: DataFrame) -> DataFrame:

@@ -112,18 +112,23 @@ def upsert_registered_users(
     fresh = summarize_registrations(facts.join(touched, "phone", "left_semi")).withColumn(
         "bucket", key_bucket("phone", buckets)
     )
-    columns = [f.name for f in REGISTERED_USER_SCHEMA.fields]
-    finish_replacement(spark, users_path, REGISTERED_USER_SCHEMA, "bucket")
-    if existing_columns(spark, users_path) is not None:
-        stored = read_table(spark, users_path, REGISTERED_USER_SCHEMA)
-        kept = stored.join(touched, "phone", "left_anti").join(
-            fresh.select("bucket").distinct(), "bucket", "left_semi"
-        )
-        merged = kept.select(*columns).unionByName(fresh.select(*columns))
-    else:
-        merged = fresh.select(*columns)
-    replace_partitions(merged, users_path, "bucket")
-    return read_whole(spark, users_path, REGISTERED_USER_SCHEMA, "bucket").select(*REGISTERED_USER_COLUMNS)
+    return replace_keys(fresh, touched, users_path, REGISTERED_USER_SCHEMA, "phone").select(*REGISTERED_USER_COLUMNS)
+
+
+def replace_keys(fresh: DataFrame, touched: DataFrame, path: str, schema: T.StructType, key: str) -> DataFrame:
+    """Put ``fresh`` in the place of all rows whose ``key`` is in ``touched``; returns the whole table.
+
+    The table at ``path`` is partitioned by ``bucket``, and only the buckets of ``fresh`` are rewritten.
+    """
+    spark = fresh.sparkSession
+    merged = fresh.select(*schema.names)
+    finish_replacement(spark, path, schema, "bucket")
+    if existing_columns(spark, path) is not None:
+        stored = read_table(spark, path, schema).join(touched, key, "left_anti")
+        kept = stored.join(fresh.select("bucket").distinct(), "bucket", "left_semi")
+        merged = kept.select(*schema.names).unionByName(merged)
+    replace_partitions(merged, path, "bucket")
+    return read_whole(spark, path, schema, "bucket")
 
 
 def latest_target_rows(log: DataFrame, as_of=None) -> DataFrame:
