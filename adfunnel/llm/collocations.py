@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adfunnel.llm.shared import frugal, read_table, stored
+from adfunnel.llm.shared import byte_groups, frugal, read_table, stored
 
 LONGEST = 5  # words in a phrase
 LEAST = 100  # occurrences of a phrase
@@ -46,9 +46,7 @@ def _text_groups(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
     """(language, texts) of a batch with the columns lang and text, a few megabytes at once."""
     for lang in pc.unique(batch.column("lang")):
         texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang)).cast(pa.large_binary())
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        groups = np.flatnonzero(np.diff(ends // BYTES)) + 1
-        for start, end in zip([0, *groups], [*groups, len(texts)], strict=True):
+        for start, end in byte_groups(texts, BYTES):
             yield lang.as_py(), texts.slice(start, end - start)
 
 

@@ -3,14 +3,13 @@
 The model file is a protobuf message. Its pieces, scores and normaliser settings are
 read from it and rebuilt as a tokenizer of the tokenizers library, which encodes batches
 on several threads. Unigram models keep their scores; for BPE models the merges follow
-from the scores. Every word is also encoded by the sentencepiece library, to prove that
+from the scores. Everything is also encoded by the sentencepiece library, to prove that
 the two agree.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Iterator
 from itertools import chain
@@ -20,18 +19,19 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from adfunnel.llm.shared import frugal, read_table
+from adfunnel.llm.shared import byte_groups, frugal, read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
 UNIGRAM, BPE = 1, 2
 UNKNOWN, BYTE = 2, 6  # types of pieces
-CHUNK = 1 << 20  # characters encoded at once
+CHUNK = 1 << 22  # bytes of texts encoded at once; a longer text is encoded alone
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -116,104 +116,134 @@ def build_tokenizer(model: Model) -> Tokenizer:
     return tokenizer
 
 
+Encoded = tuple[pa.ListArray, np.ndarray, np.ndarray]  # ids of each text, whether they decode to it, whether the libraries agree
+
+
+class TextEncoder:
+    """Encodes whole texts, once with each library."""
+
+    def __init__(self, content: bytes, threads: int = 1):
+        self.tokenizer = build_tokenizer(parse_model(content))
+        self.reference = sentencepiece.SentencePieceProcessor(model_proto=content)
+        self.threads = threads
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        texts = texts.to_pylist()
+        ids = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        back = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        known = self.reference.encode(texts, num_threads=self.threads)
+        same = lambda a, b: np.array([x == y for x, y in zip(a, b, strict=True)], bool)
+        return pa.array(ids, pa.list_(pa.int32())), same(back, texts), same(ids, known)
+
+
+def _runs(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Texts cut before each space that follows another character; text i has the pieces bounds[i] to bounds[i + 1]."""
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[: len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: ends[-1]]
+    space = data == ord(" ")
+    start = space.copy()
+    start[1:] &= ~space[:-1]
+    start[ends[:-1][ends[:-1] < ends[-1]]] = True
+    places = np.flatnonzero(start)
+    pieces = pa.LargeStringArray.from_buffers(len(places), pa.py_buffer(np.append(places, len(data))), pa.py_buffer(data))
+    return pieces.dictionary_encode(), np.searchsorted(places, ends)
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words.
 
-    Where no piece runs on from one word into the next, a text's ids are those of its
-    words one after the other, and the same holds for decoding. With other models a
-    whole text is one word.
+    This is for models whose normaliser only turns spaces into the marker, and where no piece runs on from one
+    word into the next. A text's ids are then those of its words one after the other, and the same
+    holds for decoding, so it is enough to encode each word once with each library.
     """
 
-    REMEMBERED = 1 << 18
+    REMEMBERED = 1 << 19
     WORDS = 1000  # encoded in one go by a thread
 
     def __init__(self, content: bytes, threads: int = 1):
-        model = parse_model(content)
+        self.prefix = parse_model(content).dummy_prefix
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=content)
         self.threads = threads
-        self.normalizer = build_tokenizer(model).normalizer
-        self.plain = not model.charsmap and not model.squeeze_spaces and model.dummy_prefix
-        self.core = build_tokenizer(model)
+        self.core = build_tokenizer(parse_model(content))
         self.core.normalizer = None
         self.core.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()])
-        separate = not any(SPACE in text.lstrip(SPACE) for text, _, _ in model.pieces)
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if separate else r"(?s).+")
-        self.prefix = model.dummy_prefix
         self.ids: dict[str, bytes] = {}  # as numbers of four bytes
         self.changed: set[str] = set()  # words that don't decode to themselves
         self.disputed: set[str] = set()  # words that the sentencepiece library encodes otherwise
 
-    def normal(self, text: str) -> str:
-        if self.plain:  # what the normaliser would do, without its bookkeeping
-            return SPACE + text.replace(" ", SPACE) if text else ""
-        return self.normalizer.normalize_str(text)
+    @staticmethod
+    def fits(model: Model) -> bool:
+        return not (model.charsmap or model.squeeze_spaces or any(SPACE in text.lstrip(SPACE) for text, _, _ in model.pieces))
 
     def remember(self, words: list[str]) -> None:
         """Encode new words, decode them again and compare the ids with the sentencepiece library's."""
         lists = [words[i : i + self.WORDS] for i in range(0, len(words), self.WORDS)]
-        encoded = self.core.encode_batch(lists, is_pretokenized=True, add_special_tokens=False)
+        encoded = self.core.encode_batch_fast(lists, is_pretokenized=True, add_special_tokens=False)
         decoded = self.core.decode_batch([e.ids for e in encoded], skip_special_tokens=False)
         for own, e, back in zip(lists, encoded, decoded, strict=True):
-            ids = np.array(e.ids, np.int32).tobytes()
-            ends = (4 * np.searchsorted(np.array(e.word_ids), np.arange(len(own) + 1))).tolist()
-            self.ids.update((w, ids[a:b]) for w, a, b in zip(own, ends, ends[1:], strict=False))
+            joined = "".join(own).replace(SPACE, " ")
             plain = [w.replace(SPACE, " ") for w in own]
-            if "".join(plain) != back:
-                each = self.core.decode_batch([np.frombuffer(self.ids[w], np.int32).tolist() for w in own], skip_special_tokens=False)
-                self.changed.update(w for w, text, again in zip(own, plain, each, strict=True) if text != again)
             # The library puts the prefix before each word again.
             known = self.reference.encode([w[self.prefix :] for w in plain], num_threads=self.threads)
-            known = [k or [self.reference.piece_to_id(w)] for w, k in zip(own, known, strict=True)]  # a space alone
-            if list(chain.from_iterable(known)) != e.ids:
+            if not all(known):  # a space alone
+                known = [k or [self.reference.piece_to_id(w)] for w, k in zip(own, known, strict=True)]
+            same = list(chain.from_iterable(known)) == e.ids
+            sizes = known if same else [self.core.encode(w, add_special_tokens=False).ids for w in own]
+            ends = np.cumsum([0, *map(len, sizes)])
+            ids, ends = np.array(e.ids, np.int32).tobytes(), (4 * ends).tolist()
+            self.ids.update(zip(own, [ids[a:b] for a, b in zip(ends, ends[1:], strict=False)], strict=True))
+            if joined != back:
+                each = self.core.decode_batch([np.frombuffer(self.ids[w], np.int32).tolist() for w in own], skip_special_tokens=False)
+                self.changed.update(w for w, text, again in zip(own, plain, each, strict=True) if text != again)
+            if not same:
                 self.disputed.update(w for w, k in zip(own, known, strict=True) if np.array(k, np.int32).tobytes() != self.ids[w])
 
-    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool], list[bool]]:
-        """Ids of each text, whether they decode to it, and whether the sentencepiece library agrees."""
+    def encode(self, texts: pa.Array) -> Encoded:
         if len(self.ids) > self.REMEMBERED:
             for known in (self.ids, self.changed, self.disputed):
                 known.clear()
-        normal = [self.normal(text) for text in texts]
-        words = [self.words.findall(text) for text in normal]
-        self.remember(list(set(chain.from_iterable(words)) - self.ids.keys()))
-        decodes = [
-            n.replace(SPACE, " ")[self.prefix :] == text and self.changed.isdisjoint(own)
-            for n, text, own in zip(normal, texts, words, strict=True)
-        ]
-        agrees = [self.disputed.isdisjoint(own) for own in words]
-        return [b"".join(map(self.ids.__getitem__, own)) for own in words], decodes, agrees
+        texts = texts.cast(pa.large_string())
+        marked = pc.match_substring(texts, SPACE).to_numpy(zero_copy_only=False)  # the marker itself comes back as a space
+        before = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", " " if self.prefix else "").cast(pa.large_string())
+        spaced = pc.binary_join_element_wise(before, pc.replace_substring(texts, SPACE, " "), pa.scalar("", pa.large_string()))
+        runs, bounds = _runs(spaced)
+        words = pc.replace_substring(runs.dictionary, " ", SPACE).to_pylist()
+        self.remember([w for w in words if w not in self.ids])
+        own = [self.ids[w] for w in words]
+        ends = np.cumsum([0, *map(len, own)]) // 4
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(own), np.int32)))
+        every = lists.take(runs.indices)
+        ids = pa.ListArray.from_arrays(every.offsets.take(pa.array(bounds)), every.values)
+
+        def without(odd: set[str]) -> np.ndarray:
+            found = np.array([w in odd for w in words], bool)[runs.indices.to_numpy()] if odd else np.zeros(len(runs), bool)
+            return np.diff(np.append(0, found.cumsum())[bounds]) == 0
+
+        return ids, without(self.changed) & ~marked, without(self.disputed)
 
 
 def encode_documents(documents: DataFrame, model_file: str, threads: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, ids, n_tokens, decodes, agrees) for every document.
 
     ``decodes`` says whether decoding the ids gives the text back, ``agrees`` whether the
-    sentencepiece library gives the same ids for every word. Normalisation may change a text, which
+    sentencepiece library gives the same ids. Normalisation may change a text, which
     then doesn't decode to itself. Whole texts are encoded; null and empty ones have no
-    ids. The model file is read here and travels with the job.
+    ids, repeated rows are encoded alike, and an empty table gives an empty one. The model file is read here and travels with the job.
     """
     content = Path(model_file).read_bytes()
+    kind = WordEncoder if WordEncoder.fits(parse_model(content)) else TextEncoder
     key_type = documents.schema[key].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
-        encoder = WordEncoder(content, threads)
-
-        def chunk(keys: pa.Array, texts: list[str]) -> pa.RecordBatch:
-            ids, decodes, agrees = encoder.encode(texts)
-            ends = np.cumsum([0, *[len(own) // 4 for own in ids]]).astype(np.int32)
-            flat = np.frombuffer(b"".join(ids), np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-            return pa.RecordBatch.from_arrays([keys, lists, pa.array(np.diff(ends)), pa.array(decodes), pa.array(agrees)], names)
-
+        encoder = kind(content, threads)
         names = [key, "ids", "n_tokens", "decodes", "agrees"]
         for batch in batches:
-            texts, start, size = [], 0, 0
-            for i, value in enumerate(batch.column(1)):
-                texts.append(value.as_py() or "")
-                size += len(texts[-1])
-                if size >= CHUNK or i + 1 == batch.num_rows:
-                    yield chunk(batch.column(0).slice(start, len(texts)), texts)
-                    texts, start, size = [], i + 1, 0
+            for start, end in byte_groups(batch.column(1), CHUNK):
+                part = batch.slice(start, end - start)
+                ids, decodes, agrees = encoder.encode(part.column(1).fill_null(""))
+                columns = [part.column(0), ids, pc.list_value_length(ids), pa.array(decodes), pa.array(agrees)]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return documents.select(key, text).mapInArrow(
         frugal(encode), f"`{key}` {key_type}, ids array<int>, n_tokens int, decodes boolean, agrees boolean"

@@ -8,7 +8,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +81,14 @@ def frugal(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Ite
     return run
 
 
+def byte_groups(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of ``texts`` with about ``size`` bytes together; a longer text stands alone."""
+    if len(texts):
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = (np.flatnonzero(np.diff(ends // size)) + 1).tolist()
+        yield from zip([0, *cuts], [*cuts, len(texts)], strict=True)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with as many underscores added as it takes to differ from all columns."""
     taken = {c.lower() for c in df.columns}

@@ -1,10 +1,13 @@
 """Scores on held-out documents, and token ids against the reference library."""
 
 import os
+import struct
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
+from adfunnel.llm import sentence_pieces
 from adfunnel.llm.quality_ranking import score_quality
 from adfunnel.llm.sentence_pieces import decode_pieces, default_model_file, encode_documents
 from adfunnel.llm.toxicity import Restorer, character_model, score_toxicity
@@ -50,3 +53,41 @@ def test_ids_match_the_reference_and_decode(documents):
     known = sentencepiece.SentencePieceProcessor(model_file=default_model_file())
     rows = encoded.withColumn("back", decode_pieces(encoded["ids"], default_model_file())).collect()
     assert {r.doc_id: (r.ids, r.back, r.agrees) for r in rows} == {i: (known.encode(t or ""), t or "", True) for i, t in enumerate(texts)}
+
+
+def message(*fields):
+    """A protobuf message of (number, value) pairs."""
+    out = b""
+    for number, value in fields:
+        if isinstance(value, float):
+            out += bytes([number << 3 | 5]) + struct.pack("<f", value)
+        elif isinstance(value, int):
+            out += varint(number << 3) + varint(value)
+        else:
+            out += varint(number << 3 | 2) + varint(len(value)) + value
+    return out
+
+
+def varint(value):
+    return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + varint(value >> 7)
+
+
+def unigram_model(squeeze):
+    """A small model made up for the test, without or with squeezed spaces."""
+    pieces = [("<unk>", 0.0, 2), ("▁", -3.0, 1), *[(c, -4.0, 1) for c in "abc"], ("▁ab", -2.0, 1), ("bc", -2.5, 1), ("a▁b", -1.0, 1)]
+    pieces = [(1, message((1, text.encode()), (2, score), (3, kind))) for text, score, kind in pieces]
+    return message(*pieces, (2, message((3, 1))), (3, message((3, 1), (4, squeeze))))
+
+
+@pytest.mark.parametrize("squeeze", [0, 1])
+def test_whole_texts_are_compared_where_the_normaliser_matters(documents, tmp_path, monkeypatch, squeeze):
+    file = tmp_path / "m.model"
+    file.write_bytes(unigram_model(squeeze))
+    texts = ["ab  abc", "a b", " c", "", None, "abcd"]
+    known = sentencepiece.SentencePieceProcessor(model_file=str(file))
+    rows = encode_documents(documents(*texts), str(file)).collect()
+    assert {r.doc_id: (r.ids, r.agrees) for r in rows} == {i: (known.encode(t or ""), True) for i, t in enumerate(texts)}
+    right = sentence_pieces.parse_model
+    monkeypatch.setattr(sentence_pieces, "parse_model", lambda content: right(content)._replace(squeeze_spaces=not squeeze))
+    encoder = sentence_pieces.TextEncoder(file.read_bytes())
+    assert encoder.encode(pa.array(["ab  abc", "a b"]))[2].tolist() == [False, True]
