@@ -32,16 +32,19 @@ def _file_system(spark: SparkSession, path: str):
     return new_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), new_path
 
 
+def staged_folders(spark: SparkSession, path: str) -> list[str]:
+    """All staged folders in the table, also those of replacements that were never published or are in place."""
+    fs, new_path = _file_system(spark, path)
+    if not fs.exists(new_path(path)):
+        return []
+    folders = [entry.getPath() for entry in fs.listStatus(new_path(path))]
+    return [folder.toString() for folder in folders if folder.getName().startswith(STAGED)]
+
+
 def unfinished_replacement(spark: SparkSession, path: str) -> str | None:
     """The staged folder of a replacement that was published but is not fully in place."""
     fs, new_path = _file_system(spark, path)
-    if not fs.exists(new_path(path)):
-        return None
-    for entry in fs.listStatus(new_path(path)):
-        folder = entry.getPath()
-        if folder.getName().startswith(STAGED) and fs.exists(new_path(folder, PUBLISHED)):
-            return folder.toString()
-    return None
+    return next((folder for folder in staged_folders(spark, path) if fs.exists(new_path(folder, PUBLISHED))), None)
 
 
 def by_partition(partition_col: str) -> Callable[[DataFrame], DataFrame]:
