@@ -2,8 +2,8 @@
 
 Every place in a text where a word starts is a suffix, of which the first five words
 count. A first pass counts the words, and how many suffixes fall to each of about a million
-buckets by their leading two words. A bucket below the least count can't hold a frequent
-phrase and is abandoned there and then. The suffixes of the others are routed to parts by
+buckets by their leading two words. A suffix ends before the first word that is too rare for any
+frequent phrase, and is abandoned if fewer than two words are left. The others are routed to parts by
 bucket, so that all suffixes with the same leading words meet, and each part is sorted by
 a multikey quicksort: three-way partitions around a pivot word, first by the first
 word, then by the next. The size of a partition of equal words is the count of that
@@ -33,6 +33,9 @@ PART = 500_000  # suffixes sorted together, about
 SPLIT = 4_000_000  # a bucket with more suffixes is split
 BYTES = 1 << 21  # of texts handled at once; a longer text is handled alone
 
+SHORT = 1 << 20  # words that travel under a short name; others are spelled out
+DIGITS = [chr(c) for c in range(33, 127)]  # of short names
+
 SPACE, BREAK = 1, 2
 KIND = np.zeros(256, np.uint8)
 KIND[list(b" \t")] = SPACE
@@ -108,8 +111,53 @@ def count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 COUNT_NAMES = ["lang", "word", "bucket", "n"]
 
 
+def _short_name(number: int) -> str:
+    """A tab, which no word contains, and the number in as few signs as possible."""
+    name = ""
+    while True:
+        number, digit = divmod(number, len(DIGITS))
+        name = DIGITS[digit] + name
+        if not number:
+            return "\t" + name
+        number -= 1
+
+
+class Names:
+    """Short names for the most common words of each language.
+
+    ``complete`` says that all frequent words have one, so that any other word is too rare.
+    """
+
+    def __init__(self, words: pa.Table, complete: bool):
+        self.complete = complete
+        langs = words["lang"].to_numpy()
+        self.words = {lang: words["word"].combine_chunks().filter(pa.array(langs == lang)) for lang in set(langs)}
+        longest = max(map(len, self.words.values()), default=0)
+        self.names = pa.array([_short_name(i) for i in range(longest)], pa.string())
+        self.nothing = pa.array([], pa.string())
+
+    def of(self, lang: str, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """What stands for each word, and whether it may be frequent."""
+        number = pc.index_in(words, value_set=self.words.get(lang, self.nothing))
+        spelled = pc.binary_join_element_wise(" ", words, "")
+        frequent = number.is_valid().to_numpy(zero_copy_only=False) | (not self.complete)
+        return pc.coalesce(self.names.take(number), spelled), frequent
+
+    def back(self, lang: str, tokens: list[str]) -> str:
+        """The phrase that a suffix's tokens stand for."""
+        words = self.words.get(lang, self.nothing)
+        return " ".join(words[self.number(t)].as_py() if t.startswith("\t") else t for t in tokens)
+
+    @staticmethod
+    def number(name: str) -> int:
+        number = -1
+        for sign in name[1:]:
+            number = (number + 1) * len(DIGITS) + ord(sign) - ord(DIGITS[0])
+        return number
+
+
 class Routes:
-    """Part for each bucket; 0 for those abandoned, and negative parts for buckets that are split."""
+    """Part for each bucket; negative parts for buckets that are split."""
 
     def __init__(self, buckets: np.ndarray, totals: np.ndarray):
         self.part = np.zeros(1 << BUCKET_BITS, np.int64)
@@ -125,8 +173,8 @@ class Routes:
         return np.where(part < 0, part + (suffixes % ways.astype(np.uint64)).astype(np.int64), part)
 
 
-def _routed_suffixes(routes: Routes):
-    """(part, lang, suffix, n): suffixes of two words or more that no abandoned bucket holds, equal ones of a batch together."""
+def _routed_suffixes(routes: Routes, names_of_words: Names):
+    """(part, lang, suffix, n): suffixes of two words or more that may be frequent, equal ones of a batch together."""
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,10 +183,9 @@ def _routed_suffixes(routes: Routes):
                 if len(words) < 2:
                     continue
                 hashes, codes = _word_hashes(words), words.indices.to_numpy()
-                pair = np.append(pieces[1:] == pieces[:-1], False)
-                buckets = np.zeros(len(codes), np.int64)
-                buckets[pair] = _buckets(lang, hashes[pair], hashes[1:][pair[:-1]])
-                live = pair & (routes.part[buckets] != 0)  # a longer phrase needs each of its pairs
+                tokens, frequent = names_of_words.of(lang, words.dictionary)
+                frequent = frequent[codes]
+                live = np.append((pieces[1:] == pieces[:-1]) & frequent[1:] & frequent[:-1], False)  # goes on to the next word
                 place, last = np.flatnonzero(live), len(codes) - 1
                 on = np.ones(len(place), bool)
                 columns, whole = [], np.zeros(len(place), np.uint64)
@@ -148,11 +195,12 @@ def _routed_suffixes(routes: Routes):
                     at = np.minimum(place + k, last)
                     columns.append(pa.array(codes[at], mask=~on))
                     whole = (whole + hashes[at] * on) * MIX
-                part = pa.array(routes.of(buckets[place], whole >> np.uint64(20)))
+                buckets = _buckets(lang, hashes[place], hashes[np.minimum(place + 1, last)])
+                part = pa.array(routes.of(buckets, whole >> np.uint64(20)))
                 names = [f"w{k}" for k in range(LONGEST)]
                 equal = pa.table([part, *columns], ["part", *names]).group_by(["part", *names]).aggregate([([], "count_all")])
-                texts_of = [words.dictionary.take(equal[name].combine_chunks()) for name in names]
-                joined = pc.binary_join_element_wise(*texts_of, " ", null_handling="skip")
+                texts_of = [tokens.take(equal[name].combine_chunks()) for name in names]
+                joined = pc.binary_join_element_wise(*texts_of, "", null_handling="skip")
                 for found in pa.table(
                     [equal["part"], pa.array([lang] * len(equal)), joined, equal["count_all"]], ["part", "lang", "suffix", "n"]
                 ).to_batches():
@@ -184,9 +232,10 @@ def frequent_prefixes(words: np.ndarray, n: np.ndarray, least: int) -> Iterator[
                 waiting.append((same, depth + 1))
 
 
-def _sorted_part(least: int):
+def _sorted_part(least: int, names_of_words: Names):
     def count(key: tuple[pa.Scalar], part: pa.Table) -> pa.Table:
-        split = pc.split_pattern(part["suffix"].combine_chunks(), " ")
+        spaced = pc.replace_substring(part["suffix"].combine_chunks(), "\t", " \t")
+        split = pc.split_pattern(pc.utf8_slice_codeunits(spaced, 1), " ")
         encoded = split.flatten().dictionary_encode()
         sizes = pc.list_value_length(split).to_numpy()
         row = np.repeat(np.arange(len(split)), sizes)
@@ -196,9 +245,11 @@ def _sorted_part(least: int):
         enough = least if key[0].as_py() > 0 else 1
         found = [f for f in frequent_prefixes(words, part["n"].to_numpy(), enough) if f[1] > 2]
         rows, lengths, counts = (np.array(x, np.int64) for x in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 3
-        phrases = [" ".join(encoded.dictionary.take(pa.array(words[r, 1:size])).to_pylist()) for r, size in zip(rows, lengths, strict=True)]
+        langs = part["lang"].take(pa.array(rows))
+        tokens = [encoded.dictionary.take(pa.array(words[r, 1:size])).to_pylist() for r, size in zip(rows, lengths, strict=True)]
+        phrases = [names_of_words.back(lang, own) for lang, own in zip(langs.to_pylist(), tokens, strict=True)]
         return pa.table(
-            [part["lang"].take(pa.array(rows)), pa.array(phrases, pa.string()), pa.array(lengths - 1, pa.int32()), pa.array(counts)],
+            [langs, pa.array(phrases, pa.string()), pa.array(lengths - 1, pa.int32()), pa.array(counts)],
             ["lang", "phrase", "size", "a"],
         )
 
@@ -212,10 +263,13 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST) -> tuple[DataFram
     counts = stored(texts.mapInArrow(frugal(count_words_and_pairs), "lang string, word string, bucket int, n long"), "word-counts")
     words = stored(counts.where("word is not null").groupBy("lang", "word").agg(F.sum("n").alias("a")), "words")
     totals = stored(words.groupBy("lang").agg(F.sum("a").alias("n")), "language-totals")
-    pairs = counts.where("bucket is not null").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
+    pairs = counts.where("bucket is not null").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     routes = Routes(pairs["bucket"].to_numpy(), pairs["n"].to_numpy())
-    suffixes = texts.mapInArrow(_routed_suffixes(routes), "part long, lang string, suffix string, n long")
-    phrases = suffixes.groupBy("part").applyInArrow(_sorted_part(least), "lang string, phrase string, size int, a long")
+    frequent = words.where(F.col("a") >= least)
+    common = frequent.orderBy(F.desc("a"), "lang", "word").limit(SHORT).select("lang", "word").toArrow()
+    names = Names(common, complete=frequent.count() <= SHORT)
+    suffixes = texts.mapInArrow(_routed_suffixes(routes, names), "part long, lang string, suffix string, n long")
+    phrases = suffixes.groupBy("part").applyInArrow(_sorted_part(least, names), "lang string, phrase string, size int, a long")
     phrases = phrases.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a"))
     single = words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "a")
     return stored(phrases.union(single).where(F.col("a") >= least), "frequent-phrases"), totals

@@ -49,9 +49,10 @@ def texts():
     return [*rows, ("en", None), (None, ""), ("de", " \t\n"), ("en", "long words here " * 3000), *rows[:40]]
 
 
-@pytest.mark.parametrize("split", [4_000_000, 50])
-def test_equals_a_count_by_hand(spark, texts, monkeypatch, split):
+@pytest.mark.parametrize(("split", "short"), [(4_000_000, 1 << 20), (50, 1 << 20), (4_000_000, 20)])
+def test_equals_a_count_by_hand(spark, texts, monkeypatch, split, short):
     monkeypatch.setattr(c, "SPLIT", split)
+    monkeypatch.setattr(c, "SHORT", short)
     monkeypatch.setattr(c, "PART", 500)
     docs = spark.createDataFrame(texts, "lang string, text string").withColumns({"n": F.lit(1), "part": F.lit("x"), "word": F.lit(2)})
     got = sorted(map(tuple, c.collocations(docs, most=40, least=7).collect()))
@@ -65,6 +66,12 @@ def test_scores_beyond_64_bits_are_exact(spark):
     assert c.scored_phrases(frequent, totals).first().score == 1000 * a * n // (l * r)
 
 
+def test_short_names_are_told_apart():
+    numbers = [*range(20_000), 830_583, 830_584, 900_000]
+    names = [c._short_name(i) for i in numbers]
+    assert len(set(names)) == len(names) and [c.Names.number(n) for n in names] == numbers
+
+
 def test_quicksort_counts_beginnings():
     draw = np.random.default_rng(3)
     words, n = draw.integers(0, 4, (500, 4)), draw.integers(1, 3, 500)
