@@ -24,13 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adfunnel.llm.shared import byte_groups, frugal, read_table, stored
+from adfunnel.llm.shared import byte_groups, frugal, read_table, release_memory, stored
 
 LONGEST = 5  # words in a phrase
 LEAST = 100  # occurrences of a phrase
 BUCKET_BITS = 20
 PART = 500_000  # suffixes sorted together, about
-SPLIT = 4_000_000  # a bucket with more suffixes is split
+SPLIT = 1_000_000  # a bucket with more suffixes is split
 BYTES = 1 << 21  # of texts handled at once; a longer text is handled alone
 
 SHORT = 1 << 20  # words that travel under a short name; others are spelled out
@@ -235,11 +235,12 @@ def frequent_prefixes(words: np.ndarray, n: np.ndarray, least: int) -> Iterator[
 def _sorted_part(least: int, names_of_words: Names):
     def count(key: tuple[pa.Scalar], part: pa.Table) -> pa.Table:
         spaced = pc.replace_substring(part["suffix"].combine_chunks(), "\t", " \t")
+        release_memory()  # of the part before
         split = pc.split_pattern(pc.utf8_slice_codeunits(spaced, 1), " ")
         encoded = split.flatten().dictionary_encode()
         sizes = pc.list_value_length(split).to_numpy()
         row = np.repeat(np.arange(len(split)), sizes)
-        words = np.full((len(split), LONGEST + 1), -1, np.int64)
+        words = np.full((len(split), LONGEST + 1), -1, np.int32)
         words[:, 0] = part["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
         words[row, 1 + np.arange(len(row)) - np.repeat(sizes.cumsum() - sizes, sizes)] = encoded.indices.to_numpy()
         enough = least if key[0].as_py() > 0 else 1

@@ -64,6 +64,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give memory that this process no longer uses back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def frugal(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """``function`` over the batches of a partition, which afterwards gives unused memory back to the system.
 
@@ -73,10 +81,7 @@ def frugal(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Ite
     @functools.wraps(function)
     def run(batches: Iterator) -> Iterator:
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
-        if trim:
-            trim(0)
+        release_memory()
 
     return run
 
