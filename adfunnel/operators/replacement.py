@@ -32,11 +32,16 @@ def _file_system(spark: SparkSession, path: str):
     return new_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), new_path
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, new_path = _file_system(spark, path)
+    return fs.exists(new_path(path))
+
+
 def staged_folders(spark: SparkSession, path: str) -> list[str]:
     """All staged folders in the table, also those of replacements that were never published or are in place."""
-    fs, new_path = _file_system(spark, path)
-    if not fs.exists(new_path(path)):
+    if not folder_exists(spark, path):
         return []
+    fs, new_path = _file_system(spark, path)
     folders = [entry.getPath() for entry in fs.listStatus(new_path(path))]
     return [folder.toString() for folder in folders if folder.getName().startswith(STAGED)]
 

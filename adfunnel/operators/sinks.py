@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from adfunnel.operators.replacement import finish_replacement, read_whole
+from adfunnel.operators.replacement import finish_replacement, folder_exists, read_whole
 from adfunnel.schema import DAY_COL
 from adfunnel.sources.tables import CatalogTable, read_named_table
 
@@ -34,10 +34,12 @@ WRITE_MODES = ("overwrite", "append")
 
 def existing_columns(spark: SparkSession, path: str) -> list[str] | None:
     """Column names of the table stored at ``path``, or None when there is none yet."""
+    if not folder_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path).columns
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no data in it
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # no data in it
             return None
         raise
 
