@@ -29,9 +29,9 @@ from adfunnel.llm.shared import byte_groups, frugal, read_table, release_memory,
 LONGEST = 5  # words in a phrase
 LEAST = 100  # occurrences of a phrase
 BUCKET_BITS = 20
-PART = 500_000  # suffixes sorted together, about
+PART = 125_000  # suffixes sorted together, about
 SPLIT = 1_000_000  # a bucket with more suffixes is split
-BYTES = 1 << 21  # of texts handled at once; a longer text is handled alone
+BYTES = 1 << 20  # of texts handled at once; a longer text is handled alone
 
 SHORT = 1 << 20  # words that travel under a short name; others are spelled out
 DIGITS = [chr(c) for c in range(33, 127)]  # of short names
