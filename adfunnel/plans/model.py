@@ -10,8 +10,10 @@ run distributed.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+import uuid
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from adfunnel.functions.clock import MS_PER_DAY, MS_PER_HOUR
 from adfunnel.functions.idcard import age, age_band, gender
 from adfunnel.functions.payload import payload_map
 from adfunnel.functions.text import clean_channel
+from adfunnel.operators.components import require_checkpoint_dir
 from adfunnel.operators.stages import status_in, status_is
 from adfunnel.sources.tables import read_release_log
 
@@ -87,11 +90,23 @@ def propensity_pipeline() -> Pipeline:
     return Pipeline(stages=idx + [ohe, vec, lr])
 
 
+def without_summary(model: PipelineModel, folder: str) -> PipelineModel:
+    """The fitted pipeline with its regression saved to ``folder`` and loaded again.
+
+    A freshly fitted regression holds a training summary and, in it, the session. Spark can't
+    send that to executors once the session has observed any other query's metrics.
+    """
+    path = f"{folder.rstrip('/')}/click-model-{uuid.uuid4().hex[:12]}"
+    model.stages[-1].save(path)
+    return PipelineModel([*model.stages[:-1], LogisticRegressionModel.load(path)])
+
+
 def score_sessions(features: DataFrame, split_day: str):
     """Fit on sessions exposed before ``split_day``; score the rest. Returns (model, scored frame)."""
     train = features.where(F.col("exposed_day") < F.lit(split_day))
     test = features.where(F.col("exposed_day") >= F.lit(split_day))
-    model = propensity_pipeline().fit(train)
+    folder = require_checkpoint_dir(features.sparkSession)
+    model = without_summary(propensity_pipeline().fit(train), folder)
     scored = model.transform(test).select(
         "release_session", "label", vector_to_array("probability")[1].alias("p_click")
     )

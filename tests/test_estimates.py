@@ -4,6 +4,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from adfunnel.plans import approx, identity, model, sessions
@@ -137,6 +138,19 @@ def test_click_model_ranks_held_out_sessions(spark, data_root):
     assert auc >= 0.60
 
 
+def test_click_model_scores_after_another_query_was_observed(spark):
+    seen = Observation()
+    assert spark.range(3).observe(seen, F.count("*").alias("n")).count() == 3 and seen.get == {"n": 3}
+    # Made-up sessions: those of one channel are clicked.
+    rows = [(str(i), f"2024-03-0{1 + i % 2}", float(i % 3 == 0), "a" if i % 3 == 0 else "b") for i in range(60)]
+    features = spark.createDataFrame(rows, "release_session string, exposed_day string, label double, channel string")
+    features = features.withColumns({c: F.lit("none") for c in model.CATEGORICAL if c != "channel"})
+    features = features.withColumns({c: F.lit(0.0) for c in model.NUMERIC})
+    _, scored = model.score_sessions(features, "2024-03-02")
+    got = scored.collect()
+    assert len(got) == 30 and all((r.p_click > 0.5) == (r.label == 1) for r in got)
+
+
 def test_identity_long_chain_converges(spark):
     # Made-up IDs: 400 devices chained d000-i000-d001-i001-...; plain propagation would need ~400 rounds.
     n = 400
