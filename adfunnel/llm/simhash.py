@@ -82,7 +82,7 @@ def anchors(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     near = np.full((len(values), (bits + 1) // 2), -1)
     near[:, 0] = values  # a code word has no other within two bits
     wrong = syndrome != 0
-    near[wrong] = (values[rows] ^ flip(columns) ^ flip(second[rows, columns])).reshape(wrong.sum(), -1)
+    near[wrong] = (values[rows] ^ flip(columns) ^ flip(second[rows, columns])).reshape(-1, near.shape[1])
     return values ^ flip(syndrome), near
 
 
@@ -117,8 +117,9 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     left = prints.mapInArrow(_at_anchors(max_bits, own=True), schema).toDF("at", "a", "fa")
     right = prints.mapInArrow(_at_anchors(max_bits, own=False), schema).toDF("at", "b", "fb")
     differ = F.bit_count(F.col("fa").bitwiseXOR(F.col("fb")))
-    # Either can be the one at its own anchor, so one order is enough.
-    return left.join(right, "at").where((F.col("fa") < F.col("fb")) & (differ <= max_bits)).select("a", "b")
+    # Either can be the one at its own anchor, so one order is enough. Spark judges both sides by the size of
+    # ``prints``, a fraction of theirs, and would send millions of rows through the driver to broadcast one.
+    return left.hint("merge").join(right, "at").where((F.col("fa") < F.col("fb")) & (differ <= max_bits)).select("a", "b")
 
 
 def near_duplicates(

@@ -6,7 +6,7 @@ from collections import Counter
 
 from adfunnel.llm.contamination import contained_items
 from adfunnel.llm.repeats import remove_repeats
-from adfunnel.llm.simhash import fingerprint, near_duplicates
+from adfunnel.llm.simhash import close_pairs, fingerprint, near_duplicates
 from corpus_pipeline import cut_repeats, keep_one_of_each_group
 
 DRAW = random.Random(3)
@@ -30,6 +30,14 @@ def test_near_duplicates_match_brute_force(documents):
     assert near_duplicates(documents(*texts).limit(0)).count() == 0
 
 
+def test_anchors_of_fingerprints_are_never_broadcast(spark, capsys):
+    prints = spark.createDataFrame([(0, 0), (1, 7), (2, 15)], "id long, fingerprint long")
+    pairs = close_pairs(prints, max_bits=3)
+    assert {tuple(r) for r in pairs.collect()} == {(0, 1), (1, 2)}
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_removed_bytes_match_brute_force(documents):
     passage = prose(60)
     texts = [passage, prose(40) + passage + prose(40), prose(30) + passage[5:], None, "", "a" * 199, "b" * 200, "c" * 201, prose(90)]
