@@ -13,12 +13,7 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0
 
 
-def training_labels(labels: DataFrame, label: str, most: int) -> DataFrame:
-    """(doc_id, label) of at most ``most`` labelled documents that aren't held out.
-
-    If there are more, those with the smallest hashes of their ids are taken, so the
-    choice is the same each time and has nothing to do with the content.
-    """
+def training_labels(labels: DataFrame, label: str) -> DataFrame:
+    """(doc_id, label) of all labelled documents that aren't held out, each id once."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & ~held_out(F.col("doc_id")))
-    chosen = usable.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    return chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return usable.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))

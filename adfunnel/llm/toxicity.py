@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from adfunnel.llm.labelled import held_out, training_labels
 from adfunnel.llm.shared import read_table, stored
 
-#: Labelled documents that the marks are learned from.
-MAX_TRAINING_DOCUMENTS = 20_000
 #: A mark must be at least so much likelier to be one than a chance find (log-likelihood ratio).
 LEAST_EVIDENCE = 20.0
 STEMS = (4, 5)  # beginnings of words that can be marks, in letters
@@ -166,7 +164,7 @@ class Restorer:
 
 def learn_marks(documents: DataFrame, labels: DataFrame, model: np.ndarray) -> tuple[dict[str, float], float]:
     """Log odds that each mark adds, and those of a document without any."""
-    chosen = stored(training_labels(labels, "toxic", MAX_TRAINING_DOCUMENTS), "toxic-labels")
+    chosen = stored(training_labels(labels, "toxic"), "toxic-labels")
     totals = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
 

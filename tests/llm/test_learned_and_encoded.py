@@ -6,9 +6,10 @@ import struct
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from adfunnel.llm import sentence_pieces
-from adfunnel.llm.quality_ranking import score_quality
+from adfunnel.llm.quality_ranking import FEATURES, fit_ranking, score_quality, value_at
 from adfunnel.llm.sentence_pieces import decode_pieces, default_model_file, encode_documents
 from adfunnel.llm.toxicity import Restorer, character_model, score_toxicity
 
@@ -21,6 +22,22 @@ def test_held_out_accuracy(spark, sf001, score, label, least):
     assert sum(a == b for a, b in rows) / len(rows) >= least
 
 
+def test_the_ranking_learns_from_every_labelled_document(spark):
+    """30,000 documents, made up for the test, that differ in one feature only; nine in ten are good."""
+    values = [F.when(F.lit(i == 0), F.col("id") / 30_000).otherwise(0.5) for i in range(len(FEATURES))]
+    labelled = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.array(*values).alias("features"), (F.col("id") >= 3000).cast("int").alias("label")
+    )
+    ranking = fit_ranking(labelled)
+    line = ranking.mean[0] + ranking.cut / ranking.weights[0] * ranking.deviation[0]
+    assert abs(line * 30_000 - 2999.5) < 0.01  # right between the last bad one and the first good one
+
+
+def test_value_at_a_place(spark):
+    numbers = spark.createDataFrame([(x,) for x in (-5.0, 1.0, 1.0, 2.5, 1000.0)], "x double")
+    assert [round(value_at(numbers, "x", i), 4) for i in range(5)] == [-5.0, 1.0, 1.0, 2.5, 1000.0]
+
+
 @pytest.mark.parametrize(("score", "label"), [(score_quality, "quality"), (score_toxicity, "toxic")])
 def test_scores_without_labels_or_texts(spark, documents, score, label):
     labels = spark.createDataFrame([(0, None)], f"doc_id long, {label} int")
