@@ -105,3 +105,16 @@ def test_day_load_finishes_an_older_replacement_first(spark, scratch, monkeypatc
     want = [("kept", "d2"), ("new", "d1")]
     assert sorted(map(tuple, read_days(spark, path, schema).collect())) == want
     assert sorted(map(tuple, read_table(spark, path, schema).collect())) == want
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_one_file_for_each_small_partition(spark, scratch, adaptive):
+    """Streams write without adaptive execution."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        replacement.replace_partitions(spark.range(0, 1000, 1, 8).selectExpr("id", "id % 5 AS part"), scratch, "part")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    stored = spark.read.parquet(scratch)
+    assert stored.count() == 1000 and len(stored.inputFiles()) == 5
