@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adfunnel.llm.shared import read_table, stored
+from adfunnel.llm.shared import read_table, stored, with_keys
 
 WORDS_PER_SHINGLE = 5
 THRESHOLD = 0.8
@@ -90,7 +90,7 @@ def contained_items(
     hashed = documents.select("_key", F.explode(_shingles_of_lengths("words", lambda *w: F.xxhash64(joined(*w)), lengths)).alias("hash"))
     candidates = stored(hashed.join(sketches, "hash").select("_key").distinct(), "candidates")
 
-    full = documents.join(candidates, "_key").select("_key", F.explode(_shingles_of_lengths("words", joined, lengths)).alias("shingle"))
+    full = with_keys(documents, candidates, "_key").select("_key", F.explode(_shingles_of_lengths("words", joined, lengths)).alias("shingle"))
     shared = full.join(parts.select("item_id", "shingle", "n_shingles"), "shingle").distinct()
     counted = shared.groupBy("_key", "item_id", "n_shingles").agg(F.count("*").alias("n_shared"))
     containment = F.col("n_shared") / F.col("n_shingles")
