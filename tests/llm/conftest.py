@@ -11,3 +11,19 @@ def documents(spark):
         return rows.withColumns({"id": F.lit("x"), "key": F.lit(1), "label": F.lit(2), "hash": F.lit(3)})
 
     return make
+
+
+@pytest.fixture()
+def join_plan(spark, capsys):
+    """Gives the plan of a table in a session that broadcasts nothing by its size."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+
+    def explained(df):
+        capsys.readouterr()
+        df.select("*").explain()
+        return capsys.readouterr().out
+
+    yield explained
+    spark.conf.set(setting, before)

@@ -6,6 +6,7 @@ from collections import Counter
 
 from adfunnel.llm.contamination import contained_items
 from adfunnel.llm.repeats import remove_repeats
+from adfunnel.llm.shared import numbered
 from adfunnel.llm.simhash import close_pairs, fingerprint, near_duplicates
 from corpus_pipeline import cut_repeats, keep_one_of_each_group
 
@@ -67,6 +68,13 @@ def test_contained_items_need_four_fifths_of_their_shingles(spark, documents):
     assert contained_items(documents(*texts), items.limit(0)).count() == 0
 
 
+def test_rows_of_files_are_numbered_without_a_shuffle(spark, sf001, join_plan):
+    texts = spark.read.parquet(f"{sf001}/documents.parquet")
+    rows, row = numbered(texts, from_files=True)
+    assert rows.select(row).distinct().count() == texts.count()
+    assert "Exchange hashpartitioning" not in join_plan(rows)
+
+
 def test_null_and_repeated_ids_are_rows_of_their_own(spark):
     passage, own = prose(60), [prose(80) for _ in range(4)]
     rows = [(1, own[0]), (1, own[1] + passage), (None, own[2] + passage), (None, own[3])]
