@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm.labelled import held_out, training_labels
-from adfunnel.llm.shared import read_table, stored
+from adfunnel.llm.shared import BROADCAST_KEYS, read_table, stored
 
 #: A mark must be at least so much likelier to be one than a chance find (log-likelihood ratio).
 LEAST_EVIDENCE = 20.0
@@ -162,6 +162,13 @@ class Restorer:
         return set(chain.from_iterable(map(self.of_piece, {*pieces, *spaced})))
 
 
+def labelled_texts(documents: DataFrame, chosen: DataFrame, n_labels: int) -> DataFrame:
+    """(text, label) of each labelled document. Up to ``BROADCAST_KEYS`` labels are broadcast, so that no text is shuffled."""
+    if n_labels <= BROADCAST_KEYS:
+        chosen = F.broadcast(chosen)
+    return documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+
+
 def learn_marks(documents: DataFrame, labels: DataFrame, model: np.ndarray) -> tuple[dict[str, float], float]:
     """Log odds that each mark adds, and those of a document without any."""
     chosen = stored(training_labels(labels, "toxic"), "toxic-labels")
@@ -180,8 +187,7 @@ def learn_marks(documents: DataFrame, labels: DataFrame, model: np.ndarray) -> t
                 marks = list(in_toxic | in_clean)
                 yield pd.DataFrame({"mark": marks, "t": [in_toxic[m] for m in marks], "c": [in_clean[m] for m in marks]})
 
-    counted = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
-    sums = counted.mapInPandas(count, "mark string, t long, c long").groupBy("mark").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
+    sums = labelled_texts(documents, chosen, toxic + clean).mapInPandas(count, "mark string, t long, c long").groupBy("mark").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
     # Twice the log-likelihood ratio of "toxic documents have it more often" against "all have it alike".
     t, c, n = F.col("t"), F.col("c"), max(1, toxic + clean)
     part = lambda seen, total: F.when(seen > 0, seen * F.log(seen * n / ((t + c) * F.lit(max(1, total))))).otherwise(0.0)

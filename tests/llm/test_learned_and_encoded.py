@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adfunnel.llm import sentence_pieces
 from adfunnel.llm.quality_ranking import FEATURES, fit_ranking, score_quality, value_at
 from adfunnel.llm.sentence_pieces import decode_pieces, default_model_file, encode_documents
-from adfunnel.llm.toxicity import Restorer, character_model, score_toxicity
+from adfunnel.llm.toxicity import Restorer, character_model, labelled_texts, score_toxicity
 
 
 @pytest.mark.parametrize(("score", "label", "least"), [(score_quality, "quality", 0.95), (score_toxicity, "toxic", 0.9)])
@@ -45,6 +45,13 @@ def test_scores_without_labels_or_texts(spark, documents, score, label):
     assert len(rows) == 3 and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_labels_go_to_the_texts(spark, documents, join_plan):
+    labels = spark.createDataFrame([(0, 1), (2, 0)], "doc_id long, label int")
+    rows = labelled_texts(documents("a", "b", "c"), labels, 2)
+    assert sorted(map(tuple, rows.collect())) == [("a", 1), ("c", 0)]
+    assert "BroadcastHashJoin" in join_plan(rows)
+
+
 def test_disguised_words_are_restored(documents):
     # Made up for the test.
     plain = "the idiot and the clown were stupid, an ass is an ass; all good books tell of hills and wood "
