@@ -4,7 +4,8 @@ Every place in a text where a word starts is a suffix, of which the first five w
 count. A first pass counts the words, and how many suffixes fall to each of about a million
 buckets by their leading two words. A suffix ends before the first word that is too rare for any
 frequent phrase, and is abandoned if fewer than two words are left. The others are routed to parts by
-bucket, so that all suffixes with the same leading words meet, and each part is sorted by
+bucket, so that all suffixes with the same leading words meet. This takes several turns, each with its
+own range of buckets, since all suffixes together take several times the room of the texts. Each part is sorted by
 a multikey quicksort: three-way partitions around a pivot word, first by the first
 word, then by the next. The size of a partition of equal words is the count of that
 phrase, and partitions that are too small are abandoned unsorted.
@@ -15,6 +16,7 @@ part of each count, so none is abandoned, and the counts are added up afterwards
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +33,7 @@ LEAST = 100  # occurrences of a phrase
 BUCKET_BITS = 20
 PART = 125_000  # suffixes sorted together, about
 SPLIT = 1_000_000  # a bucket with more suffixes is split
+TURNS = 3  # only the suffixes of one turn are on disk at once
 BYTES = 1 << 20  # of texts handled at once; a longer text is handled alone
 
 SHORT = 1 << 20  # words that travel under a short name; others are spelled out
@@ -173,8 +176,8 @@ class Routes:
         return np.where(part < 0, part + (suffixes % ways.astype(np.uint64)).astype(np.int64), part)
 
 
-def _routed_suffixes(routes: Routes, names_of_words: Names):
-    """(part, lang, suffix, n): suffixes of two words or more that may be frequent, equal ones of a batch together."""
+def _routed_suffixes(routes: Routes, names_of_words: Names, turn: int):
+    """(part, lang, suffix, n): this turn's suffixes of two words or more that may be frequent, equal ones of a batch together."""
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,6 +190,9 @@ def _routed_suffixes(routes: Routes, names_of_words: Names):
                 frequent = frequent[codes]
                 live = np.append((pieces[1:] == pieces[:-1]) & frequent[1:] & frequent[:-1], False)  # goes on to the next word
                 place, last = np.flatnonzero(live), len(codes) - 1
+                buckets = _buckets(lang, hashes[place], hashes[place + 1])
+                own = buckets * TURNS >> BUCKET_BITS == turn
+                place, buckets = place[own], buckets[own]
                 on = np.ones(len(place), bool)
                 columns, whole = [], np.zeros(len(place), np.uint64)
                 for k in range(LONGEST):
@@ -195,7 +201,6 @@ def _routed_suffixes(routes: Routes, names_of_words: Names):
                     at = np.minimum(place + k, last)
                     columns.append(pa.array(codes[at], mask=~on))
                     whole = (whole + hashes[at] * on) * MIX
-                buckets = _buckets(lang, hashes[place], hashes[np.minimum(place + 1, last)])
                 part = pa.array(routes.of(buckets, whole >> np.uint64(20)))
                 names = [f"w{k}" for k in range(LONGEST)]
                 equal = pa.table([part, *columns], ["part", *names]).group_by(["part", *names]).aggregate([([], "count_all")])
@@ -269,9 +274,12 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST) -> tuple[DataFram
     frequent = words.where(F.col("a") >= least)
     common = frequent.orderBy(F.desc("a"), "lang", "word").limit(SHORT).select("lang", "word").toArrow()
     names = Names(common, complete=frequent.count() <= SHORT)
-    suffixes = texts.mapInArrow(_routed_suffixes(routes, names), "part long, lang string, suffix string, n long")
-    phrases = suffixes.groupBy("part").applyInArrow(_sorted_part(least, names), "lang string, phrase string, size int, a long")
-    phrases = phrases.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a"))
+    found = []
+    for turn in range(TURNS):
+        suffixes = texts.mapInArrow(_routed_suffixes(routes, names, turn), "part long, lang string, suffix string, n long")
+        phrases = suffixes.groupBy("part").applyInArrow(_sorted_part(least, names), "lang string, phrase string, size int, a long")
+        found.append(stored(phrases, "phrases"))
+    phrases = functools.reduce(DataFrame.union, found).groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a"))
     single = words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "a")
     return stored(phrases.union(single).where(F.col("a") >= least), "frequent-phrases"), totals
 

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,5 +85,18 @@ def test_quicksort_counts_beginnings():
     assert got == {key: count for key, count in want.items() if count >= 9}
 
 
+def test_each_turn_routes_its_own_share_of_the_suffixes():
+    draw = random.Random(7)
+    text = " ".join(f"w{draw.randrange(300)}" for _ in range(5000))  # made up for the test
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text.encode()])], ["lang", "text"])
+    routes = c.Routes(np.zeros(0, np.int64), np.zeros(0, np.int64))
+    names = c.Names(pa.table({"lang": pa.array([], pa.string()), "word": pa.array([], pa.string())}), complete=False)
+    turns = [[r for found in c._routed_suffixes(routes, names, t)(iter([batch])) for r in found.to_pylist()] for t in range(c.TURNS)]
+    sizes = [sum(r["n"] for r in rows) for rows in turns]
+    assert sum(sizes) == 4999 and max(sizes) < 4999 / c.TURNS * 1.2
+    pairs = [{tuple(r["suffix"].split()[:2]) for r in rows} for rows in turns]
+    assert sum(map(len, pairs)) == len(set.union(*pairs))  # equal pairs meet in one turn
+
+
 def test_no_texts(spark):
     assert c.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
