@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adfunnel.llm.shared import frugal, numbered, read_table, shared_path, stored, with_keys
+from adfunnel.llm.shared import byte_groups, frugal, numbered, read_table, stored, with_keys
 
 LENGTH = 200
 BATCHES = 4
@@ -228,13 +228,8 @@ def repeated_windows(documents: DataFrame, length: int = LENGTH, batches: int =
 
     Ids are longs, one for each text.
     """
-    spark = documents.sparkSession
-    path = shared_path(spark, "suffixes")
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch")
-    sparse_suffixes(documents, length).select("*", batch).write.partitionBy("batch").parquet(path)
-    suffixes = spark.read.schema(
-        "doc_id long, place long, first long, last long, key long, whole long, batch long"
-    ).parquet(path)
+    suffixes = stored(sparse_suffixes(documents, length).select("*", batch), "suffixes", ["batch"])
     family = IndexFamily()
     for i in range(batches):
         family.add(suffixes.where(F.col("batch") == i))
@@ -252,15 +247,16 @@ def repeated_windows(documents: DataFrame, length: int = LENGTH, batches: int =
     return runs
 
 
-CUT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+CUT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
+CHUNK = 1 << 20  # bytes of texts cut at once; a longer text is cut alone
 
 
-def _cut(length: int):
+def _cut(length: int, as_text: bool):
     """What is left of each text, with counts of the bytes and runs removed, after the columns that go before it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *before, texts, listed = batch.columns
+        for part in (batch.slice(a, b - a) for batch in batches for a, b in byte_groups(batch.column(batch.num_columns - 2), CHUNK)):
+            *before, texts, listed = part.columns
             rows = []
             for text, runs in zip(texts, listed, strict=True):
                 text, removed, spans = text.as_py() or b"", 0, 0
@@ -273,22 +269,25 @@ def _cut(length: int):
                     removed = int(gone.sum())
                     spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                     kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-                rows.append((len(text), removed, spans, hashlib.sha256(kept).hexdigest(), kept))
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            made = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*before, *made], [*batch.schema.names[:-2], *names])
+                digest = hashlib.sha256(kept).hexdigest()
+                rows.append((len(text), removed, spans, digest, kept.decode("utf-8", "ignore") if as_text else kept))
+            made = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+            yield pa.RecordBatch.from_arrays([*before, *made], [*part.schema.names[:-2], *names])
 
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-    names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string() if as_text else pa.binary()]
+    names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "text" if as_text else "kept"]
     return frugal(cut)
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, carried: Sequence[str] = (), from_files: bool = False) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int = LENGTH, carried: Sequence[str] = (), from_files: bool = False, as_text: bool = False
+) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every row, after doc_id its columns ``carried``.
 
     A byte is removed if a string of ``length`` bytes covers it that also starts at another
     place, in the same text or any other, overlapping or not. All copies go, the first
-    one too. ``kept`` holds the bytes left, which may begin or end inside a character.
+    one too. ``kept`` holds the bytes left, which may begin or end inside a character. With ``as_text``
+    there is a string ``text`` instead, without such halves of characters.
     Null texts are empty, long ones are handled whole, and an empty table gives an empty one. Ids can be null or
     repeat; each row is a text of its own. For ``from_files`` see :func:`adfunnel.llm.shared.numbered`.
     """
@@ -299,8 +298,9 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, carried: Sequence
     touched = with_keys(rows, runs, row).join(runs, row).select("doc_id", *carried, "text", "runs")
     none = F.lit(None).cast(runs.schema["runs"].dataType).alias("runs")
     whole = with_keys(rows, runs, row, there=False).select("doc_id", *carried, "text", none)
-    schema = StructType([*touched.schema.fields[:-2], *StructType.fromDDL(CUT).fields])
-    return touched.mapInArrow(_cut(length), schema).union(whole.mapInArrow(_cut(length), schema))
+    schema = StructType([*touched.schema.fields[:-2], *StructType.fromDDL(CUT + ("text string" if as_text else "kept binary")).fields])
+    cut = _cut(length, as_text)
+    return touched.mapInArrow(cut, schema).union(whole.mapInArrow(cut, schema))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
 UNIGRAM, BPE = 1, 2
 UNKNOWN, BYTE = 2, 6  # types of pieces
-CHUNK = 1 << 22  # bytes of texts encoded at once; a longer text is encoded alone
+CHUNK = 1 << 20  # bytes of texts encoded at once; a longer text is encoded alone
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -157,8 +157,9 @@ class WordEncoder:
     holds for decoding, so it is enough to encode each word once with each library.
     """
 
-    REMEMBERED = 1 << 19
+    REMEMBERED = 1 << 18
     WORDS = 1000  # encoded in one go by a thread
+    NEW_WORDS = 8 * WORDS  # encoded together
 
     def __init__(self, content: bytes, threads: int = 1):
         self.prefix = parse_model(content).dummy_prefix
@@ -208,7 +209,9 @@ class WordEncoder:
         spaced = pc.binary_join_element_wise(before, pc.replace_substring(texts, SPACE, " "), pa.scalar("", pa.large_string()))
         runs, bounds = _runs(spaced)
         words = pc.replace_substring(runs.dictionary, " ", SPACE).to_pylist()
-        self.remember([w for w in words if w not in self.ids])
+        new = [w for w in words if w not in self.ids]
+        for i in range(0, len(new), self.NEW_WORDS):
+            self.remember(new[i : i + self.NEW_WORDS])
         own = [self.ids[w] for w in words]
         ends = np.cumsum([0, *map(len, own)]) // 4
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(own), np.int32)))

@@ -6,9 +6,6 @@ folder, so a stage that fails can start again from there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,17 +39,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more that occur elsewhere; characters cut in half go too.
 
-    Documents stay even if nothing is left of their text.
+    Documents stay even if nothing is left of their text. The result is stored, so that
+    Python workers get few texts at once.
     """
-
-    @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for kept in batches:
-            yield pd.Series([k.decode("utf-8", "ignore") for k in kept], dtype=object)
-
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = remove_repeats(docs, carried=others, from_files=True).withColumn("text", text("kept"))
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    kept = remove_repeats(docs, carried=others, from_files=True, as_text=True)
+    kept = kept.withColumn("n_chars", F.char_length("text").cast("long"))
+    return stored(kept.select(*docs.columns), "repeated-passages")
 
 
 #: Shorter benchmark items, such as a single "Yes", occur in most documents by chance.
@@ -68,8 +61,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of each document."""
-    return encode_documents(docs, default_model_file())
+    """Piece ids of each document, stored for the same reason as in :func:`cut_repeats`."""
+    return stored(encode_documents(docs, default_model_file()), "token-ids")
 
 
 STAGES = [
@@ -79,11 +72,15 @@ STAGES = [
     ("benchmark decontamination", drop_leaks),
     ("token ids", encode),
 ]
+#: Stages that store their results themselves.
+STORING = (cut_repeats, encode)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stage(spark, docs, sf_dir)
+        if stage not in STORING:
+            docs = stored(docs, name.replace(" ", "-"))
     return docs

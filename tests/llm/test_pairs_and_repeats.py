@@ -94,6 +94,15 @@ def test_one_row_of_each_group_stays_whole(spark):
     assert got == {(1, twice, "a", len(twice)), (3, other, "c", len(other)), (None, unnamed, "e", len(unnamed))}
 
 
+def test_texts_are_cut_in_a_stored_step_and_between_characters(spark, join_plan):
+    passage = prose(60)
+    texts = ["é" * 3 + passage, "ũ" * 3 + passage]  # é and ũ have the same second byte, which is cut, too
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    kept = cut_repeats(spark, docs, "")
+    assert "Python" not in join_plan(kept) and "MapInArrow" not in join_plan(kept)
+    assert {tuple(r) for r in kept.collect()} == {(0, "éé", 2), (1, "ũũ", 2)}
+
+
 def test_short_items_are_found_in_long_documents(spark, documents):
     texts = [f"{prose(50)} What is {w}? {prose(50)}" for w in ("love", "lovely")] + ["我们今天问中国的首都是哪里呢。", "中国的首", "ประเทศไทยอยู่ที่ไหน", "is what love"]
     rows = [(1, "what is love"), (2, "Lovely!"), (3, "首都是哪里"), (4, "中国"), (5, "ไทย"), (6, "ไหม")]
