@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Iterator, Sequence, Set
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -53,6 +54,11 @@ SWAP, DROP, BREAK, SPLIT = 1.0, 0.5, 8.0, 2.0
 #: Cost of reading a double letter as a single one. Many words have one, and a shorter reading is likelier by itself.
 SINGLE = 3.0
 
+LETTER_CODES = {chr(96 + code): code for code in range(1, 27)}  # 27 for any other letter
+#: Steps of the lattice: what is read, its code (none if nothing is read) and the cost.
+SIGN_STEPS = {sign: (*((c, LETTER_CODES[c], SWAP) for c in letters), (" ", 0, BREAK)) for sign, letters in STANDS_FOR.items()}
+GAP_STEPS = (("", None, 0.0), (" ", 0, SPLIT))
+
 
 def count_sequences(text: bytes, counts: np.ndarray) -> None:
     """Add the four-character sequences of a text to ``counts``, shape (SYMBOLS^4,)."""
@@ -86,36 +92,40 @@ def character_model(documents: DataFrame) -> np.ndarray:
     return np.log(likely).reshape(-1, SYMBOLS).astype(np.float32)
 
 
-def restore_word(word: str, model: list[float]) -> str:
+def restore_word(word: str, model: Sequence[float]) -> str:
     """The likeliest plain reading of a disguised word: the best path through its lattice.
 
-    ``model`` is the character model as a flat list, which is faster for single values.
+    ``model`` is the character model as a flat array of floats, which is faster for single values.
     """
     best: dict[int, tuple[float, str]] = {0: (0.0, "")}  # by the last three codes
+    before = ""
     for i, sign in enumerate(word):
-        if sign in STANDS_FOR:
-            steps = [(c, SWAP) for c in STANDS_FOR[sign]] + [(" ", BREAK)]
+        if sign in SIGN_STEPS:
+            steps = SIGN_STEPS[sign]
         elif not sign.isalpha():
-            steps = [("", 0.0), (" ", SPLIT)]
-        elif word[max(0, i - 1)] == sign and i and (word[i - 2 : i - 1] == sign or word[i + 1 : i + 2] == sign):
-            steps = [(sign, 0.0), ("", DROP)]
-        elif i and word[i - 1] == sign:
-            steps = [(sign, 0.0), ("", SINGLE)]
+            steps = GAP_STEPS
         else:
-            steps = [(sign, 0.0)]
+            code = LETTER_CODES.get(sign, 27)
+            if sign != before:
+                steps = ((sign, code, 0.0),)
+            elif word[i - 2 : i - 1] == sign or word[i + 1 : i + 2] == sign:
+                steps = ((sign, code, 0.0), ("", None, DROP))
+            else:
+                steps = ((sign, code, 0.0), ("", None, SINGLE))
+        before = sign
         after: dict[int, tuple[float, str]] = {}
         for state, (score, text) in best.items():
-            for letter, cost in steps:
-                if letter:
-                    code = ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
-                    now = score + model[state * SYMBOLS + code] - cost
-                    to = state % SYMBOLS**2 * SYMBOLS + code
-                else:
+            for letter, code, cost in steps:
+                if code is None:
                     now, to = score - cost, state
+                else:
+                    to = state * SYMBOLS + code
+                    now = score + model[to] - cost
+                    to %= SYMBOLS**3
                 if to not in after or now > after[to][0]:
                     after[to] = (now, text + letter)
         best = after
-    return max((score + model[state * SYMBOLS], text) for state, (score, text) in best.items())[1]
+    return max([(score + model[state * SYMBOLS], text) for state, (score, text) in best.items()])[1]
 
 
 class Restorer:
@@ -125,9 +135,9 @@ class Restorer:
     ``known`` only those marks are given.
     """
 
-    def __init__(self, model: np.ndarray, known: Container[str] | None = None):
-        self.model, self.known = model.ravel().tolist(), known
-        self.of_piece = lru_cache(1 << 18)(self._of_piece)
+    def __init__(self, model: np.ndarray, known: Set[str] | None = None):
+        self.model, self.known = array("f", model.ravel()), known
+        self.words_of = lru_cache(1 << 17)(self._words_of)
 
     def _readings(self, piece: str) -> Iterator[str]:
         """The piece restored; signs at its edges are read as punctuation and as letters."""
@@ -142,14 +152,11 @@ class Restorer:
                 word = start + core + end
                 yield restore_word(word, self.model) if " " in word or DISGUISED.search(word) else word
 
-    def _of_piece(self, piece: str) -> tuple[str, ...]:
+    def _words_of(self, piece: str) -> tuple[str, ...]:
         word = piece.rstrip(".,")
-        if word.isalpha() and not REPEATED.search(word):
-            marks = (word, word[: STEMS[0]] + "-", word[: STEMS[1]] + "-")
-        else:
-            words = dict.fromkeys(w for reading in self._readings(piece) for w in WORD.findall(reading))
-            marks = tuple(m for w in words for m in (w, w[: STEMS[0]] + "-", w[: STEMS[1]] + "-"))
-        return marks if self.known is None else tuple(filter(self.known.__contains__, marks))
+        if word.isalpha():
+            return (restore_word(word, self.model) if REPEATED.search(word) else word,)
+        return tuple({w for reading in self._readings(piece) for w in WORD.findall(reading)})
 
     def marks(self, text: str | None) -> set[str]:
         pieces = (text or "").lower().split()
@@ -159,7 +166,11 @@ class Restorer:
             places = [i for _, i in run]
             if len(places) > 2:
                 spaced.append(" ".join(pieces[places[0] : places[-1] + 1]))
-        return set(chain.from_iterable(map(self.of_piece, {*pieces, *spaced})))
+        pieces = {*pieces, *spaced}
+        plain = {piece for piece in pieces if piece.isalpha() and not REPEATED.search(piece)}  # faster than to look them up
+        words = plain.union(*map(self.words_of, pieces - plain))
+        marks = words.union([w[: STEMS[0]] + "-" for w in words], [w[: STEMS[1]] + "-" for w in words])
+        return marks if self.known is None else marks & self.known
 
 
 def labelled_texts(documents: DataFrame, chosen: DataFrame, n_labels: int) -> DataFrame:
@@ -211,7 +222,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model, weights = shared.value
-        restorer = Restorer(model, weights)
+        restorer = Restorer(model, weights.keys())
         for texts in batches:
             odds = np.array([base + sum(weights[m] for m in restorer.marks(t)) for t in texts], dtype=float)
             yield pd.Series(1 / (1 + np.exp(-np.clip(odds, -30, 30))))

@@ -61,6 +61,13 @@ def test_disguised_words_are_restored(documents):
     assert {"good", "books", "tell", "clown"} <= restorer.marks("good books tell (clown)!")
 
 
+def test_plain_words_are_neither_restored_nor_remembered(documents):
+    restorer = Restorer(character_model(documents("plain words stand here")))
+    marks = restorer.marks("Plain words stand here, one st4nds out")  # made up for the test
+    assert {"plain", "words", "word-", "here", "one", "stands", "stan-"} <= marks
+    assert restorer.words_of.cache_info().misses == 2  # "here," and "st4nds"
+
+
 def test_insults_count_that_clean_documents_mention_too(spark):
     # Made up for the test: one in ninety clean documents has the word, one in three toxic ones.
     texts = [(i, "you idiot" if i % 3 == 0 else "you there", 1) for i in range(300)]
